@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from textledger.operators.records import header_casualties
-from textledger.plans import corpus, deliveries, rendering, tax, voters
+from textledger.plans import approximate, corpus, deliveries, rendering, tax, voters
 from textledger.sources.tables import distinct_lines, read_lines, read_table
 
 TEXT_LINES = "text_lines"
@@ -259,3 +259,38 @@ def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.landing_counts_by_hour(_manifest(spark, data_dir))
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_words(_text(spark, data_dir))
+
+
+def approx_distinct_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_words_per_file(_text(spark, data_dir))
+
+
+def approx_distinct_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_word_pairs(_text(spark, data_dir))
+
+
+def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_top_words(_text(spark, data_dir))
+
+
+def approx_top_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_top_word_pairs(_text(spark, data_dir))
+
+
+def approx_distinct_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_districts(_voters(spark, data_dir))
+
+
+def approx_voter_quantiles_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_voter_quantiles_per_district(_voters(spark, data_dir))
+
+
+def approx_n1_quantiles_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_n1_quantiles_per_state(_tax(spark, data_dir))
