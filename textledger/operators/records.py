@@ -140,3 +140,15 @@ def header_casualties(voter_lines: DataFrame, tax_lines: DataFrame) -> DataFrame
     return voters.select(F.lit("voters").alias("dataset"), "path", "line_no", "line").unionByName(
         tax.select(F.lit("tax").alias("dataset"), "path", "line_no", "line")
     )
+
+
+# Reference SQL (DuckDB) for the header-filter casualties over the same tables.
+HEADER_FILTER_CASUALTIES_SQL = """
+SELECT 'voters' AS dataset, path, line_no, line FROM (SELECT DISTINCT path, line_no, line FROM voter_lines)
+WHERE strpos(line, 'Code') > 0 AND string_split(line, ',')[1] IS DISTINCT FROM 'Code for district'
+UNION ALL
+SELECT 'tax', path, line_no, line FROM (SELECT DISTINCT path, line_no, line FROM tax_lines)
+WHERE strpos(line, 'STATE') > 0
+  AND string_split(line, ',')[2] IS DISTINCT FROM 'STATE'
+  AND string_split(line, ',')[5] IS DISTINCT FROM 'N1'
+"""

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textledger.plans import corpus, tax, voters
+
 TAB = "\t"
 
 
@@ -68,3 +70,43 @@ def labelled_mean_line(mean: DataFrame) -> DataFrame:
 def bare_value_line(mean: DataFrame) -> DataFrame:
     """``(line)`` with the mean as a bare decimal number."""
     return mean.select(_text("mean_voters").alias("line"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+WORD_FREQUENCY_TAB_TEXT_SQL = (
+    "SELECT pos, CAST(cnt AS VARCHAR) || chr(9) || word AS line FROM (" + corpus.WORD_FREQUENCY_SQL + ")"
+)
+WORD_FREQUENCY_TUPLE_TEXT_SQL = (
+    "SELECT pos, '(' || word || ',' || CAST(cnt AS VARCHAR) || ')' AS line FROM (" + corpus.WORD_FREQUENCY_SQL + ")"
+)
+WORD_PAIR_TAB_TEXT_SQL = (
+    "SELECT pos, CAST(cnt AS VARCHAR) || chr(9) || pair AS line FROM (" + corpus.WORD_PAIR_FREQUENCY_SQL + ")"
+)
+WORD_PAIR_TUPLE_TEXT_SQL = (
+    "SELECT pos, '(' || pair || ',' || CAST(cnt AS VARCHAR) || ')' AS line FROM (" + corpus.WORD_PAIR_FREQUENCY_SQL + ")"
+)
+DISTRICT_TOTALS_TAB_TEXT_SQL = (
+    "SELECT pos, district || chr(9) || CAST(voters AS VARCHAR) AS line FROM (" + voters.DISTRICT_VOTER_TOTALS_SQL + ")"
+)
+DISTRICT_TOTALS_TUPLE_TEXT_SQL = (
+    "SELECT pos, '(' || district || ',' || CAST(voters AS VARCHAR) || ')' AS line FROM ("
+    + voters.DISTRICT_VOTER_TOTALS_CODE_FILTER_SQL
+    + ")"
+)
+MEAN_PER_RECORD_TAB_TEXT_SQL = (
+    "SELECT label || chr(9) || CAST(mean_voters AS VARCHAR) AS line FROM (" + voters.MEAN_VOTERS_PER_RECORD_SQL + ")"
+)
+MEAN_PER_DISTRICT_VALUE_TEXT_SQL = (
+    "SELECT CAST(mean_voters AS VARCHAR) AS line FROM (" + voters.MEAN_VOTERS_PER_DISTRICT_SQL + ")"
+)
+STATE_BRACKET_TAB_TEXT_SQL = (
+    "SELECT pos, state || ',' || bracket || chr(9) || CAST(total AS VARCHAR) AS line FROM ("
+    + tax.STATE_BRACKET_TOTALS_FIELD_HEADER_SQL
+    + ")"
+)
+STATE_BRACKET_TUPLE_TEXT_SQL = (
+    "SELECT pos, '(' || state || ',' || bracket || ',' || CAST(total AS VARCHAR) || ')' AS line FROM ("
+    + tax.STATE_BRACKET_TOTALS_SQL
+    + ")"
+)
