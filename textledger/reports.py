@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textledger import jobs
 from textledger.operators.records import header_casualties
 from textledger.plans import approximate, corpus, deliveries, rendering, tax, voters
+from textledger.session import scratch_path
 from textledger.sources.tables import distinct_lines, read_lines, read_table
 
 TEXT_LINES = "text_lines"
@@ -294,3 +296,12 @@ def approx_voter_quantiles_per_district(spark: SparkSession, data_dir: str) -> D
 
 def approx_n1_quantiles_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approx_n1_quantiles_per_state(_tax(spark, data_dir))
+
+
+# ---------------------------------------------------------------- files
+
+
+def text_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as one text file per path under the checkpoint folder and read it back."""
+    folder = scratch_path(spark, "text-round-trip")
+    return jobs.text_file_round_trip(spark, _text(spark, data_dir), folder)
