@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textledger import jobs
 from textledger.operators.records import header_casualties
-from textledger.plans import approximate, corpus, deliveries, rendering, tax, voters
+from textledger.plans import approximate, corpus, deliveries, incremental, rendering, tax, voters
 from textledger.session import scratch_path
 from textledger.sources.tables import distinct_lines, read_lines, read_table
 
@@ -305,3 +305,15 @@ def text_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as one text file per path under the checkpoint folder and read it back."""
     folder = scratch_path(spark, "text-round-trip")
     return jobs.text_file_round_trip(spark, _text(spark, data_dir), folder)
+
+
+# Batch ids per merge step of the incremental word count: 13 weeks of 15-minute slots.
+INCREMENTAL_STEP_BATCHES = 13 * 7 * 96
+
+
+def incremental_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge delivery batches into a running word-count table under the checkpoint folder."""
+    root = scratch_path(spark, "incremental-word-counts")
+    return incremental.incremental_word_frequency(
+        spark, _text(spark, data_dir), _manifest(spark, data_dir), root, INCREMENTAL_STEP_BATCHES
+    )
