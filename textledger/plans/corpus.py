@@ -217,11 +217,16 @@ def _utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def corpus_first_landing(manifest: DataFrame) -> DataFrame:
+    """``(path, landed_at)``: when each corpus file was first delivered."""
+    corpus = manifest.filter(F.col("dataset") == F.lit("corpus"))
+    return corpus.groupBy("path").agg(F.min("landed_at").alias("landed_at"))
+
+
 def corpus_landing_days(manifest: DataFrame) -> DataFrame:
     """``(path, day)``: UTC date of each corpus file's first delivery."""
-    corpus = manifest.filter(F.col("dataset") == F.lit("corpus"))
-    first = corpus.groupBy("path").agg(F.min("landed_at").alias("first_landed"))
-    return first.select("path", _utc_date(F.col("first_landed")).alias("day"))
+    first = corpus_first_landing(manifest)
+    return first.select("path", _utc_date(F.col("landed_at")).alias("day"))
 
 
 def word_frequency_by_landing_day(lines: DataFrame, manifest: DataFrame) -> DataFrame:

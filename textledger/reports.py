@@ -15,6 +15,9 @@ from textledger.operators.records import header_casualties
 from textledger.plans import approximate, corpus, deliveries, incremental, rendering, tax, voters
 from textledger.session import scratch_path
 from textledger.sources.tables import distinct_lines, read_lines, read_table
+from textledger.streaming import running
+from textledger.streaming.keyed_table import KeyedTable
+from textledger.streaming.pairs import StreamingPairCounts
 
 TEXT_LINES = "text_lines"
 VOTER_LINES = "voter_lines"
@@ -317,3 +320,81 @@ def incremental_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.incremental_word_frequency(
         spark, _text(spark, data_dir), _manifest(spark, data_dir), root, INCREMENTAL_STEP_BATCHES
     )
+
+
+# ---------------------------------------------------------------- streams
+#
+# Each streaming report runs its query over the table's Parquet file as a file
+# stream until everything available is processed, keeping checkpoint and
+# output under a fresh folder in the checkpoint folder, and returns the
+# persisted result.
+
+
+def _line_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return running.stream_files(spark, data_dir, running.LINE_SCHEMA, f"{table}.parquet")
+
+
+def streaming_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "streaming-word-frequency")
+    table = KeyedTable(spark, root + "/counts", ["word"])
+    changes = running.word_count_changes(_line_stream(spark, data_dir, TEXT_LINES))
+    running.upsert_changes(changes, table, root + "/checkpoint").awaitTermination()
+    return table.read("word string, cnt bigint")
+
+
+def streaming_word_pair_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "streaming-word-pairs")
+    job = StreamingPairCounts(spark, root + "/state")
+    job.start(_line_stream(spark, data_dir, TEXT_LINES), root + "/checkpoint").awaitTermination()
+    return job.result()
+
+
+def streaming_district_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "streaming-district-totals")
+    table = KeyedTable(spark, root + "/totals", ["district"])
+    lines = _line_stream(spark, data_dir, VOTER_LINES)
+    rejects = running.append_files(running.voter_reject_stream(lines), root + "/rejects", root + "/checkpoint-rejects")
+    totals = running.upsert_changes(running.district_total_changes(lines), table, root + "/checkpoint")
+    rejects.awaitTermination()
+    totals.awaitTermination()
+    return table.read("district string, voters bigint")
+
+
+def streaming_state_bracket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "streaming-state-bracket-totals")
+    table = KeyedTable(spark, root + "/totals", ["state", "bracket"])
+    lines = _line_stream(spark, data_dir, TAX_LINES)
+    rejects = running.append_files(running.tax_reject_stream(lines), root + "/rejects", root + "/checkpoint-rejects")
+    totals = running.upsert_changes(running.state_bracket_total_changes(lines), table, root + "/checkpoint")
+    rejects.awaitTermination()
+    totals.awaitTermination()
+    return table.read("state string, bracket string, total bigint")
+
+
+def streaming_mean_voters_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "streaming-mean-per-district")
+    totals = KeyedTable(spark, root + "/totals", ["district"])
+    means = KeyedTable(spark, root + "/means", ["scope"])
+    lines = _line_stream(spark, data_dir, VOTER_LINES)
+    running.start_mean_per_district(lines, totals, means, root + "/checkpoint").awaitTermination()
+    return means.read("scope string, mean_voters bigint").select("mean_voters")
+
+
+def streaming_late_delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "streaming-late-alerts")
+    manifest = running.stream_files(spark, data_dir, running.MANIFEST_SCHEMA, f"{SOURCE_FILES}.parquet")
+    alerts = running.late_alert_stream(manifest)
+    running.append_files(alerts, root + "/alerts", root + "/checkpoint").awaitTermination()
+    return spark.read.schema(ALERT_SCHEMA).parquet(root + "/alerts")
+
+
+ALERT_SCHEMA = "delivery_id bigint, dataset string, path string, delay_hours double"
+WINDOW_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, word string, cnt bigint"
+
+
+def streaming_windowed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "streaming-windowed-words")
+    first_landing = corpus.corpus_first_landing(_manifest(spark, data_dir))
+    counts = running.windowed_word_count_stream(_line_stream(spark, data_dir, TEXT_LINES), first_landing)
+    running.append_files(counts, root + "/counts", root + "/checkpoint").awaitTermination()
+    return spark.read.schema(WINDOW_COUNT_SCHEMA).parquet(root + "/counts")
