@@ -42,20 +42,16 @@ def chunked_line_words(
 ) -> DataFrame:
     """Distinct lines with their word arrays, partitioned by ``(path, chunk)``.
 
-    Words are computed before the shuffle, once per stored row, so consumers of
-    the shuffled result never repeat the text work. Columns: ``path, chunk,
-    line_no, words, n_words`` and ``line`` when ``keep_line``.
+    The shuffle carries the raw line text, the most compact form (an array of
+    words with token indexes is several times larger); words are computed
+    after it. Columns: ``path, chunk, line_no, words, n_words`` and ``line``
+    when ``keep_line``.
     """
-    cols = [
-        "path",
-        _chunk(chunk_lines),
-        "line_no",
-        line_words(F.col("line")).alias("words"),
-    ]
+    distinct = chunked_lines(lines, chunk_lines)
+    cols = ["path", "chunk", "line_no", line_words(F.col("line")).alias("words")]
     if keep_line:
         cols.append("line")
-    distinct = lines.select(*cols).repartition("path", "chunk").distinct()
-    return distinct.withColumn("n_words", F.size("words"))
+    return distinct.select(*cols).withColumn("n_words", F.size("words"))
 
 
 def dense_line_index(chunked: DataFrame, name: str = "idx") -> DataFrame:
@@ -78,20 +74,27 @@ def _linked_lines(line_words_df: DataFrame) -> DataFrame:
     Adds ``prev_last`` (last word of the previous non-empty line of the file,
     null at the file's first non-empty line) and ``first_multi`` (line_no of
     the file's first line with two or more words, null if none).
+
+    Empty lines stay in the window input and are dropped only after it: a
+    filter on the word count placed before the shuffle would be pushed into the
+    scan with the word expression copied into it, normalising every line twice.
     """
-    nonempty = line_words_df.filter(F.col("n_words") > 0).withColumn(
-        "last_word", F.element_at("words", -1)["word"]
-    )
+    n = F.col("n_words")
+    last_word = F.when(n > 0, F.element_at("words", -1)["word"])
     in_chunk = Window.partitionBy("path", "chunk").orderBy("line_no")
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     whole_chunk = in_chunk.rowsBetween(*_WHOLE)
-    linked = nonempty.select(
+    linked = line_words_df.select(
         "*",
-        F.lag("last_word").over(in_chunk).alias("_prev_in_chunk"),
-        F.last("last_word").over(whole_chunk).alias("_chunk_last"),
-        F.min(F.when(F.col("n_words") >= 2, F.col("line_no"))).over(whole_chunk).alias("_chunk_multi"),
+        F.last(last_word, ignorenulls=True).over(before).alias("_prev_in_chunk"),
+        F.last(last_word, ignorenulls=True).over(whole_chunk).alias("_chunk_last"),
+        F.min(F.when(n >= 2, F.col("line_no"))).over(whole_chunk).alias("_chunk_multi"),
+        F.min(F.when(n > 0, F.col("line_no"))).over(whole_chunk).alias("_chunk_head"),
+    )
+    # One row per non-empty chunk: its first non-empty line.
+    heads = linked.filter(F.col("line_no") == F.col("_chunk_head")).select(
+        "path", "chunk", "_chunk_last", "_chunk_multi"
     )
-    # One row per non-empty chunk: its first non-empty line has no predecessor in the chunk.
-    heads = linked.filter(F.col("_prev_in_chunk").isNull()).select("path", "chunk", "_chunk_last", "_chunk_multi")
     by_chunk = Window.partitionBy("path").orderBy("chunk")
     per_file = Window.partitionBy("path")
     chunk_facts = heads.select(
@@ -100,9 +103,10 @@ def _linked_lines(line_words_df: DataFrame) -> DataFrame:
         F.lag("_chunk_last").over(by_chunk).alias("_prev_chunk_last"),
         F.min("_chunk_multi").over(per_file).alias("first_multi"),
     )
-    joined = linked.join(chunk_facts, ["path", "chunk"])
+    nonempty = linked.filter(n > 0)
+    joined = nonempty.join(chunk_facts, ["path", "chunk"])
     return joined.withColumn("prev_last", F.coalesce("_prev_in_chunk", "_prev_chunk_last")).drop(
-        "_prev_in_chunk", "_chunk_last", "_chunk_multi", "_prev_chunk_last"
+        "_prev_in_chunk", "_chunk_last", "_chunk_multi", "_chunk_head", "_prev_chunk_last"
     )
 
 
