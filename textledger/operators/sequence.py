@@ -32,9 +32,16 @@ def _chunk(chunk_lines: int) -> Column:
 
 
 def chunked_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Distinct lines ``(path, chunk, line_no, line)`` hash-partitioned by ``(path, chunk)``."""
+    """Distinct lines ``(path, chunk, line_no, line)`` hash-partitioned by ``(path, chunk)``.
+
+    Lines without a path or position cannot be placed in a file and are left
+    out. Stating that here also keeps every consumer's plan below the shuffle
+    identical (joins would otherwise push such conditions into some branches
+    only), so Spark computes the shuffle once and reuses it.
+    """
     tagged = lines.select("path", _chunk(chunk_lines), "line_no", "line")
-    return tagged.repartition("path", "chunk").distinct()
+    placed = tagged.filter(F.col("path").isNotNull() & F.col("line_no").isNotNull() & F.col("chunk").isNotNull())
+    return placed.repartition("path", "chunk").distinct()
 
 
 def chunked_line_words(
