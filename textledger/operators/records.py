@@ -82,6 +82,17 @@ def classify_voter_lines(lines: DataFrame, headers: str = BY_FIELD) -> DataFrame
     )
 
 
+def voter_line_kinds(lines: DataFrame) -> DataFrame:
+    """``(path, line_no, kind, voters)`` with kind ``header``, ``record`` or ``reject`` (headers by field)."""
+    fields = _fields()
+    voters = strict_long(field(fields, 3))
+    valid = (F.size(fields) >= VOTER_MIN_FIELDS) & voters.isNotNull()
+    kind = F.when(is_voter_header(fields), F.lit("header")).when(valid, F.lit("record")).otherwise(F.lit("reject"))
+    return lines.select(
+        "path", "line_no", kind.alias("kind"), F.when(kind == F.lit("record"), voters).alias("voters")
+    )
+
+
 def voter_records(lines: DataFrame, headers: str = BY_FIELD) -> DataFrame:
     """Valid voter records ``(path, line_no, district, precinct, county, voters)``."""
     classified = classify_voter_lines(lines, headers)

@@ -66,7 +66,7 @@ def approx_distinct_districts(voter_lines: DataFrame) -> DataFrame:
 
 def approx_voter_quantiles_per_district(voter_lines: DataFrame) -> DataFrame:
     """``(district, records, p50, p90, p99)`` of voters per record."""
-    recs = voters.voter_records(voter_lines)
+    recs = voters.valid_votes(voter_lines)
     q = recs.groupBy("district").agg(
         F.count(F.lit(1)).alias("records"),
         sketches.approx_quantiles("voters", [0.5, 0.9, 0.99]).alias("_q"),
@@ -76,7 +76,7 @@ def approx_voter_quantiles_per_district(voter_lines: DataFrame) -> DataFrame:
 
 def approx_n1_quantiles_per_state(tax_lines: DataFrame) -> DataFrame:
     """``(state, lines, q25, q50, q75)`` of truncated returns per line."""
-    recs = tax.tax_records(tax_lines)
+    recs = tax.valid_returns(tax_lines)
     q = recs.groupBy("state").agg(
         F.count(F.lit(1)).alias("lines"),
         sketches.approx_quantiles("n1", [0.25, 0.5, 0.75]).alias("_q"),

@@ -6,6 +6,9 @@ dot on every line before summing, so ``0.9`` and ``0.9`` sum to 0 and ``1.5E3``
 counts as 1. Sums are 64-bit with partial aggregation; a state holding a large
 share of the lines sends one partial row per task.
 
+Lines are parsed where they are read and only the needed fields are shuffled
+to drop repeated copies (copies parse identically).
+
 Composite keys are ordered by the text ``state + ',' + bracket`` in code point
 order, as the written output lines sort, so ``AL,10`` precedes ``AL,2``.
 """
@@ -16,17 +19,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textledger.operators import ranking, records
-from textledger.sources.tables import distinct_lines
 
 
 def tax_records(lines: DataFrame, headers: str = records.BY_FIELD) -> DataFrame:
     """``(path, line_no, state, zipcode, bracket, n1_text, n1)`` for every valid data line."""
-    return records.tax_records(distinct_lines(lines), headers)
+    return records.tax_records(lines, headers).distinct()
 
 
 def tax_line_rejects(lines: DataFrame, headers: str = records.BY_FIELD) -> DataFrame:
     """``(path, line_no, line, reason)`` for data lines that are not valid records."""
-    return records.tax_rejects(distinct_lines(lines), headers)
+    return records.tax_rejects(lines, headers).distinct()
+
+
+def valid_returns(lines: DataFrame, headers: str = records.BY_FIELD) -> DataFrame:
+    """``(path, line_no, state, bracket, n1)`` of valid records, copies dropped."""
+    recs = records.tax_records(lines, headers)
+    return recs.select("path", "line_no", "state", "bracket", "n1").distinct()
 
 
 def state_bracket_sums(recs: DataFrame) -> DataFrame:
@@ -44,7 +52,7 @@ def state_bracket_totals(lines: DataFrame, headers: str = records.BY_SUBSTRING)
     By default every line containing ``STATE`` is dropped first, as the
     original batch job did; pass ``headers=BY_FIELD`` to test header fields.
     """
-    sums = state_bracket_sums(tax_records(lines, headers))
+    sums = state_bracket_sums(valid_returns(lines, headers))
     return ranking.with_position(sums, [_key_text().asc(), F.col("state").asc(), F.col("bracket").asc()])
 
 
@@ -55,7 +63,7 @@ def state_bracket_totals_field_header(lines: DataFrame) -> DataFrame:
 
 def state_totals(lines: DataFrame) -> DataFrame:
     """``(state, total, brackets)``: truncated returns per state over all brackets."""
-    per_key = state_bracket_sums(tax_records(lines))
+    per_key = state_bracket_sums(valid_returns(lines))
     return per_key.groupBy("state").agg(
         F.sum("total").alias("total"), F.count(F.lit(1)).alias("brackets")
     )
@@ -63,7 +71,7 @@ def state_totals(lines: DataFrame) -> DataFrame:
 
 def state_bracket_rollup(lines: DataFrame) -> DataFrame:
     """``(level, state, bracket, total)``: key totals (2), state subtotals (1), grand total (0)."""
-    recs = tax_records(lines)
+    recs = valid_returns(lines)
     rolled = recs.rollup("state", "bracket").agg(
         F.sum("n1").alias("total"),
         F.grouping_id("state", "bracket").alias("_gid"),
@@ -75,7 +83,7 @@ def state_bracket_rollup(lines: DataFrame) -> DataFrame:
 
 def bracket_share_within_state(lines: DataFrame) -> DataFrame:
     """``(state, bracket, total, share)``: bracket share of its state's total (null if that is 0)."""
-    per_key = state_bracket_sums(tax_records(lines))
+    per_key = state_bracket_sums(valid_returns(lines))
     # Window over the (state, bracket) totals, whose row count per state is the number of brackets.
     state_total = F.sum("total").over(Window.partitionBy("state"))
     share = F.when(state_total != 0, F.col("total").cast("double") / state_total.cast("double"))

@@ -5,6 +5,11 @@ a line count once. Records are parsed with
 :func:`textledger.operators.records.classify_voter_lines`; invalid lines never
 stop a job, they are reported by :func:`voter_line_rejects`.
 
+Lines are parsed where they are read, and only the fields a report needs are
+shuffled to drop repeated copies: copies of a line parse identically, so a
+distinct over ``(path, line_no, <fields>)`` equals a distinct over the lines,
+and the shuffle carries a district and a number instead of the whole line.
+
 All totals are grouped sums with partial aggregation, so a district holding a
 large share of the records sends one partial row per task. Means are one
 integer division of totals (rounded toward zero), never a mean of partial
@@ -20,7 +25,6 @@ from pyspark.sql import functions as F
 
 from textledger.functions.fields import truncating_div
 from textledger.operators import ranking, records
-from textledger.sources.tables import distinct_lines
 
 # Label of the per-record mean output line.
 MEAN_LABEL = "MeanVoter"
@@ -28,12 +32,18 @@ MEAN_LABEL = "MeanVoter"
 
 def voter_records(lines: DataFrame, headers: str = records.BY_FIELD) -> DataFrame:
     """``(path, line_no, district, precinct, county, voters)`` for every valid data line."""
-    return records.voter_records(distinct_lines(lines), headers)
+    return records.voter_records(lines, headers).distinct()
 
 
 def voter_line_rejects(lines: DataFrame, headers: str = records.BY_FIELD) -> DataFrame:
     """``(path, line_no, line, reason)`` for data lines that are not valid records."""
-    return records.voter_rejects(distinct_lines(lines), headers)
+    return records.voter_rejects(lines, headers).distinct()
+
+
+def valid_votes(lines: DataFrame, headers: str = records.BY_FIELD) -> DataFrame:
+    """``(path, line_no, district, voters)`` of valid records, copies dropped."""
+    recs = records.voter_records(lines, headers)
+    return recs.select("path", "line_no", "district", "voters").distinct()
 
 
 def district_sums(recs: DataFrame) -> DataFrame:
@@ -43,7 +53,7 @@ def district_sums(recs: DataFrame) -> DataFrame:
 
 def district_voter_totals(lines: DataFrame, headers: str = records.BY_FIELD) -> DataFrame:
     """``(district, voters, pos)``: voters per district, ``pos`` in district text order."""
-    sums = district_sums(voter_records(lines, headers))
+    sums = district_sums(valid_votes(lines, headers))
     return ranking.with_position(sums, [F.col("district").asc()])
 
 
@@ -62,7 +72,7 @@ def _overall(recs: DataFrame) -> DataFrame:
 
 def mean_voters_per_record(lines: DataFrame) -> DataFrame:
     """``(label, mean_voters)``: total voters divided by the number of valid records."""
-    overall = _overall(voter_records(lines))
+    overall = _overall(valid_votes(lines))
     return overall.select(
         F.lit(MEAN_LABEL).alias("label"),
         truncating_div(F.col("voters"), F.col("records")).alias("mean_voters"),
@@ -71,13 +81,13 @@ def mean_voters_per_record(lines: DataFrame) -> DataFrame:
 
 def mean_voters_per_district(lines: DataFrame) -> DataFrame:
     """``(mean_voters)``: total voters divided by distinct districts, ``Code`` lines dropped."""
-    overall = _overall(voter_records(lines, records.BY_SUBSTRING))
+    overall = _overall(valid_votes(lines, records.BY_SUBSTRING))
     return overall.select(truncating_div(F.col("voters"), F.col("districts")).alias("mean_voters"))
 
 
 def voter_summary(lines: DataFrame) -> DataFrame:
     """One row with records, districts, voters and both means side by side."""
-    overall = _overall(voter_records(lines))
+    overall = _overall(valid_votes(lines))
     return overall.select(
         "records",
         "districts",
@@ -89,7 +99,7 @@ def voter_summary(lines: DataFrame) -> DataFrame:
 
 def district_voter_stats(lines: DataFrame) -> DataFrame:
     """Per district: records, voters, min_voters, max_voters, mean_voters."""
-    recs = voter_records(lines)
+    recs = valid_votes(lines)
     stats = recs.groupBy("district").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum("voters").alias("voters"),
@@ -101,7 +111,7 @@ def district_voter_stats(lines: DataFrame) -> DataFrame:
 
 def district_share_of_voters(lines: DataFrame) -> DataFrame:
     """``(district, voters, share)``: each district's share of all voters (null if the total is 0)."""
-    sums = district_sums(voter_records(lines))
+    sums = district_sums(valid_votes(lines))
     grand = sums.select(F.sum("voters")).scalar()
     share = F.when(grand != 0, F.col("voters").cast("double") / grand.cast("double"))
     return sums.select("district", "voters", share.alias("share"))
@@ -109,32 +119,26 @@ def district_share_of_voters(lines: DataFrame) -> DataFrame:
 
 def top_districts(lines: DataFrame, n: int = 10) -> DataFrame:
     """``(rank, district, voters)`` for the ``n`` districts with the most voters."""
-    sums = district_sums(voter_records(lines))
+    sums = district_sums(valid_votes(lines))
     top = ranking.top_overall(sums, [F.col("voters").desc(), F.col("district").asc()], n)
     return top.select("rank", "district", "voters")
 
 
 def voter_totals_by_file(lines: DataFrame) -> DataFrame:
-    """Per file: lines, headers, records, rejects and the voter total of valid records."""
-    distinct = distinct_lines(lines)
-    fields = F.split(F.col("line"), ",", -1)
-    headers = distinct.filter(records.is_voter_header(fields)).select("path")
-    classified = records.classify_voter_lines(distinct)
-    per_file_data = classified.groupBy("path").agg(
-        F.count(F.when(F.col("reason").isNull(), True)).alias("records"),
-        F.count(F.when(F.col("reason").isNotNull(), True)).alias("rejects"),
-        F.coalesce(F.sum(F.when(F.col("reason").isNull(), F.col("voters"))), F.lit(0)).alias("voters"),
-    )
-    per_file_headers = headers.groupBy("path").agg(F.count(F.lit(1)).alias("headers"))
-    per_file_lines = distinct.groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
-    joined = per_file_lines.join(per_file_headers, "path", "left").join(per_file_data, "path", "left")
-    return joined.select(
-        "path",
-        "lines",
-        F.coalesce("headers", F.lit(0)).cast("long").alias("headers"),
-        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
-        F.coalesce("rejects", F.lit(0)).cast("long").alias("rejects"),
-        F.coalesce("voters", F.lit(0)).cast("long").alias("voters"),
+    """Per file: lines, headers, records, rejects and the voter total of valid records.
+
+    Each line is classified where it is read; only ``(path, line_no, kind,
+    voters)`` is shuffled to drop copies, then counted per file with partial
+    aggregation.
+    """
+    per_line = records.voter_line_kinds(lines).distinct()
+    kind = F.col("kind")
+    return per_line.groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(kind == "header", True)).alias("headers"),
+        F.count(F.when(kind == "record", True)).alias("records"),
+        F.count(F.when(kind == "reject", True)).alias("rejects"),
+        F.coalesce(F.sum("voters"), F.lit(0)).cast("long").alias("voters"),
     )
 
 
@@ -147,7 +151,7 @@ def _base_code():
 
 def district_code_variants(lines: DataFrame) -> DataFrame:
     """``(base, district, records, voters)`` for codes whose base form another code shares."""
-    per_code = voter_records(lines).groupBy("district").agg(
+    per_code = valid_votes(lines).groupBy("district").agg(
         F.count(F.lit(1)).alias("records"), F.sum("voters").alias("voters")
     )
     with_base = per_code.withColumn("base", _base_code())
