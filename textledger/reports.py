@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textledger import jobs
 from textledger.operators.records import header_casualties
-from textledger.plans import approximate, corpus, deliveries, incremental, rendering, tax, voters
+from textledger.plans import approximate, audits, corpus, deliveries, incremental, rendering, tax, voters
 from textledger.session import scratch_path
 from textledger.sources.tables import distinct_lines, read_lines, read_table
 from textledger.streaming import running
@@ -398,3 +398,14 @@ def streaming_windowed_word_counts(spark: SparkSession, data_dir: str) -> DataFr
     counts = running.windowed_word_count_stream(_line_stream(spark, data_dir, TEXT_LINES), first_landing)
     running.append_files(counts, root + "/counts", root + "/checkpoint").awaitTermination()
     return spark.read.schema(WINDOW_COUNT_SCHEMA).parquet(root + "/counts")
+
+
+# ---------------------------------------------------------------- audits
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.repeated_lines(_text(spark, data_dir), _voters(spark, data_dir), _tax(spark, data_dir))
+
+
+def copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.copied_files(_text(spark, data_dir))
