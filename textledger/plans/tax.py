@@ -19,22 +19,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textledger.operators import ranking, records
+from textledger.sources.tables import drop_copies
 
 
 def tax_records(lines: DataFrame, headers: str = records.BY_FIELD) -> DataFrame:
     """``(path, line_no, state, zipcode, bracket, n1_text, n1)`` for every valid data line."""
-    return records.tax_records(lines, headers).distinct()
+    return drop_copies(records.tax_records(lines, headers))
 
 
 def tax_line_rejects(lines: DataFrame, headers: str = records.BY_FIELD) -> DataFrame:
     """``(path, line_no, line, reason)`` for data lines that are not valid records."""
-    return records.tax_rejects(lines, headers).distinct()
+    return drop_copies(records.tax_rejects(lines, headers))
 
 
 def valid_returns(lines: DataFrame, headers: str = records.BY_FIELD) -> DataFrame:
     """``(path, line_no, state, bracket, n1)`` of valid records, copies dropped."""
     recs = records.tax_records(lines, headers)
-    return recs.select("path", "line_no", "state", "bracket", "n1").distinct()
+    return drop_copies(recs.select("path", "line_no", "state", "bracket", "n1"))
 
 
 def state_bracket_sums(recs: DataFrame) -> DataFrame:

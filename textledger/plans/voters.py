@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from textledger.functions.fields import truncating_div
 from textledger.operators import ranking, records
+from textledger.sources.tables import drop_copies
 
 # Label of the per-record mean output line.
 MEAN_LABEL = "MeanVoter"
@@ -32,18 +33,18 @@ MEAN_LABEL = "MeanVoter"
 
 def voter_records(lines: DataFrame, headers: str = records.BY_FIELD) -> DataFrame:
     """``(path, line_no, district, precinct, county, voters)`` for every valid data line."""
-    return records.voter_records(lines, headers).distinct()
+    return drop_copies(records.voter_records(lines, headers))
 
 
 def voter_line_rejects(lines: DataFrame, headers: str = records.BY_FIELD) -> DataFrame:
     """``(path, line_no, line, reason)`` for data lines that are not valid records."""
-    return records.voter_rejects(lines, headers).distinct()
+    return drop_copies(records.voter_rejects(lines, headers))
 
 
 def valid_votes(lines: DataFrame, headers: str = records.BY_FIELD) -> DataFrame:
     """``(path, line_no, district, voters)`` of valid records, copies dropped."""
     recs = records.voter_records(lines, headers)
-    return recs.select("path", "line_no", "district", "voters").distinct()
+    return drop_copies(recs.select("path", "line_no", "district", "voters"))
 
 
 def district_sums(recs: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def voter_totals_by_file(lines: DataFrame) -> DataFrame:
     voters)`` is shuffled to drop copies, then counted per file with partial
     aggregation.
     """
-    per_line = records.voter_line_kinds(lines).distinct()
+    per_line = drop_copies(records.voter_line_kinds(lines))
     kind = F.col("kind")
     return per_line.groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -4,9 +4,7 @@ The raw inputs are line tables ``(path string, line_no bigint, line string)``:
 one row per line of a delivered file, exactly as read. Re-read lines may appear
 twice; rows with the same ``(path, line_no)`` are identical copies, so a
 distinct over all three columns keeps one of each. That distinct is a hash
-aggregate on the key columns only (no aggregate buffer), shuffled on
-``(path, line_no, line)``, so even a file holding a large share of all lines is
-spread over every task.
+aggregate on the key columns only (no aggregate buffer).
 """
 
 from __future__ import annotations
@@ -32,5 +30,15 @@ def read_lines(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(path, line_no)``; repeated copies of a line count once."""
-    return lines.select(*LINE_COLUMNS).distinct()
+    """One row per ``(path, line_no)``; repeated copies of a line count once.
+
+    The shuffle is keyed by ``(path, line_no)``, so a large file is spread over
+    every task, and the distinct runs entirely after it: copies are rare, so
+    a map-side pre-aggregation would hash every line for almost no reduction.
+    """
+    return drop_copies(lines.select(*LINE_COLUMNS))
+
+
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """Distinct rows of a table keyed by ``(path, line_no)``, deduplicated after one shuffle on that key."""
+    return rows.repartition("path", "line_no").distinct()
