@@ -237,6 +237,15 @@ def word_frequency_by_landing_day(lines: DataFrame, manifest: DataFrame) -> Data
     return dated.groupBy("day", "word").agg(F.sum("cnt").alias("cnt"))
 
 
+def word_pair_frequency_by_landing_day(
+    lines: DataFrame, manifest: DataFrame, chunk_lines: int = sequence.DEFAULT_CHUNK_LINES
+) -> DataFrame:
+    """``(day, pair, cnt)``: adjacent-pair counts by the day each file first landed (null day if never)."""
+    per_file = word_pair_frequency_per_file(lines, chunk_lines)
+    dated = per_file.join(corpus_landing_days(manifest), "path", "left")
+    return dated.groupBy("day", "pair").agg(F.sum("cnt").alias("cnt"))
+
+
 def new_words_by_landing_day(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """``(day, new_words, vocabulary)``: words first seen on each landing day and running total."""
     per_file = word_frequency_per_file(lines).select("path", "word")
@@ -402,6 +411,12 @@ FROM words w LEFT JOIN days d ON w.path = d.path
 GROUP BY d.day, w.word
 """
 
+WORD_PAIR_FREQUENCY_BY_LANDING_DAY_SQL = WORDS_SQL_PRELUDE + _LANDING_DAYS_SQL + """
+SELECT d.day, p.pair, count(*) AS cnt
+FROM pair_rows p LEFT JOIN days d ON p.path = d.path
+GROUP BY d.day, p.pair
+"""
+
 NEW_WORDS_BY_LANDING_DAY_SQL = WORDS_SQL_PRELUDE + _LANDING_DAYS_SQL + """
 SELECT day, new_words, CAST(sum(new_words) OVER (ORDER BY day) AS BIGINT) AS vocabulary
 FROM (

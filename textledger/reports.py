@@ -124,6 +124,10 @@ def word_frequency_by_landing_day(spark: SparkSession, data_dir: str) -> DataFra
     return corpus.word_frequency_by_landing_day(_text(spark, data_dir), _manifest(spark, data_dir))
 
 
+def word_pair_frequency_by_landing_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus.word_pair_frequency_by_landing_day(_text(spark, data_dir), _manifest(spark, data_dir))
+
+
 def new_words_by_landing_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.new_words_by_landing_day(_text(spark, data_dir), _manifest(spark, data_dir))
 
