@@ -44,3 +44,18 @@ def _quote(sep: str) -> str:
 def truncating_div(total: Column, count: Column) -> Column:
     """Exact 64-bit integer division rounded toward zero (``-7 div 2`` is ``-3``)."""
     return F.call_function("div", total, count)
+
+
+def select_measure(fields: Column, index: int) -> Column:
+    """A whole-number field as a 64-bit value, null when missing or not a strict integer."""
+    return strict_long(field(fields, index))
+
+
+def truncate_measure(text: Column) -> Column:
+    """Decimal text cut to the integer before its first dot, null when that is not a strict integer."""
+    return strict_long(integer_part(text))
+
+
+def composite_key(cols: list[str], sep: str = FIELD_SEPARATOR) -> Column:
+    """Several key columns joined into one text key, e.g. ``AL,1``."""
+    return F.concat_ws(sep, *[F.col(c) for c in cols])

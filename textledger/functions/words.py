@@ -29,18 +29,46 @@ def _quote(text: str) -> str:
     return "".join(ch if ch.isalnum() else "\\" + ch for ch in text)
 
 
-# A regex alternation anchored at the end matches at the leftmost position that
-# reaches the end, which is the longest listed ending. \z is the true end of the
-# token (Java's $ would also match before a trailing line terminator).
-ENDING_PATTERN = "(?:" + "|".join(_quote(e) for e in WORD_ENDINGS) + ")\\z"
-LEADING_PATTERN = "\\A[" + "".join(_quote(m) for m in LEADING_MARKS) + "]"
+def ending_pattern(endings: tuple[str, ...] = WORD_ENDINGS) -> str:
+    """Regex removing the longest listed ending.
+
+    An alternation anchored at the end matches at the leftmost position that
+    reaches the end, which is the longest listed ending, whatever the order of
+    the list. ``\\z`` is the true end of the token (Java's ``$`` would also
+    match before a trailing line terminator).
+    """
+    return "(?:" + "|".join(_quote(e) for e in endings) + ")\\z"
+
+
+def leading_pattern(marks: tuple[str, ...] = LEADING_MARKS) -> str:
+    """Regex removing one leading mark."""
+    return "\\A[" + "".join(_quote(m) for m in marks) + "]"
+
+
+ENDING_PATTERN = ending_pattern()
+LEADING_PATTERN = leading_pattern()
+
+
+def lowercase(token: Column) -> Column:
+    """Full Unicode lower-casing, independent of any locale."""
+    return F.lower(token)
+
+
+def strip_suffixes(token: Column, endings: tuple[str, ...] = WORD_ENDINGS) -> Column:
+    """Remove at most one ending from the token: the longest listed one that fits."""
+    pattern = ENDING_PATTERN if endings == WORD_ENDINGS else ending_pattern(endings)
+    return F.regexp_replace(token, F.lit(pattern), F.lit(""))
+
+
+def strip_prefixes(token: Column, marks: tuple[str, ...] = LEADING_MARKS) -> Column:
+    """Remove at most one listed opening character from the token."""
+    pattern = LEADING_PATTERN if marks == LEADING_MARKS else leading_pattern(marks)
+    return F.regexp_replace(token, F.lit(pattern), F.lit(""))
 
 
 def normalise(token: Column) -> Column:
     """Lower-case a token, cut its longest listed ending, then one leading mark."""
-    lowered = F.lower(token)
-    stripped = F.regexp_replace(lowered, F.lit(ENDING_PATTERN), F.lit(""))
-    return F.regexp_replace(stripped, F.lit(LEADING_PATTERN), F.lit(""))
+    return strip_prefixes(strip_suffixes(lowercase(token)))
 
 
 def split_tokens(line: Column) -> Column:

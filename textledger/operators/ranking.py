@@ -73,3 +73,13 @@ def top_overall(df: DataFrame, order: Sequence[Column], n: int, rank_name: str =
     """
     top = df.orderBy(*order).limit(n)
     return top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
+
+
+def sort_by_count(df: DataFrame, count: str, keys: Sequence[str], name: str = "pos") -> DataFrame:
+    """Positions by ``count`` descending, ties by ``keys`` ascending (code point order)."""
+    return with_position(df, [F.col(count).desc(), *[F.col(k).asc() for k in keys]], name)
+
+
+def sort_by_key(df: DataFrame, keys: Sequence[str], name: str = "pos") -> DataFrame:
+    """Positions by ``keys`` ascending as text, so ``10`` precedes ``2``."""
+    return with_position(df, [F.col(k).asc() for k in keys], name)

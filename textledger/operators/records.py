@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textledger.functions.fields import field, integer_part, split_fields, strict_long
+from textledger.functions.fields import field, select_measure, split_fields, truncate_measure
 
 # Header markers of the voter files: first-field text and the substring test.
 VOTER_HEADER_FIELD0 = "Code for district"
@@ -44,30 +44,50 @@ def _fields() -> Column:
     return split_fields(F.col("line"))
 
 
+VOTER_HEADER_MARKERS = {0: VOTER_HEADER_FIELD0}
+TAX_HEADER_MARKERS = {1: TAX_HEADER_FIELD1, 4: TAX_HEADER_FIELD4}
+
+
+def header_test(fields: Column, markers: dict[int, str]) -> Column:
+    """True when any listed field equals its marker text exactly (missing fields never match)."""
+    tests = [F.coalesce(field(fields, i) == F.lit(text), F.lit(False)) for i, text in markers.items()]
+    result = tests[0]
+    for t in tests[1:]:
+        result = result | t
+    return result
+
+
 def is_voter_header(fields: Column) -> Column:
-    return F.coalesce(field(fields, 0) == F.lit(VOTER_HEADER_FIELD0), F.lit(False))
+    return header_test(fields, VOTER_HEADER_MARKERS)
 
 
 def is_tax_header(fields: Column) -> Column:
-    by_state = F.coalesce(field(fields, 1) == F.lit(TAX_HEADER_FIELD1), F.lit(False))
-    by_n1 = F.coalesce(field(fields, 4) == F.lit(TAX_HEADER_FIELD4), F.lit(False))
-    return by_state | by_n1
+    return header_test(fields, TAX_HEADER_MARKERS)
+
 
+def drop_header_by_field(df: DataFrame, markers: dict[int, str], fields: str = "_f") -> DataFrame:
+    """Drop every row in which a listed field equals its marker, repeated headers included."""
+    return df.filter(~header_test(F.col(fields), markers))
 
-def _drop_headers(lines: DataFrame, fields: Column, by_field_test: Column, substring: str, headers: str) -> DataFrame:
+
+def drop_lines_containing(df: DataFrame, marker: str) -> DataFrame:
+    """Drop every line containing ``marker`` (case-sensitive), data lines included."""
+    return df.filter(~F.col("line").contains(marker))
+
+
+def _drop_headers(lines: DataFrame, markers: dict[int, str], substring: str, headers: str) -> DataFrame:
     if headers == BY_FIELD:
-        return lines.filter(~by_field_test)
+        return drop_header_by_field(lines, markers)
     if headers == BY_SUBSTRING:
-        return lines.filter(~F.col("line").contains(substring))
+        return drop_lines_containing(lines, substring)
     raise ValueError(f"unknown header test {headers!r}")
 
 
 def classify_voter_lines(lines: DataFrame, headers: str = BY_FIELD) -> DataFrame:
     """Data lines with ``district, precinct, county, voters`` and a ``reason`` (null when valid)."""
-    fields = _fields()
-    with_fields = lines.withColumn("_f", fields)
-    data = _drop_headers(with_fields, F.col("_f"), is_voter_header(F.col("_f")), VOTER_HEADER_SUBSTRING, headers)
-    voters = strict_long(field(F.col("_f"), 3))
+    with_fields = lines.withColumn("_f", _fields())
+    data = _drop_headers(with_fields, VOTER_HEADER_MARKERS, VOTER_HEADER_SUBSTRING, headers)
+    voters = select_measure(F.col("_f"), 3)
     reason = (
         F.when(F.size("_f") < VOTER_MIN_FIELDS, F.lit(TOO_FEW_FIELDS))
         .when(voters.isNull(), F.lit(BAD_NUMBER))
@@ -85,7 +105,7 @@ def classify_voter_lines(lines: DataFrame, headers: str = BY_FIELD) -> DataFrame
 def voter_line_kinds(lines: DataFrame) -> DataFrame:
     """``(path, line_no, kind, voters)`` with kind ``header``, ``record`` or ``reject`` (headers by field)."""
     fields = _fields()
-    voters = strict_long(field(fields, 3))
+    voters = select_measure(fields, 3)
     valid = (F.size(fields) >= VOTER_MIN_FIELDS) & voters.isNotNull()
     kind = F.when(is_voter_header(fields), F.lit("header")).when(valid, F.lit("record")).otherwise(F.lit("reject"))
     return lines.select(
@@ -110,9 +130,9 @@ def voter_rejects(lines: DataFrame, headers: str = BY_FIELD) -> DataFrame:
 def classify_tax_lines(lines: DataFrame, headers: str = BY_FIELD) -> DataFrame:
     """Data lines with ``state, zipcode, bracket, n1_text, n1`` and a ``reason`` (null when valid)."""
     with_fields = lines.withColumn("_f", _fields())
-    data = _drop_headers(with_fields, F.col("_f"), is_tax_header(F.col("_f")), TAX_HEADER_SUBSTRING, headers)
+    data = _drop_headers(with_fields, TAX_HEADER_MARKERS, TAX_HEADER_SUBSTRING, headers)
     n1_text = field(F.col("_f"), 4)
-    n1 = strict_long(integer_part(n1_text))
+    n1 = truncate_measure(n1_text)
     reason = F.when(F.size("_f") < TAX_MIN_FIELDS, F.lit(TOO_FEW_FIELDS)).when(n1.isNull(), F.lit(BAD_NUMBER))
     return data.select(
         *[c for c in lines.columns],

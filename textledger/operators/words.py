@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textledger.functions.words import line_words
+from textledger.functions.words import line_words, split_tokens
+from textledger.operators.aggregates import count_by_key
 
 
 def line_word_lists(lines: DataFrame, keep: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
@@ -27,4 +28,15 @@ def normalised_words(lines: DataFrame) -> DataFrame:
 
 def word_counts(words: DataFrame, keys: tuple[str, ...] = ("word",), name: str = "cnt") -> DataFrame:
     """Occurrences per key, combined map-side before the shuffle."""
-    return words.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return count_by_key(words, keys, name)
+
+
+def tokenize(lines: DataFrame) -> DataFrame:
+    """``(path, line_no, tok, token)``: every space-separated piece of every line, empty ones included."""
+    exploded = lines.select("path", "line_no", F.posexplode(split_tokens(F.col("line"))).alias("tok", "token"))
+    return exploded
+
+
+def drop_empty_words(words: DataFrame, col: str = "word") -> DataFrame:
+    """Drop rows whose word is empty after normalisation."""
+    return words.filter(F.col(col) != F.lit(""))

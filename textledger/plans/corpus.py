@@ -42,7 +42,7 @@ def word_counts(lines: DataFrame) -> DataFrame:
 
 def word_frequency(lines: DataFrame) -> DataFrame:
     """``(word, cnt, pos)``: occurrences per word, ``pos`` by count desc then word."""
-    return ranking.with_position(word_counts(lines), _by_count("word"))
+    return ranking.sort_by_count(word_counts(lines), "cnt", ["word"])
 
 
 def word_frequency_per_file(lines: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def word_pair_frequency(
     lines: DataFrame, skip_leading: bool = True, chunk_lines: int = sequence.DEFAULT_CHUNK_LINES
 ) -> DataFrame:
     """``(pair, cnt, pos)`` for unordered adjacent pairs within each file."""
-    return ranking.with_position(pair_counts(lines, skip_leading, chunk_lines), _by_count("pair"))
+    return ranking.sort_by_count(pair_counts(lines, skip_leading, chunk_lines), "cnt", ["pair"])
 
 
 def word_pair_frequency_within_lines(lines: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textledger.operators import ranking, records
+from textledger.functions.fields import composite_key
+from textledger.operators import aggregates, ranking, records
 from textledger.sources.tables import drop_copies
 
 
@@ -40,11 +41,11 @@ def valid_returns(lines: DataFrame, headers: str = records.BY_FIELD) -> DataFram
 
 def state_bracket_sums(recs: DataFrame) -> DataFrame:
     """``(state, bracket, total)``: 64-bit sum of truncated ``N1``."""
-    return recs.groupBy("state", "bracket").agg(F.sum("n1").alias("total"))
+    return aggregates.sum_by_key(recs, ["state", "bracket"], "n1")
 
 
 def _key_text():
-    return F.concat(F.col("state"), F.lit(","), F.col("bracket"))
+    return composite_key(["state", "bracket"])
 
 
 def state_bracket_totals(lines: DataFrame, headers: str = records.BY_SUBSTRING) -> DataFrame:

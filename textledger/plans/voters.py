@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textledger.functions.fields import truncating_div
-from textledger.operators import ranking, records
+from textledger.operators import aggregates, ranking, records
 from textledger.sources.tables import drop_copies
 
 # Label of the per-record mean output line.
@@ -49,13 +49,13 @@ def valid_votes(lines: DataFrame, headers: str = records.BY_FIELD) -> DataFrame:
 
 def district_sums(recs: DataFrame) -> DataFrame:
     """``(district, voters)``: 64-bit sum per district code, codes compared exactly."""
-    return recs.groupBy("district").agg(F.sum("voters").alias("voters"))
+    return aggregates.sum_by_key(recs, ["district"], "voters", name="voters")
 
 
 def district_voter_totals(lines: DataFrame, headers: str = records.BY_FIELD) -> DataFrame:
     """``(district, voters, pos)``: voters per district, ``pos`` in district text order."""
     sums = district_sums(valid_votes(lines, headers))
-    return ranking.with_position(sums, [F.col("district").asc()])
+    return ranking.sort_by_key(sums, ["district"])
 
 
 def district_voter_totals_code_filter(lines: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textledger.functions.fields import split_fields
 from textledger.session import ensure_checkpoint_dir
 
 _BLOCK = "__block"
@@ -62,6 +63,17 @@ def _with_line_numbers(raw: DataFrame, path: Column, extra: tuple[str, ...] = ()
     return numbered.select("path", line_no.alias("line_no"), "line", *extra)
 
 
+def read_ordered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Alias of :func:`read_text_folder`: lines with their file and 0-based position."""
+    return read_text_folder(spark, folder)
+
+
+def read_delimited(spark: SparkSession, folder: str, sep: str = ",") -> DataFrame:
+    """``(path, line_no, line, fields)``: every line of every file, split at ``sep`` (quotes mean nothing)."""
+    lines = read_text_folder(spark, folder)
+    return lines.withColumn("fields", split_fields(F.col("line"), sep))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
@@ -95,6 +107,28 @@ def write_ordered_lines(
     ordered.select("line").write.mode("errorifexists").text(path)
 
 
+def write_tab_text(
+    spark: SparkSession, df: DataFrame, path: str, cols: list[str], order: str = "pos", single_file: bool = True
+) -> None:
+    """Write ``col1<TAB>col2...`` lines in ``order`` (count-first word lines put the count first)."""
+    line = F.concat_ws("\t", *[F.col(c).cast("string") for c in cols]).alias("line")
+    write_ordered_lines(spark, df.select(order, line), path, order, single_file)
+
+
+def write_tuple_text(
+    spark: SparkSession, df: DataFrame, path: str, cols: list[str], order: str = "pos", single_file: bool = True
+) -> None:
+    """Write ``(col1,col2,...)`` lines in ``order``."""
+    inner = F.concat_ws(",", *[F.col(c).cast("string") for c in cols])
+    line = F.concat(F.lit("("), inner, F.lit(")")).alias("line")
+    write_ordered_lines(spark, df.select(order, line), path, order, single_file)
+
+
+def write_value_text(spark: SparkSession, df: DataFrame, path: str, col: str) -> None:
+    """Write the bare values of ``col`` of an at-most-one-row result as one text file."""
+    write_line(spark, df.select(F.col(col).cast("string").alias("line")), path)
+
+
 def write_line(spark: SparkSession, line: DataFrame, path: str) -> None:
     """Write a result of at most one row as a one-line text file (empty file if no row)."""
     refuse_existing(spark, path)
