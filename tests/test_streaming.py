@@ -213,3 +213,43 @@ def test_windowed_counts_cover_closed_windows(spark):
     got = sorted((r.window_start.isoformat(), r.word, r.cnt) for r in rows)
     want = sorted((ws.replace(tzinfo=None).isoformat(), w, c) for ws, w, c in expected)
     assert got == want
+
+
+def _apply(job, spark, batch_id, rows):
+    df = spark.createDataFrame(rows, running.LINE_SCHEMA)
+    job.apply(df, batch_id)
+
+
+def test_pair_state_handles_late_lines_and_replays(spark, scratch):
+    from test_properties import _brute_pairs
+
+    job = StreamingPairCounts(spark, os.path.join(scratch, "state"), chunk_lines=1)
+    seen = {}
+    arrivals = [
+        [("f", 2, "x"), ("f", 6, "y"), ("g", 0, "p q")],
+        [("f", 9, "z"), ("f", 4, "")],
+        [("f", 7, "m n"), ("g", 5, "r")],
+        [("f", 0, "a b"), ("f", 6, "y")],
+        [("f", 5, "w"), ("g", 3, "s t")],
+    ]
+    for batch_id, rows in enumerate(arrivals):
+        _apply(job, spark, batch_id, rows)
+        for path, line_no, line in rows:
+            seen[(path, line_no)] = line
+        files = {}
+        for (path, line_no), line in sorted(seen.items()):
+            files.setdefault(path, []).append(line)
+        got = {r.pair: r.cnt for r in job.result().collect()}
+        assert got == _brute_pairs(files, True), batch_id
+
+    # A batch whose line and fact writes landed but whose counts did not is replayed exactly.
+    rows = [("f", 1, "late one"), ("g", 1, "u")]
+    job.lines.upsert(5, spark.createDataFrame([(p, n, n, l) for p, n, l in rows], "path string, line_no long, chunk long, line string"))
+    _apply(job, spark, 5, rows)
+    _apply(job, spark, 5, rows)
+    for path, line_no, line in rows:
+        seen[(path, line_no)] = line
+    files = {}
+    for (path, line_no), line in sorted(seen.items()):
+        files.setdefault(path, []).append(line)
+    assert {r.pair: r.cnt for r in job.result().collect()} == _brute_pairs(files, True)

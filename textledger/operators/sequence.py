@@ -75,60 +75,78 @@ def dense_line_index(chunked: DataFrame, name: str = "idx") -> DataFrame:
     )
 
 
-def _linked_lines(line_words_df: DataFrame) -> DataFrame:
-    """Non-empty lines with the previous non-empty line's last word and file facts.
-
-    Adds ``prev_last`` (last word of the previous non-empty line of the file,
-    null at the file's first non-empty line) and ``first_multi`` (line_no of
-    the file's first line with two or more words, null if none).
-
-    Empty lines stay in the window input and are dropped only after it: a
-    filter on the word count placed before the shuffle would be pushed into the
-    scan with the word expression copied into it, normalising every line twice.
+def _window_links(line_words_df: DataFrame) -> DataFrame:
+    """Per line, facts from its own chunk, computed by one window partitioned by ``(path, chunk)``.
+
+    Adds ``_prev_in_chunk`` (last word of the previous non-empty line in the
+    chunk), ``_chunk_last``, ``_chunk_multi`` (first line with two or more
+    words) and ``_chunk_head`` (first non-empty line). Empty lines stay in the
+    window input: a filter on the word count placed before the shuffle would be
+    pushed into the scan with the word expression copied into it.
     """
     n = F.col("n_words")
     last_word = F.when(n > 0, F.element_at("words", -1)["word"])
     in_chunk = Window.partitionBy("path", "chunk").orderBy("line_no")
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     whole_chunk = in_chunk.rowsBetween(*_WHOLE)
-    linked = line_words_df.select(
+    return line_words_df.select(
         "*",
         F.last(last_word, ignorenulls=True).over(before).alias("_prev_in_chunk"),
         F.last(last_word, ignorenulls=True).over(whole_chunk).alias("_chunk_last"),
         F.min(F.when(n >= 2, F.col("line_no"))).over(whole_chunk).alias("_chunk_multi"),
         F.min(F.when(n > 0, F.col("line_no"))).over(whole_chunk).alias("_chunk_head"),
     )
-    # One row per non-empty chunk: its first non-empty line.
-    heads = linked.filter(F.col("line_no") == F.col("_chunk_head")).select(
-        "path", "chunk", "_chunk_last", "_chunk_multi"
+
+
+def chunk_summaries(linked: DataFrame) -> DataFrame:
+    """``(path, chunk, head_line, last_word, multi_line)``: one row per chunk with words."""
+    heads = linked.filter(F.col("line_no") == F.col("_chunk_head"))
+    return heads.select(
+        "path",
+        "chunk",
+        F.col("_chunk_head").alias("head_line"),
+        F.col("_chunk_last").alias("last_word"),
+        F.col("_chunk_multi").alias("multi_line"),
     )
+
+
+def chunk_context(summaries: DataFrame) -> DataFrame:
+    """``(path, chunk, prev_chunk_last, first_multi)`` from the chunk summaries of whole files.
+
+    ``prev_chunk_last`` is the last word of the nearest earlier chunk with
+    words; ``first_multi`` is the file's first line of two or more words. The
+    window covers one small row per chunk.
+    """
     by_chunk = Window.partitionBy("path").orderBy("chunk")
     per_file = Window.partitionBy("path")
-    chunk_facts = heads.select(
+    return summaries.select(
         "path",
         "chunk",
-        F.lag("_chunk_last").over(by_chunk).alias("_prev_chunk_last"),
-        F.min("_chunk_multi").over(per_file).alias("first_multi"),
-    )
-    nonempty = linked.filter(n > 0)
-    joined = nonempty.join(chunk_facts, ["path", "chunk"])
-    return joined.withColumn("prev_last", F.coalesce("_prev_in_chunk", "_prev_chunk_last")).drop(
-        "_prev_in_chunk", "_chunk_last", "_chunk_multi", "_chunk_head", "_prev_chunk_last"
+        F.lag("last_word").over(by_chunk).alias("prev_chunk_last"),
+        F.min("multi_line").over(per_file).alias("first_multi"),
     )
 
 
-def adjacent_pairs(line_words_df: DataFrame, skip_leading: bool = True) -> DataFrame:
-    """Every adjacent word pair occurrence of each file's word sequence.
+def _with_context(linked: DataFrame, context: DataFrame) -> DataFrame:
+    nonempty = linked.filter(F.col("n_words") > 0)
+    joined = nonempty.join(context, ["path", "chunk"])
+    return joined.withColumn("prev_last", F.coalesce("_prev_in_chunk", "prev_chunk_last")).drop(
+        "_prev_in_chunk", "_chunk_last", "_chunk_multi", "_chunk_head", "prev_chunk_last"
+    )
 
-    A file's words are ordered by ``line_no`` then token index; pairs link
-    consecutive words across blank and one-word lines but never across files.
-    With ``skip_leading`` the words on lines before the file's first line of two
-    or more words are ignored (files without such a line give no pairs).
 
-    Returns ``(path, line_no, tok, prev, word, pair, across)`` located at the
-    second word; ``across`` marks pairs whose words lie on different lines.
+def _linked_lines(line_words_df: DataFrame) -> DataFrame:
+    """Non-empty lines with the previous non-empty line's last word and file facts.
+
+    Adds ``prev_last`` (last word of the previous non-empty line of the file,
+    null at the file's first non-empty line) and ``first_multi`` (line_no of
+    the file's first line with two or more words, null if none).
     """
-    linked = _linked_lines(line_words_df)
+    linked = _window_links(line_words_df)
+    return _with_context(linked, chunk_context(chunk_summaries(linked)))
+
+
+def _emit_pairs(linked: DataFrame, skip_leading: bool, keep: tuple[str, ...] = ()) -> DataFrame:
     n = F.col("n_words")
     first = F.col("words")[0]
     within = F.zip_with(
@@ -140,14 +158,17 @@ def adjacent_pairs(line_words_df: DataFrame, skip_leading: bool = True) -> DataF
     )
     keep_cross = F.col("prev_last").isNotNull()
     if skip_leading:
+        # The previous non-empty line is at or after the first multi-word line
+        # exactly when this line comes after it.
         keep_cross = keep_cross & (F.col("line_no") > F.col("first_multi"))
     cross = F.struct(
         first["tok"].alias("tok"), F.col("prev_last").alias("prev"), first["word"].alias("word"), F.lit(True).alias("across")
     )
     occurrences = F.concat(F.filter(F.array(cross), lambda _: keep_cross), within)
-    exploded = linked.select("path", "line_no", F.explode(occurrences).alias("p"))
+    exploded = linked.select("path", *keep, "line_no", F.explode(occurrences).alias("p"))
     return exploded.select(
         "path",
+        *keep,
         "line_no",
         F.col("p.tok").alias("tok"),
         F.col("p.prev").alias("prev"),
@@ -157,6 +178,31 @@ def adjacent_pairs(line_words_df: DataFrame, skip_leading: bool = True) -> DataF
     )
 
 
+def adjacent_pairs(line_words_df: DataFrame, skip_leading: bool = True) -> DataFrame:
+    """Every adjacent word pair occurrence of each file's word sequence.
+
+    A file's words are ordered by ``line_no`` then token index; pairs link
+    consecutive words across blank and one-word lines but never across files.
+    With ``skip_leading`` the words on lines before the file's first line of two
+    or more words are ignored (files without such a line give no pairs).
+
+    Returns ``(path, line_no, tok, prev, word, pair, across)`` located at the
+    second word; ``across`` marks pairs whose words lie on different lines.
+    """
+    return _emit_pairs(_linked_lines(line_words_df), skip_leading)
+
+
+def pairs_of_chunks(line_words_df: DataFrame, context: DataFrame, skip_leading: bool = True) -> DataFrame:
+    """Pair occurrences located in the given chunks, with their context supplied from outside.
+
+    ``line_words_df`` holds every line of some chunks; ``context`` gives each
+    of those chunks' ``prev_chunk_last`` and its file's ``first_multi``. Returns
+    ``(path, chunk, line_no, tok, prev, word, pair, across)``.
+    """
+    linked = _with_context(_window_links(line_words_df), context)
+    return _emit_pairs(linked, skip_leading, keep=("chunk",))
+
+
 def within_line_pairs(line_words_df: DataFrame) -> DataFrame:
     """Pairs of consecutive words on the same line: ``(path, line_no, pair)``."""
     # slice() rejects a negative length, which a line without words would give.
