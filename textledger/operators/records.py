@@ -6,10 +6,9 @@ Voter lines are ``district,precinct,county,voters[,...]``; a header line has
 integer before its first dot; a header has ``STATE`` as field 1 or ``N1`` as
 field 4.
 
-Headers can be recognised two ways: by the exact field (``by_field``) or, as
-a second implementation of the batch jobs did, by dropping every line that
-merely contains the marker text (``by_substring``), which also drops data lines
-that happen to mention it.
+Headers can be recognised two ways: by the exact field (``by_field``) or, more
+loosely, by dropping every line that merely contains the marker text
+(``by_substring``), which also drops data lines that happen to mention it.
 
 Every function is a narrow projection or filter over the lines, so it runs in
 the scan's stage and keeps the scan's column pruning.

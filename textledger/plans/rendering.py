@@ -1,9 +1,9 @@
 """Output lines of the batch jobs, as ``(pos, line)`` tables ready to be written.
 
-Two conventions exist: the count-first, tab-separated lines of the MapReduce
-style jobs (``3<TAB>cat``, ``2<TAB>31``, ``AL,1<TAB>1540``,
-``MeanVoter<TAB>9``) and the tuple lines of the RDD style jobs (``(cat,3)``,
-``(2,31)``, ``(AL,1,1540)``, ``15``). Keys are written as they are, even when
+Two conventions exist: tab-separated key/value lines, count first for words
+(``3<TAB>cat``, ``2<TAB>31``, ``AL,1<TAB>1540``, ``MeanVoter<TAB>9``), and
+tuple lines (``(cat,3)``, ``(2,31)``, ``(AL,1,1540)``) or a bare value
+(``15``). Keys are written as they are, even when
 they hold a comma or a tab.
 """
 

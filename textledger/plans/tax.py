@@ -51,8 +51,9 @@ def _key_text():
 def state_bracket_totals(lines: DataFrame, headers: str = records.BY_SUBSTRING) -> DataFrame:
     """``(state, bracket, total, pos)`` in key-text order.
 
-    By default every line containing ``STATE`` is dropped first, as the
-    original batch job did; pass ``headers=BY_FIELD`` to test header fields.
+    By default every line containing ``STATE`` is dropped first, the looser
+    header test (data lines mentioning it go too); pass ``headers=BY_FIELD``
+    to test header fields instead.
     """
     sums = state_bracket_sums(valid_returns(lines, headers))
     return ranking.with_position(sums, [_key_text().asc(), F.col("state").asc(), F.col("bracket").asc()])
