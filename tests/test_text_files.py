@@ -166,3 +166,18 @@ def test_corpus_ordered_lines_job_matches_table_report(spark, scratch, small_spl
     base = data_dir("sf0.001")
     lines = corpus.corpus_ordered_lines(spark.read.parquet(os.path.join(base, "text_lines.parquet")))
     assert lines.count() > 0
+
+
+def test_word_table_job_is_partitioned_and_complete(spark, scratch):
+    _write(os.path.join(scratch, "in", "a.txt"), ["The cat walked", "", "the cat, walking", "cat"])
+    _write(os.path.join(scratch, "in", "b.txt"), ["x y", "z"])
+    out = os.path.join(scratch, "words")
+    jobs.normalised_tokens(spark, os.path.join(scratch, "in"), out, buckets=4)
+    assert any(name.startswith("bucket=") for name in os.listdir(out))
+    table = spark.read.parquet(out)
+    words = sorted((os.path.basename(r.path), r.line_no, r.tok, r.word) for r in table.collect())
+    assert words == [
+        ("a.txt", 0, 0, "the"), ("a.txt", 0, 1, "cat"), ("a.txt", 0, 2, "walk"),
+        ("a.txt", 2, 0, "the"), ("a.txt", 2, 1, "cat"), ("a.txt", 2, 2, "walk"),
+        ("a.txt", 3, 0, "cat"), ("b.txt", 0, 0, "x"), ("b.txt", 0, 1, "y"), ("b.txt", 1, 0, "z"),
+    ]
