@@ -38,7 +38,7 @@ def test_stop_and_resume_neither_skips_nor_double_counts(spark, scratch):
     orphan.write.parquet(os.path.join(root, "changes", "batch_id=999999999", "run=rdead"))
     # A new process resumes from the commit log.
     resumed = incremental.IncrementalWordCounts(spark, root)
-    resumed.run(lines, manifest, step_batches=500)
+    resumed.run(lines, manifest, step_batches=500, compact_every=2)
     assert resumed.step(lines, manifest) is None
     got = [tuple(r) for r in resumed.result().collect()]
     cols, rows = duckdb_rows(incremental.INCREMENTAL_WORD_FREQUENCY_SQL, base)

@@ -223,7 +223,7 @@ def _apply(job, spark, batch_id, rows):
 def test_pair_state_handles_late_lines_and_replays(spark, scratch):
     from test_properties import _brute_pairs
 
-    job = StreamingPairCounts(spark, os.path.join(scratch, "state"), chunk_lines=1)
+    job = StreamingPairCounts(spark, os.path.join(scratch, "state"), chunk_lines=1, compact_every=2)
     seen = {}
     arrivals = [
         [("f", 2, "x"), ("f", 6, "y"), ("g", 0, "p q")],

@@ -77,8 +77,14 @@ class IncrementalWordCounts:
         self.table.upsert(int(last), merged)
         return int(last)
 
-    def run(self, lines: DataFrame, manifest: DataFrame, step_batches: int | None = None) -> None:
-        """Merge all pending batches, ``step_batches`` batch ids per step (all at once if None)."""
+    def run(
+        self, lines: DataFrame, manifest: DataFrame, step_batches: int | None = None, compact_every: int = 10
+    ) -> None:
+        """Merge all pending batches, ``step_batches`` batch ids per step (all at once if None).
+
+        Every ``compact_every`` steps the table is compacted into a snapshot.
+        """
+        steps = 0
         while True:
             through = None
             if step_batches is not None:
@@ -88,6 +94,9 @@ class IncrementalWordCounts:
                 through = int(start) + step_batches - 1
             if self.step(lines, manifest, through) is None:
                 return
+            steps += 1
+            if steps % compact_every == 0:
+                self.table.compact()
 
     def result(self) -> DataFrame:
         """``(word, cnt, last_batch)`` after the merged batches."""
