@@ -92,3 +92,24 @@ def line_words(line: Column) -> Column:
 def canonical_pair(a: Column, b: Column) -> Column:
     """Unordered pair text: the smaller word, one space, the larger (code point order)."""
     return F.concat(F.least(a, b), F.lit(" "), F.greatest(a, b))
+
+
+def line_tail(line: Column) -> Column:
+    """``struct(n int, last string)``: ``n`` = surviving words capped at 2, ``last`` = the last one.
+
+    Tokens are visited from the end and normalisation stops once two words
+    have been found (a conditional only evaluates the branch it takes), so a
+    line costs two or three normalisations instead of one per token.
+    """
+    zero = F.struct(F.lit(0).alias("n"), F.lit(None).cast("string").alias("last"))
+
+    def step(acc: Column, token: Column) -> Column:
+        def with_word(word: Column) -> Column:
+            found = F.struct((acc["n"] + 1).alias("n"), F.coalesce(acc["last"], word).alias("last"))
+            return F.when(word == F.lit(""), acc).otherwise(found)
+
+        # A one-element array binds the normalised token to a name, so it is computed once.
+        bound = F.transform(F.array(normalise(token)), with_word)[0]
+        return F.when(acc["n"] >= 2, acc).otherwise(bound)
+
+    return F.aggregate(F.reverse(split_tokens(line)), zero, step)

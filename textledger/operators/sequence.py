@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textledger.functions.words import canonical_pair, line_words
+from textledger.functions.words import canonical_pair, line_tail, line_words
 
 DEFAULT_CHUNK_LINES = 4096
 
@@ -55,10 +55,9 @@ def chunked_line_words(
     when ``keep_line``.
     """
     distinct = chunked_lines(lines, chunk_lines)
-    cols = ["path", "chunk", "line_no", line_words(F.col("line")).alias("words")]
-    if keep_line:
-        cols.append("line")
-    return distinct.select(*cols).withColumn("n_words", F.size("words"))
+    cols = ["path", "chunk", "line_no", "line", line_words(F.col("line")).alias("words")]
+    with_words = distinct.select(*cols).withColumn("n_words", F.size("words"))
+    return with_words if keep_line else with_words.drop("line")
 
 
 def dense_line_index(chunked: DataFrame, name: str = "idx") -> DataFrame:
@@ -135,15 +134,41 @@ def _with_context(linked: DataFrame, context: DataFrame) -> DataFrame:
     )
 
 
+def chunk_summaries_from_text(chunked: DataFrame) -> DataFrame:
+    """Chunk summaries straight from line text, normalising only each line's last tokens.
+
+    Same result as :func:`chunk_summaries`; ``chunked`` is partitioned by
+    ``(path, chunk)``, so the grouping adds no exchange.
+    """
+    tails = chunked.select("path", "chunk", "line_no", line_tail(F.col("line")).alias("_t"))
+    # Conditions live inside the aggregates and the filter comes after them: a
+    # filter on the tail before grouping would be pushed into the scan, copying
+    # the expression there and making this branch's shuffle differ from the
+    # main branch's, so Spark could no longer reuse it.
+    has_words = F.col("_t.n") > 0
+    grouped = tails.groupBy("path", "chunk").agg(
+        F.min(F.when(has_words, F.col("line_no"))).alias("head_line"),
+        F.max_by(F.when(has_words, F.col("_t.last")), F.when(has_words, F.col("line_no"))).alias("last_word"),
+        F.min(F.when(F.col("_t.n") >= 2, F.col("line_no"))).alias("multi_line"),
+    )
+    return grouped.filter(F.col("head_line").isNotNull())
+
+
 def _linked_lines(line_words_df: DataFrame) -> DataFrame:
     """Non-empty lines with the previous non-empty line's last word and file facts.
 
     Adds ``prev_last`` (last word of the previous non-empty line of the file,
     null at the file's first non-empty line) and ``first_multi`` (line_no of
-    the file's first line with two or more words, null if none).
+    the file's first line with two or more words, null if none). When the
+    input still holds the line text, the chunk facts come from the text
+    directly, so the full word arrays are computed once, not twice.
     """
     linked = _window_links(line_words_df)
-    return _with_context(linked, chunk_context(chunk_summaries(linked)))
+    if "line" in line_words_df.columns:
+        summaries = chunk_summaries_from_text(line_words_df.select("path", "chunk", "line_no", "line"))
+    else:
+        summaries = chunk_summaries(linked)
+    return _with_context(linked, chunk_context(summaries))
 
 
 def _emit_pairs(linked: DataFrame, skip_leading: bool, keep: tuple[str, ...] = ()) -> DataFrame:
