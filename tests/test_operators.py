@@ -63,3 +63,24 @@ def test_custom_endings_and_marks(spark):
 def test_composite_key(spark):
     df = spark.createDataFrame([("AL", "10")], "state string, bracket string")
     assert df.select(composite_key(["state", "bracket"]).alias("k")).collect()[0].k == "AL,10"
+
+
+def test_positions_hold_under_other_execution_settings(spark):
+    df = spark.range(0, 30000).selectExpr("cast(id % 977 as string) AS k").groupBy("k").count()
+    expected = sorted(((r["count"], r.k) for r in df.collect()), key=lambda t: (-t[0], t[1]))
+    settings = [
+        {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "7"},
+        {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024", "spark.sql.shuffle.partitions": "23"},
+    ]
+    for values in settings:
+        old = {k: spark.conf.get(k) for k in values}
+        for k, v in values.items():
+            spark.conf.set(k, v)
+        try:
+            ranked = ranking.sort_by_count(df, "count", ["k"]).collect()
+        finally:
+            for k, v in old.items():
+                spark.conf.set(k, v)
+        got = sorted(ranked, key=lambda r: r.pos)
+        assert [r.pos for r in got] == list(range(len(expected)))
+        assert [(r["count"], r.k) for r in got] == expected
