@@ -181,3 +181,21 @@ def test_word_table_job_is_partitioned_and_complete(spark, scratch):
         ("a.txt", 2, 0, "the"), ("a.txt", 2, 1, "cat"), ("a.txt", 2, 2, "walk"),
         ("a.txt", 3, 0, "cat"), ("b.txt", 0, 0, "x"), ("b.txt", 0, 1, "y"), ("b.txt", 1, 0, "z"),
     ]
+
+
+def test_command_line_runs_a_job(scratch):
+    import subprocess
+    import sys
+
+    _write(os.path.join(scratch, "in", "a.txt"), ["The cat walked", "", "the cat, walking", "cat"])
+    out = os.path.join(scratch, "out")
+    env = dict(os.environ, PYTHONPATH=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    done = subprocess.run(
+        [sys.executable, "-m", "textledger", "word_frequency", os.path.join(scratch, "in"), out, "--master", "local[2]"],
+        env=env,
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert _read_parts(out)[1] == ["(cat,3)", "(the,2)", "(walk,2)"]
