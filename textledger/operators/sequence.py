@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 
 from textledger.functions.words import canonical_pair, line_tail, line_words
 
-DEFAULT_CHUNK_LINES = 4096
+# Lines per chunk. A chunk's window group holds at most this many lines (a few
+# MB of text), and a file of n lines needs n / 65536 rows in the per-file chunk
+# table: even a file of 3e11 lines gives under 5 million small rows there.
+DEFAULT_CHUNK_LINES = 65536
 
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
