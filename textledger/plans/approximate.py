@@ -20,6 +20,10 @@ from textledger.plans import corpus, tax, voters
 # Relative standard deviation for the district-code estimate (about 0.25%).
 DISTRICT_RSD = 0.0025
 
+# Relative standard deviation of each per-file estimate (about 1%): a 12 KB
+# register array per file group, since one task may aggregate many files.
+PER_FILE_RSD = 0.01
+
 TOP_N = 100
 
 
@@ -37,7 +41,9 @@ def approx_distinct_words(lines: DataFrame) -> DataFrame:
 
 def approx_distinct_words_per_file(lines: DataFrame) -> DataFrame:
     """``(path, distinct_words double)`` for every file; 0 for files without words."""
-    per_file = _words_with_copies(lines).groupBy("path").agg(sketches.approx_distinct("word").alias("distinct_words"))
+    per_file = _words_with_copies(lines).groupBy("path").agg(
+        sketches.approx_distinct("word", PER_FILE_RSD).alias("distinct_words")
+    )
     return per_file
 
 
