@@ -2,7 +2,11 @@
 
 * Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``): each
   task keeps a fixed-size register array per group and only those arrays are
-  shuffled, however many rows or distinct values there are.
+  shuffled, however many rows or distinct values there are. Where there are
+  many groups, most of them small (per file, per code), a theta sketch is used
+  instead: it is exact until it holds its nominal number of hashes and grows
+  only with each group's distinct values, so small groups cost little and
+  carry no estimation error.
 * Quantiles use ``percentile_approx`` (a Greenwald-Khanna summary per group,
   merged across tasks); with accuracy ``A`` the rank error is at most ``n / A``.
 * Heavy hitters use ``approx_top_k`` (a frequent-items sketch) to pick a
@@ -36,6 +40,16 @@ def approx_distinct(col: str, rsd: float = DISTINCT_RSD) -> Column:
     return F.approx_count_distinct(col, rsd).cast("double")
 
 
+# Nominal entries of the theta sketches, as a power of two: exact below 16384
+# distinct values, about 0.8% relative standard error above.
+THETA_LG_ENTRIES = 14
+
+
+def theta_distinct(col: str, lg_entries: int = THETA_LG_ENTRIES) -> Column:
+    """Theta-sketch estimate of the distinct non-null values of ``col``, as a double."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(col), lg_entries)).cast("double")
+
+
 def approx_quantiles(col: str, quantiles: list[float], accuracy: int = QUANTILE_ACCURACY) -> Column:
     """Array of approximate ``quantiles`` of ``col``."""
     return F.percentile_approx(col, quantiles, accuracy)

@@ -17,12 +17,7 @@ from textledger.operators import records, sketches
 from textledger.operators.sequence import DEFAULT_CHUNK_LINES
 from textledger.plans import corpus, tax, voters
 
-# Relative standard deviation for the district-code estimate (about 0.25%).
-DISTRICT_RSD = 0.0025
 
-# Relative standard deviation of each per-file estimate (about 1%): a 12 KB
-# register array per file group, since one task may aggregate many files.
-PER_FILE_RSD = 0.01
 
 TOP_N = 100
 
@@ -42,7 +37,7 @@ def approx_distinct_words(lines: DataFrame) -> DataFrame:
 def approx_distinct_words_per_file(lines: DataFrame) -> DataFrame:
     """``(path, distinct_words double)`` for every file; 0 for files without words."""
     per_file = _words_with_copies(lines).groupBy("path").agg(
-        sketches.approx_distinct("word", PER_FILE_RSD).alias("distinct_words")
+        F.coalesce(sketches.theta_distinct("word"), F.lit(0.0)).alias("distinct_words")
     )
     return per_file
 
@@ -67,7 +62,7 @@ def approx_top_word_pairs(lines: DataFrame, n: int = TOP_N, chunk_lines: int = D
 def approx_distinct_districts(voter_lines: DataFrame) -> DataFrame:
     """``(districts double)``: estimated number of distinct district codes among valid records."""
     recs = records.voter_records(voter_lines.select("path", "line_no", "line"))
-    return recs.agg(sketches.approx_distinct("district", DISTRICT_RSD).alias("districts"))
+    return recs.agg(sketches.theta_distinct("district").alias("districts"))
 
 
 def approx_voter_quantiles_per_district(voter_lines: DataFrame) -> DataFrame:
