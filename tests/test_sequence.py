@@ -117,3 +117,42 @@ def test_odd_tables(spark, name):
     df = getattr(reports, name)(spark, base)
     cols, rows = duckdb_rows(ODD_CASES[name], base)
     assert_same_rows(df.columns, [tuple(r) for r in df.collect()], cols, rows, rel_tol=1e-6)
+
+
+def test_two_level_chunk_context_matches_one_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from textledger.operators import sequence
+
+    rows = []
+    for f in range(3):
+        for chunk in range(0, 40, 1 + f):
+            multi = chunk * 10 + 3 if (chunk + f) % 7 == 0 else None
+            rows.append((f"f{f}", chunk, chunk * 10, f"w{f}_{chunk}", multi))
+    summaries = spark.createDataFrame(
+        rows, "path string, chunk long, head_line long, last_word string, multi_line long"
+    )
+    got = sorted(tuple(r) for r in sequence.chunk_context(summaries, chunks_per_group=3).collect())
+    by_chunk = Window.partitionBy("path").orderBy("chunk")
+    direct = summaries.select(
+        "path",
+        "chunk",
+        F.lag("last_word").over(by_chunk).alias("prev_chunk_last"),
+        F.min("multi_line").over(Window.partitionBy("path")).alias("first_multi"),
+    )
+    assert got == sorted(tuple(r) for r in direct.collect())
+
+
+def test_two_level_dense_index(spark):
+    from textledger.operators import sequence
+
+    rows = [("a", n, f"l{n}") for n in range(0, 200, 3)] + [("b", n, "x") for n in (5, 1, 900, 44)]
+    lines = spark.createDataFrame(rows, LINE_SCHEMA)
+    chunked = sequence.chunked_lines(lines, chunk_lines=2)
+    got = {(r.path, r.line_no): r.idx for r in sequence.dense_line_index(chunked, chunks_per_group=3).collect()}
+    expected = {}
+    for path in ("a", "b"):
+        nos = sorted(n for p, n, _ in rows if p == path)
+        expected.update({(path, n): i for i, n in enumerate(nos)})
+    assert got == expected

@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 
 from textledger.functions.words import canonical_pair, line_tail, line_words
 
-# Lines per chunk. A chunk's window group holds at most this many lines (a few
-# MB of text), and a file of n lines needs n / 65536 rows in the per-file chunk
-# table: even a file of 3e11 lines gives under 5 million small rows there.
-DEFAULT_CHUNK_LINES = 65536
+# Lines per chunk: a chunk's window group holds at most this many lines.
+DEFAULT_CHUNK_LINES = 4096
+
+# Chunks per group in the two-level chunk table: a file of n lines needs
+# n / (4096 * 4096) rows in its only per-file window, e.g. 18,000 rows for
+# a file of 3e11 lines.
+CHUNKS_PER_GROUP = 4096
 
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -63,14 +66,26 @@ def chunked_line_words(
     return with_words if keep_line else with_words.drop("line")
 
 
-def dense_line_index(chunked: DataFrame, name: str = "idx") -> DataFrame:
-    """``(path, line_no, idx, line)`` where ``idx`` is the 0-based rank of ``line_no`` in its file."""
+def dense_line_index(chunked: DataFrame, name: str = "idx", chunks_per_group: int = CHUNKS_PER_GROUP) -> DataFrame:
+    """``(path, line_no, idx, line)`` where ``idx`` is the 0-based rank of ``line_no`` in its file.
+
+    A line's rank is its rank in its chunk plus the lines of earlier chunks;
+    that running sum is taken within groups of ``chunks_per_group`` chunks and
+    then over one row per group, so no window orders a whole large file.
+    """
     in_chunk = Window.partitionBy("path", "chunk").orderBy("line_no")
     local = chunked.withColumn("_local", F.row_number().over(in_chunk) - 1)
     sizes = chunked.groupBy("path", "chunk").agg(F.count(F.lit(1)).alias("_rows"))
-    by_chunk = Window.partitionBy("path").orderBy("chunk")
-    offsets = sizes.select(
-        "path", "chunk", (F.sum("_rows").over(by_chunk) - F.col("_rows")).alias("_offset")
+    grouped = sizes.withColumn("_group", F.call_function("div", F.col("chunk"), F.lit(chunks_per_group)))
+    in_group = Window.partitionBy("path", "_group").orderBy("chunk")
+    chunk_offsets = grouped.withColumn("_in_group", F.sum("_rows").over(in_group) - F.col("_rows"))
+    group_sizes = grouped.groupBy("path", "_group").agg(F.sum("_rows").alias("_group_rows"))
+    by_group = Window.partitionBy("path").orderBy("_group")
+    group_offsets = group_sizes.select(
+        "path", "_group", (F.sum("_group_rows").over(by_group) - F.col("_group_rows")).alias("_before_group")
+    )
+    offsets = chunk_offsets.join(group_offsets, ["path", "_group"]).select(
+        "path", "chunk", (F.col("_before_group") + F.col("_in_group")).alias("_offset")
     )
     return local.join(offsets, ["path", "chunk"]).select(
         "path", "line_no", (F.col("_offset") + F.col("_local")).alias(name), "line"
@@ -112,20 +127,34 @@ def chunk_summaries(linked: DataFrame) -> DataFrame:
     )
 
 
-def chunk_context(summaries: DataFrame) -> DataFrame:
+def chunk_context(summaries: DataFrame, chunks_per_group: int = CHUNKS_PER_GROUP) -> DataFrame:
     """``(path, chunk, prev_chunk_last, first_multi)`` from the chunk summaries of whole files.
 
     ``prev_chunk_last`` is the last word of the nearest earlier chunk with
-    words; ``first_multi`` is the file's first line of two or more words. The
-    window covers one small row per chunk.
+    words; ``first_multi`` is the file's first line of two or more words.
+    Chunks are windowed within groups of ``chunks_per_group``; only one row per
+    group is windowed per file, so no task orders a whole large file's chunks.
     """
-    by_chunk = Window.partitionBy("path").orderBy("chunk")
-    per_file = Window.partitionBy("path")
-    return summaries.select(
+    grouped = summaries.withColumn("_group", F.call_function("div", F.col("chunk"), F.lit(chunks_per_group)))
+    in_group = Window.partitionBy("path", "_group").orderBy("chunk")
+    linked = grouped.withColumn("_prev_in_group", F.lag("last_word").over(in_group))
+    groups = grouped.groupBy("path", "_group").agg(
+        F.max_by("last_word", "chunk").alias("_group_last"),
+        F.min("multi_line").alias("_group_multi"),
+    )
+    by_group = Window.partitionBy("path").orderBy("_group")
+    group_context = groups.select(
+        "path",
+        "_group",
+        F.lag("_group_last").over(by_group).alias("_prev_group_last"),
+        F.min("_group_multi").over(Window.partitionBy("path")).alias("first_multi"),
+    )
+    joined = linked.join(group_context, ["path", "_group"])
+    return joined.select(
         "path",
         "chunk",
-        F.lag("last_word").over(by_chunk).alias("prev_chunk_last"),
-        F.min("multi_line").over(per_file).alias("first_multi"),
+        F.coalesce("_prev_in_group", "_prev_group_last").alias("prev_chunk_last"),
+        "first_multi",
     )
 
 
