@@ -9,7 +9,7 @@ import pytest
 from compare import assert_same_rows, duckdb_rows
 from conftest import data_dir, data_root
 from textledger import reports
-from textledger.plans import corpus, tax, voters
+from textledger.plans import audits, corpus, tax, voters
 
 LINE_SCHEMA = "path string, line_no bigint, line string"
 
@@ -108,6 +108,7 @@ ODD_CASES = {
     "state_bracket_totals": tax.STATE_BRACKET_TOTALS_SQL,
     "tax_line_rejects": tax.TAX_LINE_REJECTS_SQL,
     "n1_truncation_loss": tax.N1_TRUNCATION_LOSS_SQL,
+    "copied_file_groups": audits.COPIED_FILE_GROUPS_SQL,
 }
 
 

@@ -19,6 +19,10 @@ one place:
 
 Each member is compared with one representative, never with every other
 member, so the work is linear in the lines of the files involved.
+
+``copied_file_groups`` rolls the verified copies up to one row per content
+group, with the group's first delivery from the manifest, for deciding which
+copy to keep. It works on one row per copied file, never on lines.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textledger.operators import sequence
+from textledger.plans.corpus import corpus_first_landing
 
 
 def repeated_lines(text_lines: DataFrame, voter_lines: DataFrame, tax_lines: DataFrame) -> DataFrame:
@@ -66,6 +71,36 @@ def copied_files(lines: DataFrame, chunk_lines: int = sequence.DEFAULT_CHUNK_LIN
     return verified.select("path", "copy_of", "lines")
 
 
+def copied_file_groups(
+    lines: DataFrame, manifest: DataFrame, chunk_lines: int = sequence.DEFAULT_CHUNK_LINES
+) -> DataFrame:
+    """``(copy_of, members, lines, first_landed_at, first_path)`` per group of files with equal content.
+
+    ``copy_of`` is the group's smallest path and ``members`` counts every file
+    of the group, ``copy_of`` included. ``first_landed_at`` is the earliest
+    first corpus delivery of any member and ``first_path`` the member
+    delivered then (the smallest path on a tie); both are null when no member
+    was ever delivered.
+    """
+    copies = copied_files(lines, chunk_lines)
+    originals = copies.groupBy("copy_of").agg(F.max("lines").alias("lines")).select(
+        F.col("copy_of").alias("path"), "copy_of", "lines"
+    )
+    members = copies.unionByName(originals)
+    landed = members.join(corpus_first_landing(manifest), "path", "left")
+    first = F.min(F.when(F.col("landed_at").isNotNull(), F.struct("landed_at", "path")))
+    grouped = landed.groupBy("copy_of").agg(
+        F.count(F.lit(1)).alias("members"), F.max("lines").alias("lines"), first.alias("_first")
+    )
+    return grouped.select(
+        "copy_of",
+        "members",
+        "lines",
+        F.col("_first.landed_at").alias("first_landed_at"),
+        F.col("_first.path").alias("first_path"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 REPEATED_LINES_SQL = """
@@ -85,3 +120,22 @@ groups AS (SELECT content, min(path) AS copy_of FROM files GROUP BY content HAVI
 SELECT f.path, g.copy_of, f.lines FROM files f JOIN groups g ON f.content = g.content
 WHERE f.path <> g.copy_of
 """
+
+COPIED_FILE_GROUPS_SQL = """
+WITH files AS (
+  SELECT path, list(line ORDER BY line_no) AS content, count(*) AS lines
+  FROM (SELECT DISTINCT path, line_no, line FROM text_lines) GROUP BY path
+),
+grouped AS (
+  SELECT f.path, min(f.path) OVER (PARTITION BY f.content) AS copy_of,
+         count(*) OVER (PARTITION BY f.content) AS members, f.lines
+  FROM files f
+),
+landed AS (SELECT path, min(landed_at) AS landed_at FROM source_files WHERE dataset = 'corpus' GROUP BY path)
+SELECT g.copy_of, CAST(count(*) AS BIGINT) AS members, max(g.lines) AS lines,
+       min(l.landed_at) AS first_landed_at,
+       arg_min(g.path, (l.landed_at, g.path)) FILTER (WHERE l.landed_at IS NOT NULL) AS first_path
+FROM grouped g LEFT JOIN landed l ON g.path = l.path
+WHERE g.members > 1
+GROUP BY g.copy_of
+"""

@@ -413,3 +413,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.copied_files(_text(spark, data_dir))
+
+
+def copied_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.copied_file_groups(_text(spark, data_dir), _manifest(spark, data_dir))
