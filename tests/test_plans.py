@@ -44,3 +44,17 @@ def test_manifest_reports_prune_columns(spark):
 def test_top_words_limit_per_file_before_shuffle(spark):
     plan = _plan(reports.top_words_per_file(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["word_pair_frequency", "skipped_leading_lines", "corpus_ordered_lines", "file_statistics"]
+)
+def test_reports_read_the_text_once(spark, name):
+    # Every branch (lines, chunk table, ranking offsets) must reuse one scan and
+    # shuffle of the text; a condition pushed into one branch would add another.
+    df = getattr(reports, name)(spark, data_dir("sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1

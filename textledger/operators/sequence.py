@@ -37,6 +37,16 @@ def _chunk(chunk_lines: int) -> Column:
     return F.expr(f"line_no div {int(chunk_lines)}").alias("chunk")
 
 
+def _chunk_group(chunks_per_group: int) -> Column:
+    """Group number of a chunk, declared non-nullable.
+
+    Joins on the group make Spark infer a not-null condition on it; since the
+    expression cannot be null, that condition folds away instead of reaching
+    the scan of one branch, which would stop the text shuffle being reused.
+    """
+    return F.coalesce(F.call_function("div", F.col("chunk"), F.lit(chunks_per_group)), F.lit(-1).cast("long"))
+
+
 def chunked_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Distinct lines ``(path, chunk, line_no, line)`` hash-partitioned by ``(path, chunk)``.
 
@@ -76,7 +86,7 @@ def dense_line_index(chunked: DataFrame, name: str = "idx", chunks_per_group: in
     in_chunk = Window.partitionBy("path", "chunk").orderBy("line_no")
     local = chunked.withColumn("_local", F.row_number().over(in_chunk) - 1)
     sizes = chunked.groupBy("path", "chunk").agg(F.count(F.lit(1)).alias("_rows"))
-    grouped = sizes.withColumn("_group", F.call_function("div", F.col("chunk"), F.lit(chunks_per_group)))
+    grouped = sizes.withColumn("_group", _chunk_group(chunks_per_group))
     in_group = Window.partitionBy("path", "_group").orderBy("chunk")
     chunk_offsets = grouped.withColumn("_in_group", F.sum("_rows").over(in_group) - F.col("_rows"))
     group_sizes = grouped.groupBy("path", "_group").agg(F.sum("_rows").alias("_group_rows"))
@@ -135,7 +145,7 @@ def chunk_context(summaries: DataFrame, chunks_per_group: int = CHUNKS_PER_GROUP
     Chunks are windowed within groups of ``chunks_per_group``; only one row per
     group is windowed per file, so no task orders a whole large file's chunks.
     """
-    grouped = summaries.withColumn("_group", F.call_function("div", F.col("chunk"), F.lit(chunks_per_group)))
+    grouped = summaries.withColumn("_group", _chunk_group(chunks_per_group))
     in_group = Window.partitionBy("path", "_group").orderBy("chunk")
     linked = grouped.withColumn("_prev_in_group", F.lag("last_word").over(in_group))
     groups = grouped.groupBy("path", "_group").agg(
@@ -159,7 +169,12 @@ def chunk_context(summaries: DataFrame, chunks_per_group: int = CHUNKS_PER_GROUP
 
 
 def _with_context(linked: DataFrame, context: DataFrame) -> DataFrame:
-    nonempty = linked.filter(F.col("n_words") > 0)
+    # A line with words always has a chunk head. Naming that window column
+    # keeps the window in every plan, and a filter on a non-partition column
+    # cannot pass a window, so the word-count test stays above the shuffle
+    # instead of being pushed into one branch's scan, which would stop Spark
+    # reusing the text shuffle across branches.
+    nonempty = linked.filter((F.col("n_words") > 0) & F.col("_chunk_head").isNotNull())
     joined = nonempty.join(context, ["path", "chunk"])
     return joined.withColumn("prev_last", F.coalesce("_prev_in_chunk", "prev_chunk_last")).drop(
         "_prev_in_chunk", "_chunk_last", "_chunk_multi", "_chunk_head", "prev_chunk_last"

@@ -77,22 +77,29 @@ def file_statistics(lines: DataFrame) -> DataFrame:
         F.count(F.when(F.col("n_words") == 0, True)).alias("wordless_lines"),
         F.sum("n_words").cast("long").alias("words"),
         F.max("chars").alias("longest_line"),
+        F.lit(0).cast("long").alias("distinct_words"),
     )
+    # explode() would make Spark infer a "non-empty array" filter and push it,
+    # word work included, into a second scan and shuffle of the text;
+    # explode_outer() infers nothing, and count() skips its null words.
     vocab = (
-        per_line.select("path", F.explode("vocab").alias("word"))
+        per_line.select("path", F.explode_outer("vocab").alias("word"))
         .distinct()
         .groupBy("path")
-        .agg(F.count(F.lit(1)).alias("distinct_words"))
+        .agg(F.count("word").alias("distinct_words"))
     )
-    joined = line_facts.join(vocab, "path", "left")
-    return joined.select(
-        "path",
-        "lines",
-        "wordless_lines",
-        "words",
-        F.coalesce("distinct_words", F.lit(0)).cast("long").alias("distinct_words"),
-        "longest_line",
+    # Both sides have one row per path. A union and a regroup join them
+    # without a join's inferred not-null filter, which would likewise reach
+    # one branch's scan and stop the text shuffle being reused.
+    facts = line_facts.unionByName(vocab, allowMissingColumns=True)
+    merged = facts.groupBy("path").agg(
+        F.max("lines").alias("lines"),
+        F.max("wordless_lines").alias("wordless_lines"),
+        F.max("words").alias("words"),
+        F.max("distinct_words").cast("long").alias("distinct_words"),
+        F.max("longest_line").alias("longest_line"),
     )
+    return merged
 
 
 def corpus_statistics(lines: DataFrame, chunk_lines: int = sequence.DEFAULT_CHUNK_LINES) -> DataFrame:
