@@ -47,11 +47,21 @@ def test_top_words_limit_per_file_before_shuffle(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["word_pair_frequency", "skipped_leading_lines", "corpus_ordered_lines", "file_statistics"]
+    "name",
+    [
+        "word_pair_frequency",
+        "skipped_leading_lines",
+        "corpus_ordered_lines",
+        "file_statistics",
+        "word_frequency",
+        "district_voter_totals",
+        "state_bracket_totals",
+    ],
 )
 def test_reports_read_the_text_once(spark, name):
     # Every branch (lines, chunk table, ranking offsets) must reuse one scan and
-    # shuffle of the text; a condition pushed into one branch would add another.
+    # shuffle of the lines; a condition pushed into one branch, or a column
+    # pruned from one, would add another.
     df = getattr(reports, name)(spark, data_dir("sf0.001"))
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 _PART = "__part"
 _ROW = "__row"
@@ -33,10 +34,14 @@ _ROW_BITS = 33
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
     """Add a 0-based ``name`` column giving each row's place in ``order``.
 
-    ``order`` should be a total order (end it with a key column) so that the
-    positions are reproducible.
+    Every other sortable column is appended to ``order`` as a tie-breaker.
+    That keeps positions reproducible when ``order`` has ties and leaves them
+    unchanged when it has none; it also makes the offsets branch need every
+    column, so column pruning cannot make it differ from the main branch and
+    Spark reuses one exchange (one scan, one sort) for both.
     """
-    tagged = df.orderBy(*order).select(
+    tie_breakers = [F.col(f.name).asc() for f in df.schema.fields if not isinstance(f.dataType, MapType)]
+    tagged = df.orderBy(*order, *tie_breakers).select(
         "*",
         F.spark_partition_id().alias(_PART),
         F.monotonically_increasing_id().alias(_ROW),
