@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textledger.llm import quality, queries, secret_scan
+from textledger.llm import quality, queries, secret_scan, toxicity
 from textledger.llm.storage import stored
 
 
@@ -21,6 +21,11 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return judged.where("kept").select("row.*")
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that don't score as toxic; the model learns from the labelled documents of the corpus."""
+    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir), text="text")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates."""
     groups = queries.group_near_duplicates(docs)
@@ -42,6 +47,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 STAGES = [
     ("quality rules", drop_poor_quality),
+    ("toxicity", drop_toxic),
     ("near duplicates", keep_one_of_each_group),
     ("secrets", hide_secrets),
     ("packing", pack_sequences),

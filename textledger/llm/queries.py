@@ -13,7 +13,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textledger.llm import packing, quality, secret_scan, simhash, token_counts, token_files, warc
+from textledger.llm import (
+    embeddings,
+    packing,
+    piece_transducer,
+    quality,
+    secret_scan,
+    simhash,
+    token_counts,
+    token_files,
+    toxicity,
+    warc,
+)
 from textledger.session import scratch_path
 from textledger.sources.tables import read_table
 
@@ -152,3 +163,51 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus(spark, data_dir, "documents")
     judged = quality.judge_documents(documents, text="text", host="source", carry=F.struct("doc_id"))
     return judged.select("row.doc_id", *[c for c in judged.columns if c != "row"])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity; a third of the documents never serves as examples.
+
+    Returns doc_id, held_out, score, predicted and the nearest examples.
+    """
+    documents = read_corpus(spark, data_dir, "documents")
+    scored = toxicity.score_texts(documents, toxicity_model(spark, data_dir), key="doc_id", text="text")
+    return scored.select(
+        F.col("key").alias("doc_id"),
+        is_held_out(F.col("key")).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        "evidence",
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ExampleIndex | float:
+    """Learn from the labelled documents that aren't held out."""
+    labels = read_corpus(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
+    documents = read_corpus(spark, data_dir, "documents")
+    return toxicity.learn(documents, labels, key="doc_id", text="text", label="toxic")
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """The third of all documents on which the toxicity scores are tested."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings of equal label with a cosine of 0.98 or more, and keep one of each group.
+
+    Returns vec_id, n_links, component_id and kept.
+    """
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    found = embeddings.near_duplicates(vectors, key="vec_id", vector="embedding", label="label", threshold=0.98)
+    return found.select(F.col("key").alias("vec_id"), "n_links", F.col("component").alias("component_id"), "kept")
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document into SentencePiece ids and decode them again.
+
+    Returns doc_id, n_pieces, ids_crc32 and is_restored (the decoded text equals the document).
+    """
+    documents = read_corpus(spark, data_dir, "documents")
+    encoded = piece_transducer.encode_texts(documents, tokenizer_file("piece_bpe_32k.model"), key="doc_id", text="text")
+    return encoded.drop("ids").withColumnRenamed("key", "doc_id")
