@@ -38,9 +38,9 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from textledger.llm.batches import small_steps, texts_of
+from textledger.llm.memo import KEPT_PIECES, PieceMemo
 
 SPACE = "▁"
-_KEPT_STRETCHES = 400_000
 # A character without a piece weighs this much more than the rarest piece, as in the library.
 _UNKNOWN_COST = 10.0
 
@@ -79,7 +79,7 @@ class PieceTransducer:
         self._cuts_at_spaces = all(a == SPACE for a, b in self._inside if b == SPACE)
         self._fits: dict[tuple[int, int], bool] = {}
         self._stretches: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
+        self._words = PieceMemo(lambda words: [self._encode_normalised(SPACE + w) for w in words])
 
         plain = {i: t.replace(SPACE, " ").encode() for i, t in enumerate(self._text)}
         unknown = {self._unknown: model.trainer_spec.unk_surface.encode()}
@@ -103,18 +103,17 @@ class PieceTransducer:
             return self._library.normalize(text)
         return (" " * self._has_prefix + text if text else "").replace(" ", SPACE)
 
-    def encode(self, text: str) -> bytes:
-        """Piece ids as little-endian unsigned 32-bit integers."""
-        # A space beside another, or at an end, may share a piece with it.
-        if not (self._is_plain and self._has_prefix and self._cuts_at_spaces) or "  " in text or text[:1] in ("", " ") or text[-1:] == " " or SPACE in text:
-            return self._encode_normalised(self.normalise(text))
-        if len(self._words) > _KEPT_STRETCHES:
-            self._words.clear()
-        known, words = self._words, text.split(" ")
-        for word in words:
-            if word not in known:
-                known[word] = self._encode_normalised(SPACE + word)
-        return b"".join([known[w] for w in words])
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Piece ids of each text as little-endian unsigned 32-bit integers."""
+        found = self._words.results([t.split(" ") if self._has_single_spaces(t) else [] for t in texts])
+        return [
+            b"".join(ids) if ids else self._encode_normalised(self.normalise(t)) for t, ids in zip(texts, found, strict=True)
+        ]
+
+    def _has_single_spaces(self, text: str) -> bool:
+        """Whether each space begins a word, so that words can be encoded one by one."""
+        simple = self._is_plain and self._has_prefix and self._cuts_at_spaces and text and SPACE not in text
+        return bool(simple) and "  " not in text and text[0] != " " and text[-1] != " "
 
     def _encode_normalised(self, text: str) -> bytes:
         inside, start, parts = self._inside, 0, []
@@ -127,7 +126,7 @@ class PieceTransducer:
     def _stretch(self, text: str) -> bytes:
         found = self._stretches.get(text)
         if found is None:
-            if len(self._stretches) > _KEPT_STRETCHES:
+            if len(self._stretches) > KEPT_PIECES:
                 self._stretches.clear()
             found = self._stretches[text] = np.array(self._best_path(text), dtype="<u4").tobytes()
         return found
@@ -136,7 +135,7 @@ class PieceTransducer:
         """Shortest path: ``cost`` is the least weight up to each position, ``last`` the piece that ends there."""
         cost = [0.0] + [math.inf] * len(text)
         last: list[tuple[int, int]] = [(-1, 0)] * (len(text) + 1)
-        weights = self._weights
+        weights, fits = self._weights, self._fits
         for start in range(len(text)):
             if cost[start] == math.inf:
                 continue
@@ -148,7 +147,7 @@ class PieceTransducer:
                 piece, state = arc
                 if piece is not None:
                     reached = cost[start] + weights[piece]
-                    if reached < cost[end] and self._may_follow(before, piece):
+                    if reached < cost[end] and (fits.get((before, piece)) or self._may_follow(before, piece)):
                         cost[end], last[end] = reached, (piece, start)
             if text[start] not in self._ids and cost[start] + self._unknown_cost < cost[start + 1]:
                 cost[start + 1], last[start + 1] = cost[start] + self._unknown_cost, (-1, start)
@@ -187,7 +186,7 @@ class PieceTransducer:
     def decode(self, ids: bytes) -> str:
         """The text of piece ids; control pieces have none, bytes that aren't UTF-8 become U+FFFD."""
         surface = self._surface
-        text = b"".join([surface[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "textledger-bytes")
+        text = b"".join(map(surface.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "textledger-bytes")
         return text[1:] if self._has_prefix and text[:1] == " " else text
 
 
@@ -207,7 +206,7 @@ def encode_texts(documents: DataFrame, model: str, *, key: str, text: str) -> Da
         transducer = piece_transducer(model)
         for batch in small_steps(batches, "text"):
             texts = texts_of(batch)
-            ids = [transducer.encode(t) for t in texts]
+            ids = transducer.encode(texts)
             columns = [
                 batch.column("key"),
                 pa.array(ids, pa.binary()),

@@ -17,8 +17,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct pieces whose ids a worker keeps (about 200 bytes each); then it starts anew.
-KEPT_PIECES = 400_000
+from textledger.llm.memo import PieceMemo
 
 KEEPS_SPACES, DROPS_SPACES, UNKNOWN = "keeps spaces", "drops spaces", "unknown"
 
@@ -68,7 +67,7 @@ class TextEncoder:
         self._library.no_padding()
         self._rule = space_rule(json.loads(content))
         self._lead = " " if self._rule == KEEPS_SPACES else ""
-        self._pieces: dict[str, bytes] = {}
+        self._memo = PieceMemo(lambda pieces: self.whole([self._lead + p for p in pieces]))
 
     def whole(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, by the library alone."""
@@ -81,19 +80,13 @@ class TextEncoder:
         """Ids of each text; the same as ``whole``, but each distinct piece is merged once."""
         if self._rule == UNKNOWN:
             return self.whole(texts)
-        if len(self._pieces) > KEPT_PIECES:
-            self._pieces.clear()
-        known = self._pieces
-        keeps = self._rule == KEEPS_SPACES
-        split = [None if keeps and _WITHIN_RUN.search(t) else t.split(" ") for t in texts]
-        new = {p for pieces in split if pieces for p in pieces if p not in known}
-        if new:
-            known.update(zip(new, self.whole([self._lead + p for p in new]), strict=True))
-        if not keeps:
-            return [b"".join([known[p] for p in pieces]) for pieces in split]
-        # The first piece has no space before it; unsafe texts are encoded whole.
-        heads = iter(self.whole([t if pieces is None else pieces[0] for t, pieces in zip(texts, split, strict=True)]))
-        return [next(heads) + b"".join([known[p] for p in (pieces or ())[1:]]) for pieces in split]
+        if self._rule == DROPS_SPACES:
+            return [b"".join(ids) for ids in self._memo.results([t.split(" ") for t in texts])]
+        # The first piece has no space before it, and texts that can't be cut at all spaces have no other piece.
+        split = [[t] if _WITHIN_RUN.search(t) else t.split(" ") for t in texts]
+        heads = self.whole([pieces[0] for pieces in split])
+        rest = self._memo.results([pieces[1:] for pieces in split])
+        return [head + b"".join(ids) for head, ids in zip(heads, rest, strict=True)]
 
 
 @lru_cache(maxsize=4)

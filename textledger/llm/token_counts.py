@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from textledger.llm.batches import small_steps, texts_of
-from textledger.llm.text_encoder import DROPS_SPACES, KEPT_PIECES, TextEncoder, space_rule
+from textledger.llm.memo import PieceMemo
+from textledger.llm.text_encoder import DROPS_SPACES, TextEncoder, space_rule
 
 # ASCII letters are split off as the tokenizers with dropped spaces do; other characters are left to the library.
 _ASCII_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t\n\r\f\v0-9a-z]+")
@@ -55,7 +56,7 @@ class TokenCounter:
         self._encoder = TextEncoder(path)
         self._proven = dict.fromkeys(proven, 1)
         self._specials = self._special_strings(path)
-        self._known = dict(self._proven)
+        self._memo = PieceMemo(self._counts, self._proven)
 
     @staticmethod
     def _special_strings(path: str) -> list[str]:
@@ -66,26 +67,17 @@ class TokenCounter:
         """Tokens of each text."""
         if not self._proven:
             return [len(ids) // 4 for ids in self._encoder.whole(texts)]
-        if len(self._known) > len(self._proven) + KEPT_PIECES:
-            self._known = dict(self._proven)
-        known = self._known
-        split = [t.split(" ") for t in texts]
-        self._learn({w for words in split for w in words if w not in known})
-        return [sum([known[w] for w in words]) for words in split]
-
-    def _learn(self, words: set[str]) -> None:
+        return [sum(counts) for counts in self._memo.results([t.split(" ") for t in texts])]
+
+    def _counts(self, words: list[str]) -> list[int]:
         """Counts of new words: whole tokens among their parts directly, other parts by merging."""
-        parts, rest = {}, []
-        for word in words:
-            if word.isascii() and not any(s in word for s in self._specials):
-                parts[word] = _ASCII_PARTS.findall(word.lower())
-            else:
-                rest.append(word)
-        found = self._proven
-        merge = list({p for own in parts.values() for p in own if p not in found}) + rest
+        parts = {
+            w: _ASCII_PARTS.findall(w.lower()) for w in words if w.isascii() and not any(s in w for s in self._specials)
+        }
+        proven = self._proven
+        merge = list({p for own in parts.values() for p in own if p not in proven} | {w for w in words if w not in parts})
         merged = dict(zip(merge, (len(ids) // 4 for ids in self._encoder.whole(merge)), strict=True))
-        self._known.update((w, sum(found.get(p) or merged[p] for p in own)) for w, own in parts.items())
-        self._known.update((w, merged[w]) for w in rest)
+        return [sum(proven.get(p) or merged[p] for p in parts[w]) if w in parts else merged[w] for w in words]
 
 
 _counters: dict[str, TokenCounter] = {}
