@@ -84,3 +84,23 @@ def test_positions_hold_under_other_execution_settings(spark):
         got = sorted(ranked, key=lambda r: r.pos)
         assert [r.pos for r in got] == list(range(len(expected)))
         assert [(r["count"], r.k) for r in got] == expected
+
+
+def test_spread_join_deals_a_hot_key_over_tasks(spark):
+    from textledger.operators.joins import spread_join
+
+    large = spark.range(20_000).selectExpr("if(id % 10 = 0, cast(id AS string), 'hot') AS path", "id AS word")
+    small = spark.createDataFrame([("hot", 1), ("0", 2)], "path string, day int")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = spread_join(large, small, "path", "word", "left")
+        tasks = joined.where("path = 'hot'").groupBy(F.spark_partition_id()).count().count()
+        assert joined.count() == 20_000 and joined.where("day = 1").count() == 18_000 and joined.where("day = 2").count() == 1
+        assert tasks > 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -253,3 +253,12 @@ def test_pair_state_handles_late_lines_and_replays(spark, scratch):
     for (path, line_no), line in sorted(seen.items()):
         files.setdefault(path, []).append(line)
     assert {r.pair: r.cnt for r in job.result().collect()} == _brute_pairs(files, True)
+
+
+def test_pair_state_starts_without_pairs(spark, scratch):
+    job = StreamingPairCounts(spark, os.path.join(scratch, "state"), chunk_lines=4)
+    for batch_id, rows in enumerate([[("f", 0, "")], [("f", 1, "Title")]]):
+        _apply(job, spark, batch_id, rows)
+        assert job.result().collect() == []
+    _apply(job, spark, 2, [("f", 2, "a b")])
+    assert {r.pair: r.cnt for r in job.result().collect()} == {"a b": 1}

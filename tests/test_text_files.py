@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import glob
+import itertools
 import os
+import threading
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import duckdb_rows
 from conftest import data_dir
 from textledger import jobs, reports
-from textledger.plans import corpus
+from textledger.operators.ranking import with_position
 from textledger.sources.text_files import read_text_folder, write_ordered_lines
 
 
@@ -42,9 +45,9 @@ def test_line_order_survives_many_splits(spark, scratch, small_splits):
     small = ["only", "", "two lines"]
     _write(os.path.join(scratch, "in", "big file.txt"), big)
     _write(os.path.join(scratch, "in", "sub", "small.txt"), small)
-    df = read_text_folder(spark, os.path.join(scratch, "in"))
-    assert df.rdd.getNumPartitions() > 10
-    rows = df.collect()
+    source = os.path.join(scratch, "in")
+    assert spark.read.option("recursiveFileLookup", "true").text(source).rdd.getNumPartitions() > 10
+    rows = read_text_folder(spark, source).collect()
     by_file = {}
     for r in rows:
         by_file.setdefault(os.path.basename(r.path.replace("%20", " ")), {})[r.line_no] = r.line
@@ -162,10 +165,115 @@ def test_tax_job_writes_key_ordered_tuples(spark, scratch):
     assert [(r.line_no, r.reason) for r in rejects] == [(7, "bad_number")]
 
 
-def test_corpus_ordered_lines_job_matches_table_report(spark, scratch, small_splits):
-    base = data_dir("sf0.001")
-    lines = corpus.corpus_ordered_lines(spark.read.parquet(os.path.join(base, "text_lines.parquet")))
-    assert lines.count() > 0
+def test_corpus_ordered_lines_job_numbers_every_line(spark, scratch, small_splits):
+    files = {"a.txt": [f"word {i}" for i in range(3000)], "blank.txt": [""] * 5000, "b.txt": ["x", "", "y"]}
+    for name, lines in files.items():
+        _write(os.path.join(scratch, "in", name), lines)
+    out = os.path.join(scratch, "lines")
+    jobs.corpus_ordered_lines(spark, os.path.join(scratch, "in"), out)
+    got = {}
+    for r in spark.read.parquet(out).orderBy("path", "idx").collect():
+        got.setdefault(os.path.basename(r.path), []).append((r.idx, r.line))
+    assert got == {name: list(enumerate(lines)) for name, lines in files.items()}
+
+
+def test_count_first_jobs_write_one_ordered_file(spark, scratch):
+    source = os.path.join(scratch, "in")
+    _write(os.path.join(source, "a.txt"), ["the cat sat", "the cat"])
+    for job, expected in (
+        (jobs.word_frequency_tab_text, ["2\tcat", "2\tthe", "1\tsat"]),
+        (jobs.word_pair_tab_text, ["2\tcat the", "1\tcat sat", "1\tsat the"]),
+    ):
+        out = os.path.join(scratch, job.__name__)
+        job(spark, source, out)
+        parts, lines = _read_parts(out)
+        assert (len(parts), lines) == (1, expected)
+        with pytest.raises(FileExistsError):
+            job(spark, source, out)
+
+
+def test_record_jobs_write_records_and_rejects(spark, scratch):
+    source = os.path.join(scratch, "voters")
+    header = "Code for district,Precinct,County,Registered voters"
+    _write(os.path.join(source, "v.csv"), [header, "17,P1,Alpha,100", "07,Code hall,Alpha,50", "17,P2,Alpha,n/a", "17,P3,Beta,5"])
+    out = os.path.join(scratch, "records")
+    jobs.voter_records(spark, source, out)
+    records = spark.read.parquet(out).orderBy("line_no").collect()
+    assert [(r.line_no, r.district, r.voters) for r in records] == [(1, "17", 100), (2, "07", 50), (4, "17", 5)]
+    assert [(r.line_no, r.reason) for r in spark.read.parquet(out + "_rejects").collect()] == [(3, "bad_number")]
+
+    out = os.path.join(scratch, "totals")
+    jobs.district_voter_totals_code_filter(spark, source, out)
+    assert _read_parts(out)[1] == ["(17,105)"]
+
+
+def test_tax_record_jobs_find_headers_by_field(spark, scratch):
+    source = os.path.join(scratch, "tax")
+    _write(
+        os.path.join(source, "t.csv"),
+        ["FIPS,STATE,ZIPCODE,BRACKET,N1", "01,AL,35004,1,15.9", "01,AL,35005,1,1,INTERSTATE", "02,AK,99501,2,NA"],
+    )
+    out = os.path.join(scratch, "records")
+    jobs.tax_records(spark, source, out)
+    assert [(r.line_no, r.state, r.bracket, r.n1) for r in spark.read.parquet(out).orderBy("line_no").collect()] == [
+        (1, "AL", "1", 15),
+        (2, "AL", "1", 1),
+    ]
+    assert [(r.line_no, r.reason) for r in spark.read.parquet(out + "_rejects").collect()] == [(3, "bad_number")]
+
+    out = os.path.join(scratch, "totals")
+    jobs.state_bracket_totals_field_header(spark, source, out)
+    assert _read_parts(out)[1] == ["AL,1\t16"]
+
+
+@pytest.fixture()
+def changing_cores(spark):
+    """Change the number of cores that Spark counts on, again and again while a query runs."""
+    conf, stop = spark.sparkContext._jsc.sc().conf(), threading.Event()
+
+    def change():
+        for cores in itertools.cycle((2, 64)):
+            conf.set("spark.default.parallelism", str(cores))
+            if stop.wait(0.05):
+                return
+
+    small = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.files.openCostInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    old = {k: spark.conf.get(k, None) for k in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    thread = threading.Thread(target=change)
+    thread.start()
+    yield
+    stop.set()
+    thread.join()
+    conf.remove("spark.default.parallelism")
+    for key, value in old.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_positions_and_lines_hold_while_cores_change(spark, scratch, changing_cores):
+    n = 100_000
+    keys = os.path.join(scratch, "keys")
+    spark.range(n).selectExpr("(id * 7919) % 100000 AS k").write.parquet(keys)
+    _write(os.path.join(scratch, "in", "a.txt"), [f"line {i}" for i in range(n)])
+    for _ in range(3):
+        placed = with_position(spark.read.parquet(keys), [F.col("k").asc()])
+        assert placed.where("k = pos").count() == n
+        lines = read_text_folder(spark, os.path.join(scratch, "in"))
+        assert lines.where("line = concat('line ', line_no)").count() == n
+
+
+def test_positions_need_one_shuffle_for_both_reads(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        with pytest.raises(RuntimeError):
+            with_position(spark.range(3), [F.col("id")])
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_word_table_job_is_partitioned_and_complete(spark, scratch):

@@ -6,7 +6,9 @@ rows are instead range-partitioned and sorted in parallel; each sorted
 partition counts its rows, a running sum over those per-partition counts gives
 each partition's first position, and that offset table (one row per partition,
 so its size is bounded by the partition count) is broadcast back. Spark reuses
-the range exchange for both branches, so the data is sorted once.
+the range exchange for both branches, so the data is sorted once. The number of
+partitions is stated, so neither branch merges small ones by the cores that
+happen to be free.
 
 ``top_per_group`` ranks within groups with ``row_number`` and a filter, which
 Spark turns into a partial per-group limit before the shuffle: a hot group
@@ -21,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from textledger.session import require_exchange_reuse
+
 _PART = "__part"
 _ROW = "__row"
 _ROWS = "__rows"
@@ -41,7 +45,10 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos") ->
     Spark reuses one exchange (one scan, one sort) for both.
     """
     tie_breakers = [F.col(f.name).asc() for f in df.schema.fields if not isinstance(f.dataType, MapType)]
-    tagged = df.orderBy(*order, *tie_breakers).select(
+    spark, keys = df.sparkSession, [*order, *tie_breakers]
+    require_exchange_reuse(spark)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys).select(
         "*",
         F.spark_partition_id().alias(_PART),
         F.monotonically_increasing_id().alias(_ROW),

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textledger.operators import ranking, sequence, words as word_ops
+from textledger.operators.joins import spread_join
 from textledger.sources.tables import distinct_lines
 
 # ---------------------------------------------------------------- words
@@ -209,7 +210,8 @@ def word_pair_association(lines: DataFrame, chunk_lines: int = sequence.DEFAULT_
     )
     left = counts.select(F.col("word").alias("a"), F.col("cnt").alias("n_a"))
     right = counts.select(F.col("word").alias("b"), F.col("cnt").alias("n_b"))
-    scored = split.join(left, "a").join(right, "b")
+    # A common word is part of many pairs.
+    scored = spread_join(spread_join(split, left, "a", "b", salts=8), right, "b", "a", salts=8)
     p_pair = F.col("cnt").cast("double") / total_pairs
     p_a = F.col("n_a").cast("double") / total_words
     p_b = F.col("n_b").cast("double") / total_words
@@ -240,7 +242,7 @@ def word_frequency_by_landing_day(lines: DataFrame, manifest: DataFrame) -> Data
     """``(day, word, cnt)``: word counts by the day each file first landed (null day if never)."""
     per_file = word_frequency_per_file(lines)
     days = corpus_landing_days(manifest)
-    dated = per_file.join(days, "path", "left")
+    dated = spread_join(per_file, days, "path", "word", "left")
     return dated.groupBy("day", "word").agg(F.sum("cnt").alias("cnt"))
 
 
@@ -249,7 +251,7 @@ def word_pair_frequency_by_landing_day(
 ) -> DataFrame:
     """``(day, pair, cnt)``: adjacent-pair counts by the day each file first landed (null day if never)."""
     per_file = word_pair_frequency_per_file(lines, chunk_lines)
-    dated = per_file.join(corpus_landing_days(manifest), "path", "left")
+    dated = spread_join(per_file, corpus_landing_days(manifest), "path", "pair", "left")
     return dated.groupBy("day", "pair").agg(F.sum("cnt").alias("cnt"))
 
 
@@ -257,7 +259,7 @@ def new_words_by_landing_day(lines: DataFrame, manifest: DataFrame) -> DataFrame
     """``(day, new_words, vocabulary)``: words first seen on each landing day and running total."""
     per_file = word_frequency_per_file(lines).select("path", "word")
     days = corpus_landing_days(manifest)
-    dated = per_file.join(days, "path").filter(F.col("day").isNotNull())
+    dated = spread_join(per_file, days, "path", "word").filter(F.col("day").isNotNull())
     first_seen = dated.groupBy("word").agg(F.min("day").alias("day"))
     per_day = first_seen.groupBy("day").agg(F.count(F.lit(1)).alias("new_words"))
     # One row per calendar day: the running total is a window over a few hundred rows.

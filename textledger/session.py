@@ -71,3 +71,12 @@ def _join(base: str, leaf: str) -> str:
     if "://" in base:
         return base.rstrip("/") + "/" + leaf
     return os.path.join(base, leaf)
+
+
+def require_exchange_reuse(spark: SparkSession) -> None:
+    """Refuse to number rows in a session that would shuffle the same rows anew for each use.
+
+    Row numbers combine two reads of one shuffle. Computed twice, its partitions could differ between the reads.
+    """
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        raise RuntimeError("row positions need spark.sql.exchange.reuse, which this session turns off")

@@ -1,13 +1,12 @@
 """Text files in and out, with line order kept as data.
 
 Reading: ``spark.read.text`` splits large files into many tasks and loses the
-order of lines. Each row is therefore tagged in the scan itself with its
-file, the start offset of its split (``_metadata.file_block_start``) and
+order of lines. Each row is therefore tagged in the one scan with its file, the
+start offset of its split (``_metadata.file_block_start``) and
 ``monotonically_increasing_id()``, which counts rows consecutively within a
-task. A split's rows are consecutive in one task, so a line's position in its
-file is the number of lines in earlier splits of that file (from a small
-table with one row per split) plus its distance from the first row of its
-split. No window ever covers a whole file.
+task. Split offset plus distance from the split's first row rises in file order
+without repeats, as every line takes a byte at least; numbering these values per
+file by chunks gives positions. No window ever covers a whole file.
 
 Writing: ordered output is range-sorted in parallel, materialised in the
 shared checkpoint folder, and only then funnelled through one task when a
@@ -20,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textledger.functions.fields import split_fields
-from textledger.session import ensure_checkpoint_dir
+from textledger.operators.sequence import chunked_lines, dense_line_index
+from textledger.session import ensure_checkpoint_dir, require_exchange_reuse
 
 _BLOCK = "__block"
 _ROW = "__row"
@@ -40,27 +39,19 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _with_line_numbers(raw, F.col("_metadata.file_path"))
 
 
-def _with_line_numbers(raw: DataFrame, path: Column, extra: tuple[str, ...] = ()) -> DataFrame:
+def _with_line_numbers(raw: DataFrame, path: Column) -> DataFrame:
+    require_exchange_reuse(raw.sparkSession)
     tagged = raw.select(
         path.alias("path"),
         F.col("_metadata.file_block_start").alias(_BLOCK),
         F.monotonically_increasing_id().alias(_ROW),
         F.col("value").alias("line"),
-        *extra,
     )
-    splits = tagged.groupBy("path", _BLOCK).agg(
-        F.min(_ROW).alias("_first_row"), F.count(F.lit(1)).alias("_rows")
-    )
-    by_block = Window.partitionBy("path").orderBy(_BLOCK)
-    offsets = splits.select(
-        "path",
-        _BLOCK,
-        "_first_row",
-        (F.sum("_rows").over(by_block) - F.col("_rows")).alias("_offset"),
-    )
-    numbered = tagged.join(offsets, ["path", _BLOCK])
-    line_no = F.col("_offset") + (F.col(_ROW) - F.col("_first_row"))
-    return numbered.select("path", line_no.alias("line_no"), "line", *extra)
+    first_row = F.min(_ROW).over(Window.partitionBy("path", _BLOCK))
+    # A split that doesn't start its file leaves the line at its first byte to the split before.
+    start = F.col(_BLOCK) + F.when(F.col(_BLOCK) > 0, 1).otherwise(0)
+    placed = tagged.select("path", (start + F.col(_ROW) - first_row).alias("line_no"), "line")
+    return dense_line_index(chunked_lines(placed)).select("path", F.col("idx").cast("long").alias("line_no"), "line")
 
 
 def read_ordered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,12 +59,6 @@ def read_ordered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_text_folder(spark, folder)
 
 
-def read_delimited(spark: SparkSession, folder: str, sep: str = ",") -> DataFrame:
-    """``(path, line_no, line, fields)``: every line of every file, split at ``sep`` (quotes mean nothing)."""
-    lines = read_text_folder(spark, folder)
-    return lines.withColumn("fields", split_fields(F.col("line"), sep))
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
@@ -167,7 +152,7 @@ def write_text_per_path(spark: SparkSession, lines: DataFrame, folder: str) -> N
 def read_text_per_path(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder written by :func:`write_text_per_path`: ``(path, idx, line)``."""
     raw = spark.read.schema(f"value string, {FILE_KEY} string").text(folder)
-    numbered = _with_line_numbers(raw, F.col(FILE_KEY), ())
+    numbered = _with_line_numbers(raw, F.col(FILE_KEY))
     paths = spark.read.parquet(folder + "/" + PATHS_FOLDER)
     joined = numbered.withColumnRenamed("path", FILE_KEY).join(paths, FILE_KEY)
     return joined.select("path", F.col("line_no").alias("idx"), "line")
