@@ -2,10 +2,10 @@
 
 Vectors link if their labels are equal and their cosine reaches the threshold.
 Every vector has a home, the cell with the nearest centroid, and is also shown
-as a guest in each other cell that could hold a partner of it: for unit vectors
+as a guest in each earlier cell that could hold a partner of it: for unit vectors
 ``x`` with home ``c`` and ``y`` with home ``d`` at a distance of ``r`` or less,
 ``y.d - y.c <= r * |d - c|``. A cell's residents are compared with its residents
-and guests, so every link is found, once from either end.
+and guests, so every link is found: between cells in the earlier one, for both ends.
 
 Exact copies are one vector with a count from the start. Cells are cut into
 blocks of about ``BLOCK`` vectors, each pair of blocks being one group of work, so
@@ -115,7 +115,8 @@ def _into_cells(distinct: DataFrame, threshold: float) -> DataFrame:
                     near = _unit(part.column("vector").to_pylist()) @ centroids.T
                     home = np.argmax(near, axis=1)
                     short = near[np.arange(len(near)), home][:, None] - near
-                    row, cell = np.nonzero(short <= reach * apart[home] + _SLACK)
+                    earlier = np.arange(len(centroids)) <= home[:, None]
+                    row, cell = np.nonzero(earlier & (short <= reach * apart[home] + _SLACK))
                 else:
                     row, cell, home = np.arange(part.num_rows), np.full(part.num_rows, -1), np.full(part.num_rows, -1)
                 shown = part.take(pa.array(row))
@@ -144,12 +145,14 @@ def _compare(shown: DataFrame, threshold: float) -> DataFrame:
         a, b = (_unit(s["vector"].to_pylist()) for s in sides)
         nodes, others = (s["node"].to_numpy() for s in sides)
         linked = (a @ b.T >= threshold) & (nodes[:, None] != others[None])
-        counts = linked @ sides[1]["n"].to_numpy()
+        # Residents meet each other from both sides, guests only here.
+        of_rows, is_guest = linked @ sides[1]["n"].to_numpy(), ~sides[1]["is_home"].to_numpy()
+        counts = np.concatenate([of_rows, (sides[0]["n"].to_numpy() @ linked) * is_guest])
         some = np.flatnonzero(counts)
         ends = _forest(linked, nodes, others)
         return pa.table(
             {
-                "node": np.concatenate([nodes[some], ends[:, 0]]),
+                "node": np.concatenate([np.concatenate([nodes, others])[some], ends[:, 0]]),
                 "other": pa.array(np.concatenate([np.zeros(len(some), np.int64), ends[:, 1]]), mask=np.arange(len(some) + len(ends)) < len(some)),
                 "n": np.concatenate([counts[some], np.zeros(len(ends), np.int64)]),
             },

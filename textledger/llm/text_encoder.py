@@ -4,7 +4,9 @@ The library splits a text into short stretches and merges each on its own, and
 most stretches come back again and again. Where a tokenizer's configuration
 shows that a space always is a safe place to cut, texts are cut at spaces, each
 distinct piece is encoded once by the library, and a text's ids are the joined
-ids of its pieces. All other tokenizers and texts go to the library whole.
+ids of its pieces. ASCII pieces are first split as the tokenizer does, so that the
+library's model merges each distinct word once, whatever stands next to it. All
+other tokenizers and texts go to the library whole.
 """
 
 from __future__ import annotations
@@ -21,6 +23,16 @@ from textledger.llm.memo import PieceMemo
 
 KEEPS_SPACES, DROPS_SPACES, UNKNOWN = "keeps spaces", "drops spaces", "unknown"
 
+#: The split pattern of tokenizers that drop spaces; no other is taken to be safe.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# What the split patterns of either kind do to ASCII text; without spaces, after lower-casing.
+_ASCII_PARTS = {
+    KEEPS_SPACES: re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII),
+    DROPS_SPACES: re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII),
+}
+# Byte-level models write control characters and the space as the characters from U+0100 on.
+_BYTE_SIGNS = {b: 256 + i for i, b in enumerate([*range(33), 127])}
+
 # A space between white space and white space (or the end) belongs to a longer run.
 _WITHIN_RUN = re.compile(r"\s (?:\s|\Z)")
 
@@ -40,8 +52,7 @@ def space_rule(config: dict) -> str:
         len(steps) == 2
         and steps[0]["type"] == "Split"
         and (steps[0]["behavior"], steps[0]["invert"]) == ("Removed", True)
-        and " " not in steps[0]["pattern"].get("Regex", " ")
-        and r"\s" not in steps[0]["pattern"]["Regex"].replace(r"[^\s", "")
+        and steps[0]["pattern"] == {"Regex": WORDS}
         and steps[1]["type"] == "ByteLevel"
         and not steps[1]["add_prefix_space"]
         and not steps[1]["use_regex"]
@@ -65,9 +76,12 @@ class TextEncoder:
         self._library = Tokenizer.from_str(content)
         self._library.no_truncation()
         self._library.no_padding()
-        self._rule = space_rule(json.loads(content))
+        config = json.loads(content)
+        self._rule = space_rule(config)
         self._lead = " " if self._rule == KEEPS_SPACES else ""
-        self._memo = PieceMemo(lambda pieces: self.whole([self._lead + p for p in pieces]))
+        self._specials = [t["content"] for t in config.get("added_tokens") or []]
+        self._id_bytes = [i.to_bytes(4, "little") for i in range(self._library.get_vocab_size())]
+        self._pieces, self._parts = PieceMemo(self._encode_pieces), PieceMemo(self.merge)
 
     def whole(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, by the library alone."""
@@ -76,16 +90,33 @@ class TextEncoder:
             for e in self._library.encode_batch_fast(texts, add_special_tokens=False)
         ]
 
+    def split(self, piece: str) -> list[str] | None:
+        """The stretches of a piece that are merged on their own, or None if only the library can tell."""
+        if self._rule == UNKNOWN or not piece.isascii() or any(s in piece for s in self._specials):
+            return None
+        return _ASCII_PARTS[self._rule].findall(piece.lower() if self._rule == DROPS_SPACES else self._lead + piece)
+
+    def merge(self, parts: list[str]) -> list[bytes]:
+        """Ids of ASCII stretches from ``split``, by the library's model alone."""
+        model, known = self._library.model, self._id_bytes
+        return [b"".join([known[t.id] for t in model.tokenize(p if p.isalnum() else p.translate(_BYTE_SIGNS))]) for p in parts]
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        split = [self.split(p) for p in pieces]
+        whole = iter(self.whole([self._lead + p for p, parts in zip(pieces, split, strict=True) if parts is None]))
+        merged = self._parts.results([parts or [] for parts in split])
+        return [next(whole) if parts is None else b"".join(ids) for parts, ids in zip(split, merged, strict=True)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text; the same as ``whole``, but each distinct piece is merged once."""
         if self._rule == UNKNOWN:
             return self.whole(texts)
         if self._rule == DROPS_SPACES:
-            return [b"".join(ids) for ids in self._memo.results([t.split(" ") for t in texts])]
+            return [b"".join(ids) for ids in self._pieces.results([t.split(" ") for t in texts])]
         # The first piece has no space before it, and texts that can't be cut at all spaces have no other piece.
         split = [[t] if _WITHIN_RUN.search(t) else t.split(" ") for t in texts]
         heads = self.whole([pieces[0] for pieces in split])
-        rest = self._memo.results([pieces[1:] for pieces in split])
+        rest = self._pieces.results([pieces[1:] for pieces in split])
         return [head + b"".join(ids) for head, ids in zip(heads, rest, strict=True)]
 
 

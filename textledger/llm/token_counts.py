@@ -20,7 +20,6 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,9 +28,6 @@ from textledger.llm.batches import small_steps, texts_of
 from textledger.llm.memo import PieceMemo
 from textledger.llm.text_encoder import DROPS_SPACES, TextEncoder, space_rule
 
-# ASCII letters are split off as the tokenizers with dropped spaces do; other characters are left to the library.
-_ASCII_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t\n\r\f\v0-9a-z]+")
-
 
 @lru_cache(maxsize=4)
 def whole_tokens(path: str) -> frozenset[str]:
@@ -55,14 +51,8 @@ class TokenCounter:
     def __init__(self, path: str, proven: frozenset[str]) -> None:
         self._encoder = TextEncoder(path)
         self._proven = dict.fromkeys(proven, 1)
-        self._specials = self._special_strings(path)
         self._memo = PieceMemo(self._counts, self._proven)
 
-    @staticmethod
-    def _special_strings(path: str) -> list[str]:
-        with open(path, encoding="utf-8") as file:
-            return [t["content"] for t in json.load(file).get("added_tokens") or []]
-
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text."""
         if not self._proven:
@@ -71,13 +61,12 @@ class TokenCounter:
 
     def _counts(self, words: list[str]) -> list[int]:
         """Counts of new words: whole tokens among their parts directly, other parts by merging."""
-        parts = {
-            w: _ASCII_PARTS.findall(w.lower()) for w in words if w.isascii() and not any(s in w for s in self._specials)
-        }
-        proven = self._proven
-        merge = list({p for own in parts.values() for p in own if p not in proven} | {w for w in words if w not in parts})
-        merged = dict(zip(merge, (len(ids) // 4 for ids in self._encoder.whole(merge)), strict=True))
-        return [sum(proven.get(p) or merged[p] for p in parts[w]) if w in parts else merged[w] for w in words]
+        proven, parts = self._proven, {w: self._encoder.split(w) for w in words}
+        merge = list({p for own in parts.values() for p in own or () if p not in proven})
+        whole = [w for w in words if parts[w] is None]
+        merged = {p: len(ids) // 4 for p, ids in zip(merge, self._encoder.merge(merge), strict=True)}
+        counted = dict(zip(whole, (len(ids) // 4 for ids in self._encoder.whole(whole)), strict=True))
+        return [counted[w] if parts[w] is None else sum([proven.get(p) or merged[p] for p in parts[w]]) for w in words]
 
 
 _counters: dict[str, TokenCounter] = {}
