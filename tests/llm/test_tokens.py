@@ -27,7 +27,7 @@ def odd_texts(n: int, seed: int = 5) -> list[str]:
     """Random short texts made for the test, with white space, accents and special strings in all places."""
     pick = random.Random(seed)
     parts = [" ", " ", "  ", "\n", "\t", "\x1c", "\x00", "\x7f", "the", "The", "ing", "'s", "'", ",", "12", "é", "é", "漢", "𝕏", "▁", "Σ"]
-    parts += [" ", "\u0085", "<|endoftext|>", "<|startoftext|>", "İ", "can't", "&&&"]
+    parts += [" ", "\u0085", "<|endoftext|>", "<|startoftext|>", "İ", "can't", "&&&", "Äö", "ß", "ñ", "×", "µ", "Éa"]
     return ["".join(pick.choices(parts, k=pick.randrange(12))) for _ in range(n)]
 
 
@@ -90,8 +90,8 @@ def test_token_files_round_trip(spark, scratch, monkeypatch, rows):
 
 
 def test_packing_over_several_levels_is_whole_and_tight(spark, monkeypatch):
-    monkeypatch.setattr(packing, "TASK_PIECES", 100)
-    sizes = np.random.default_rng(3).integers(1, 65, 2000).tolist()
+    monkeypatch.setattr(packing, "TASK_PIECES", 400)
+    sizes = np.random.default_rng(3).integers(1, 65, 8000).tolist()
     pieces = spark.createDataFrame([(i, 0, 0, n, 7) for i, n in enumerate(sizes)], packing._PIECES)
     rows = packing.pack_pieces(pieces, 64).collect()
     assert sorted((r.key, r.length) for r in rows) == list(enumerate(sizes))

@@ -4,7 +4,7 @@ The library splits a text into short stretches and merges each on its own, and
 most stretches come back again and again. Where a tokenizer's configuration
 shows that a space always is a safe place to cut, texts are cut at spaces, each
 distinct piece is encoded once by the library, and a text's ids are the joined
-ids of its pieces. ASCII pieces are first split as the tokenizer does, so that the
+ids of its pieces. Pieces of plain Latin text are first split as the tokenizer does, so that the
 library's model merges each distinct word once, whatever stands next to it. All
 other tokenizers and texts go to the library whole.
 """
@@ -25,13 +25,16 @@ KEEPS_SPACES, DROPS_SPACES, UNKNOWN = "keeps spaces", "drops spaces", "unknown"
 
 #: The split pattern of tokenizers that drop spaces; no other is taken to be safe.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# What the split patterns of either kind do to ASCII text; without spaces, after lower-casing.
-_ASCII_PARTS = {
-    KEEPS_SPACES: re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII),
-    DROPS_SPACES: re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII),
+# ASCII and the accented letters of Latin-1: here the split patterns need no Unicode tables.
+_LATIN = re.compile(r"[\x00-\x7FÀ-ÖØ-öø-ÿ]*")
+_PARTS = {
+    KEEPS_SPACES: re.compile(
+        r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÿ]+| ?[0-9]+| ?[^\sA-Za-zÀ-ÿ0-9]+|\s+(?!\S)|\s+", re.ASCII
+    ),
+    DROPS_SPACES: re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-ÿ]+|[0-9]|[^\sa-zß-ÿ0-9]+", re.ASCII),
 }
-# Byte-level models write control characters and the space as the characters from U+0100 on.
-_BYTE_SIGNS = {b: 256 + i for i, b in enumerate([*range(33), 127])}
+# Byte-level models write bytes that don't print as the characters from U+0100 on.
+_BYTE_SIGNS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 # A space between white space and white space (or the end) belongs to a longer run.
 _WITHIN_RUN = re.compile(r"\s (?:\s|\Z)")
@@ -92,14 +95,15 @@ class TextEncoder:
 
     def split(self, piece: str) -> list[str] | None:
         """The stretches of a piece that are merged on their own, or None if only the library can tell."""
-        if self._rule == UNKNOWN or not piece.isascii() or any(s in piece for s in self._specials):
+        if self._rule == UNKNOWN or not _LATIN.fullmatch(piece) or any(s in piece for s in self._specials):
             return None
-        return _ASCII_PARTS[self._rule].findall(piece.lower() if self._rule == DROPS_SPACES else self._lead + piece)
+        return _PARTS[self._rule].findall(piece.lower() if self._rule == DROPS_SPACES else self._lead + piece)
 
     def merge(self, parts: list[str]) -> list[bytes]:
-        """Ids of ASCII stretches from ``split``, by the library's model alone."""
+        """Ids of stretches from ``split``, by the library's model alone."""
         model, known = self._library.model, self._id_bytes
-        return [b"".join([known[t.id] for t in model.tokenize(p if p.isalnum() else p.translate(_BYTE_SIGNS))]) for p in parts]
+        signs = (p if p.isascii() and p.isalnum() else p.encode().decode("latin-1").translate(_BYTE_SIGNS) for p in parts)
+        return [b"".join([known[t.id] for t in model.tokenize(s)]) for s in signs]
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         split = [self.split(p) for p in pieces]
