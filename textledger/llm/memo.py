@@ -2,31 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 #: Distinct pieces that a worker remembers (about 200 bytes each); then it starts anew.
 KEPT_PIECES = 700_000
 
 
-class PieceMemo:
-    """Looks up pieces and learns the results of new ones, many at a time."""
+class PieceMemo(dict):
+    """A table from pieces to results that works out what it doesn't hold yet."""
 
-    def __init__(self, learn: Callable[[list[str]], Iterable], start: dict | None = None) -> None:
-        self._learn = learn
+    def __init__(self, work_out: Callable, start: dict | None = None) -> None:
+        super().__init__(start or {})
+        self._work_out = work_out
         self._start = start or {}
-        self._known = dict(self._start)
-
-    def results(self, texts: Sequence[list[str]]) -> list[list]:
-        """For each text's pieces, their results in order."""
-        if len(self._known) > KEPT_PIECES + len(self._start):
-            self._known = dict(self._start)
-        known = self._known
-        # Most time goes into looking up words in a large table: once each, and again only for new ones.
-        found = [list(map(known.get, pieces)) for pieces in texts]
-        gaps = [[i for i, r in enumerate(own) if r is None] for own in found]
-        new = list({pieces[i] for pieces, missing in zip(texts, gaps, strict=True) for i in missing})
-        known.update(zip(new, self._learn(new), strict=True))
-        for pieces, own, missing in zip(texts, found, gaps, strict=True):
-            for i in missing:
-                own[i] = known[pieces[i]]
-        return found
+
+    def __missing__(self, piece: str):
+        result = self[piece] = self._work_out(piece)
+        return result
+
+    def results(self, pieces: Iterable[str]) -> Iterator:
+        """The results of a text's pieces, in order."""
+        if len(self) > KEPT_PIECES + len(self._start):
+            self.clear()
+            self.update(self._start)
+        return map(self.__getitem__, pieces)

@@ -38,7 +38,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from textledger.llm.batches import small_steps, texts_of
-from textledger.llm.memo import KEPT_PIECES, PieceMemo
+from textledger.llm.memo import PieceMemo
 
 SPACE = "▁"
 # A character without a piece weighs this much more than the rarest piece, as in the library.
@@ -78,8 +78,8 @@ class PieceTransducer:
         # Spaces begin pieces only: texts may be cut before each word.
         self._cuts_at_spaces = all(a == SPACE for a, b in self._inside if b == SPACE)
         self._fits: dict[tuple[int, int], bool] = {}
-        self._stretches: dict[str, bytes] = {}
-        self._words = PieceMemo(lambda words: [self._encode_normalised(SPACE + w) for w in words])
+        self._stretches = PieceMemo(lambda text: np.array(self._best_path(text), dtype="<u4").tobytes())
+        self._words = PieceMemo(lambda word: self._encode_normalised(SPACE + word))
 
         plain = {i: t.replace(SPACE, " ").encode() for i, t in enumerate(self._text)}
         unknown = {self._unknown: model.trainer_spec.unk_surface.encode()}
@@ -105,9 +105,9 @@ class PieceTransducer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Piece ids of each text as little-endian unsigned 32-bit integers."""
-        found = self._words.results([t.split(" ") if self._has_single_spaces(t) else [] for t in texts])
         return [
-            b"".join(ids) if ids else self._encode_normalised(self.normalise(t)) for t, ids in zip(texts, found, strict=True)
+            b"".join(self._words.results(t.split(" "))) if self._has_single_spaces(t) else self._encode_normalised(self.normalise(t))
+            for t in texts
         ]
 
     def _has_single_spaces(self, text: str) -> bool:
@@ -119,17 +119,9 @@ class PieceTransducer:
         inside, start, parts = self._inside, 0, []
         for at, pair in enumerate(zip(text, text[1:], strict=False), 1):
             if pair not in inside:
-                parts.append(self._stretch(text[start:at]))
+                parts.append(text[start:at])
                 start = at
-        return b"".join([*parts, self._stretch(text[start:])]) if text else b""
-
-    def _stretch(self, text: str) -> bytes:
-        found = self._stretches.get(text)
-        if found is None:
-            if len(self._stretches) > KEPT_PIECES:
-                self._stretches.clear()
-            found = self._stretches[text] = np.array(self._best_path(text), dtype="<u4").tobytes()
-        return found
+        return b"".join(self._stretches.results([*parts, text[start:]])) if text else b""
 
     def _best_path(self, text: str) -> list[int]:
         """Shortest path: ``cost`` is the least weight up to each position, ``last`` the piece that ends there."""

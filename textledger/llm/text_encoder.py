@@ -84,7 +84,8 @@ class TextEncoder:
         self._lead = " " if self._rule == KEEPS_SPACES else ""
         self._specials = [t["content"] for t in config.get("added_tokens") or []]
         self._id_bytes = [i.to_bytes(4, "little") for i in range(self._library.get_vocab_size())]
-        self._pieces, self._parts = PieceMemo(self._encode_pieces), PieceMemo(self.merge)
+        self._model = self._library.model
+        self._pieces, self._parts = PieceMemo(self._encode_piece), PieceMemo(self.merge)
 
     def whole(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, by the library alone."""
@@ -99,29 +100,26 @@ class TextEncoder:
             return None
         return _PARTS[self._rule].findall(piece.lower() if self._rule == DROPS_SPACES else self._lead + piece)
 
-    def merge(self, parts: list[str]) -> list[bytes]:
-        """Ids of stretches from ``split``, by the library's model alone."""
-        model, known = self._library.model, self._id_bytes
-        signs = (p if p.isascii() and p.isalnum() else p.encode().decode("latin-1").translate(_BYTE_SIGNS) for p in parts)
-        return [b"".join([known[t.id] for t in model.tokenize(s)]) for s in signs]
+    def merge(self, part: str) -> bytes:
+        """Ids of a stretch from ``split``, by the library's model alone."""
+        signs = part if part.isascii() and part.isalnum() else part.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        known = self._id_bytes
+        return b"".join([known[t.id] for t in self._model.tokenize(signs)])
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        split = [self.split(p) for p in pieces]
-        whole = iter(self.whole([self._lead + p for p, parts in zip(pieces, split, strict=True) if parts is None]))
-        merged = self._parts.results([parts or [] for parts in split])
-        return [next(whole) if parts is None else b"".join(ids) for parts, ids in zip(split, merged, strict=True)]
+    def _encode_piece(self, piece: str) -> bytes:
+        parts = self.split(piece)
+        return self.whole([self._lead + piece])[0] if parts is None else b"".join(self._parts.results(parts))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text; the same as ``whole``, but each distinct piece is merged once."""
         if self._rule == UNKNOWN:
             return self.whole(texts)
         if self._rule == DROPS_SPACES:
-            return [b"".join(ids) for ids in self._pieces.results([t.split(" ") for t in texts])]
+            return [b"".join(self._pieces.results(t.split(" "))) for t in texts]
         # The first piece has no space before it, and texts that can't be cut at all spaces have no other piece.
         split = [[t] if _WITHIN_RUN.search(t) else t.split(" ") for t in texts]
         heads = self.whole([pieces[0] for pieces in split])
-        rest = self._pieces.results([pieces[1:] for pieces in split])
-        return [head + b"".join(ids) for head, ids in zip(heads, rest, strict=True)]
+        return [head + b"".join(self._pieces.results(pieces[1:])) for head, pieces in zip(heads, split, strict=True)]
 
 
 @lru_cache(maxsize=4)

@@ -51,22 +51,20 @@ class TokenCounter:
     def __init__(self, path: str, proven: frozenset[str]) -> None:
         self._encoder = TextEncoder(path)
         self._proven = dict.fromkeys(proven, 1)
-        self._memo = PieceMemo(self._counts, self._proven)
+        self._words = PieceMemo(self._count_word, self._proven)
 
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text."""
         if not self._proven:
             return [len(ids) // 4 for ids in self._encoder.whole(texts)]
-        return [sum(counts) for counts in self._memo.results([t.split(" ") for t in texts])]
-
-    def _counts(self, words: list[str]) -> list[int]:
-        """Counts of new words: whole tokens among their parts directly, other parts by merging."""
-        proven, parts = self._proven, {w: self._encoder.split(w) for w in words}
-        merge = list({p for own in parts.values() for p in own or () if p not in proven})
-        whole = [w for w in words if parts[w] is None]
-        merged = {p: len(ids) // 4 for p, ids in zip(merge, self._encoder.merge(merge), strict=True)}
-        counted = dict(zip(whole, (len(ids) // 4 for ids in self._encoder.whole(whole)), strict=True))
-        return [counted[w] if parts[w] is None else sum([proven.get(p) or merged[p] for p in parts[w]]) for w in words]
+        return [sum(self._words.results(t.split(" "))) for t in texts]
+
+    def _count_word(self, word: str) -> int:
+        """Whole tokens among a word's parts count directly; other parts are merged."""
+        parts, proven = self._encoder.split(word), self._proven
+        if parts is None:
+            return len(self._encoder.whole([word])[0]) // 4
+        return sum([proven.get(p) or len(self._encoder.merge(p)) // 4 for p in parts])
 
 
 _counters: dict[str, TokenCounter] = {}
