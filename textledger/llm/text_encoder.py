@@ -85,7 +85,9 @@ class TextEncoder:
         self._specials = [t["content"] for t in config.get("added_tokens") or []]
         self._id_bytes = [i.to_bytes(4, "little") for i in range(self._library.get_vocab_size())]
         self._model = self._library.model
-        self._pieces, self._parts = PieceMemo(self._encode_piece), PieceMemo(self.merge)
+        self._pieces, self._parts = PieceMemo(self._encode_piece, most=400_000), PieceMemo(self.merge, most=250_000)
+        # A text's first piece has no space before it.
+        self._heads = PieceMemo(lambda piece: self.whole([piece])[0], most=50_000)
 
     def whole(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, by the library alone."""
@@ -116,10 +118,10 @@ class TextEncoder:
             return self.whole(texts)
         if self._rule == DROPS_SPACES:
             return [b"".join(self._pieces.results(t.split(" "))) for t in texts]
-        # The first piece has no space before it, and texts that can't be cut at all spaces have no other piece.
-        split = [[t] if _WITHIN_RUN.search(t) else t.split(" ") for t in texts]
-        heads = self.whole([pieces[0] for pieces in split])
-        return [head + b"".join(self._pieces.results(pieces[1:])) for head, pieces in zip(heads, split, strict=True)]
+        return [self.whole([t])[0] if _WITHIN_RUN.search(t) else self._after_head(*t.split(" ")) for t in texts]
+
+    def _after_head(self, head: str, *pieces: str) -> bytes:
+        return b"".join([*self._heads.results([head]), *self._pieces.results(pieces)])
 
 
 @lru_cache(maxsize=4)

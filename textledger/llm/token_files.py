@@ -36,6 +36,8 @@ from textledger.session import scratch_path
 #: Ids in a file and in a block. A block holds whole documents, so a longer document has a longer block.
 FILE_IDS = 24_000_000
 BLOCK_IDS = 1_000_000
+#: Blocks that a task reads on average.
+TASK_BLOCKS = 8
 _NO_KEY = np.iinfo(np.int64).min
 _BLOCKS = "file int, block int, offset long, bytes long, n_docs long, n_ids long"
 
@@ -49,7 +51,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, *, key:
         encoder, end = text_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         for batch in small_steps(batches, "text"):
             ids = [i + end for i in encoder.encode(texts_of(batch))]
-            packed = [pa.compress(_narrow(i), codec="zstd", asbytes=True) for i in ids]
+            packed = [_pack(i) for i in ids]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(packed, pa.binary())],
                 ["key", "n", "ids"],
@@ -109,7 +111,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield _read_block(book, _file(folder, row["file"]), row)
 
     columns = placed.select("file", "offset", "bytes", "n_docs", "n_ids", "start")
-    return columns.repartition(max(1, blocks.count()), "file", "offset").mapInArrow(read, "key long, start long, ids binary")
+    return columns.repartition(-(-blocks.count() // TASK_BLOCKS) or 1, "file", "offset").mapInArrow(read, "key long, start long, ids binary")
 
 
 def _read_block(book: Codebook, path: str, row: dict) -> pa.RecordBatch:
@@ -134,7 +136,7 @@ def _id_counts(ids: DataFrame) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in small_steps(batches, "ids"):
-            runs = [_widen(i, n) for i, n in zip(batch.column("ids").to_pylist(), batch.column("n").to_pylist(), strict=True)]
+            runs = [_unpack(i, n) for i, n in zip(batch.column("ids").to_pylist(), batch.column("n").to_pylist(), strict=True)]
             found = np.bincount(np.concatenate(runs), minlength=len(total))
             found[: len(total)] += total
             total = found
@@ -154,7 +156,7 @@ def _whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.nda
     for batch in batches:
         for key, n, packed in zip(*(batch.column(c).to_pylist() for c in ("key", "n", "ids")), strict=True):
             keys.append(_NO_KEY if key is None else key)
-            runs.append(_widen(packed, n))
+            runs.append(_unpack(packed, n))
             held += n
             if held >= BLOCK_IDS:
                 yield np.array(keys, "<i8"), np.array([len(r) for r in runs], "<i8"), np.concatenate(runs)
@@ -163,16 +165,17 @@ def _whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.nda
         yield np.array(keys, "<i8"), np.array([len(r) for r in runs], "<i8"), np.concatenate(runs)
 
 
-def _narrow(ids: bytes) -> bytes:
-    """A marker, then ids in two bytes each where all fit, else in four."""
+def _pack(ids: bytes) -> bytes:
+    """The width of an id, two bytes where all ids fit and else four, then the compressed ids."""
     wide = np.frombuffer(ids, "<u4")
-    return b"\x02" + wide.astype("<u2").tobytes() if wide.max(initial=0) < 1 << 16 else b"\x04" + ids
+    width = 2 if wide.max(initial=0) < 1 << 16 else 4
+    return bytes([width]) + pa.compress(wide.astype(f"<u{width}").tobytes(), codec="zstd", asbytes=True)
 
 
-def _widen(packed: bytes, n: int) -> np.ndarray:
-    # Either width fits the size asked for; zstd frames tell their own length.
-    data = pa.input_stream(pa.py_buffer(packed), compression="zstd").read()
-    return np.frombuffer(data, "<u2" if data[:1] == b"\x02" else "<u4", n, 1).astype(np.uint32)
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    width = packed[0]
+    data = pa.decompress(packed[1:], decompressed_size=n * width, codec="zstd", asbytes=True)
+    return np.frombuffer(data, f"<u{width}").astype(np.uint32)
 
 
 def _file(folder: str, number: int) -> str:
