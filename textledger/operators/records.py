@@ -9,6 +9,7 @@ field 4.
 Headers can be recognised two ways: by the exact field (``by_field``) or, more
 loosely, by dropping every line that merely contains the marker text
 (``by_substring``), which also drops data lines that happen to mention it.
+``kept`` leaves headers among the rows for callers that tell them apart later.
 
 Every function is a narrow projection or filter over the lines, so it runs in
 the scan's stage and keeps the scan's column pruning.
@@ -37,6 +38,7 @@ BAD_NUMBER = "bad_number"
 
 BY_FIELD = "by_field"
 BY_SUBSTRING = "by_substring"
+KEPT = "kept"
 
 
 def _fields() -> Column:
@@ -79,6 +81,8 @@ def _drop_headers(lines: DataFrame, markers: dict[int, str], substring: str, hea
         return drop_header_by_field(lines, markers)
     if headers == BY_SUBSTRING:
         return drop_lines_containing(lines, substring)
+    if headers == KEPT:
+        return lines
     raise ValueError(f"unknown header test {headers!r}")
 
 

@@ -407,26 +407,26 @@ JOIN wc a ON a.word = split_part(pc.pair, ' ', 1)
 JOIN wc b ON b.word = split_part(pc.pair, ' ', 2)
 """
 
-_LANDING_DAYS_SQL = """,
+LANDING_DAYS_SQL = """,
 days AS (
   SELECT path, CAST(min(landed_at) AT TIME ZONE 'UTC' AS DATE) AS day
   FROM source_files WHERE dataset = 'corpus' GROUP BY path
 )
 """
 
-WORD_FREQUENCY_BY_LANDING_DAY_SQL = WORDS_SQL_PRELUDE + _LANDING_DAYS_SQL + """
+WORD_FREQUENCY_BY_LANDING_DAY_SQL = WORDS_SQL_PRELUDE + LANDING_DAYS_SQL + """
 SELECT d.day, w.word, count(*) AS cnt
 FROM words w LEFT JOIN days d ON w.path = d.path
 GROUP BY d.day, w.word
 """
 
-WORD_PAIR_FREQUENCY_BY_LANDING_DAY_SQL = WORDS_SQL_PRELUDE + _LANDING_DAYS_SQL + """
+WORD_PAIR_FREQUENCY_BY_LANDING_DAY_SQL = WORDS_SQL_PRELUDE + LANDING_DAYS_SQL + """
 SELECT d.day, p.pair, count(*) AS cnt
 FROM pair_rows p LEFT JOIN days d ON p.path = d.path
 GROUP BY d.day, p.pair
 """
 
-NEW_WORDS_BY_LANDING_DAY_SQL = WORDS_SQL_PRELUDE + _LANDING_DAYS_SQL + """
+NEW_WORDS_BY_LANDING_DAY_SQL = WORDS_SQL_PRELUDE + LANDING_DAYS_SQL + """
 SELECT day, new_words, CAST(sum(new_words) OVER (ORDER BY day) AS BIGINT) AS vocabulary
 FROM (
   SELECT day, count(*) AS new_words FROM (

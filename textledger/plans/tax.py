@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textledger.functions.fields import composite_key
+from textledger.functions.fields import composite_key, field, split_fields
 from textledger.operators import aggregates, ranking, records
 from textledger.sources.tables import drop_copies
 
@@ -105,6 +105,27 @@ def n1_truncation_loss(lines: DataFrame) -> DataFrame:
     return sums.withColumn("loss", F.col("exact_total") - F.col("total").cast("double"))
 
 
+def zipcode_amounts(lines: DataFrame) -> DataFrame:
+    """``(state, zipcode, returns, amount, mean_amount, skipped)``: returns and amounts per ZIP code.
+
+    Amounts are plain decimal text in field 6, summed exactly to 18 decimal
+    places. Records whose amount is missing, of another form or of more than 20
+    digits before the point count in ``skipped`` alone.
+    """
+    text = field(split_fields(F.col("line")), 6)
+    amount = F.when(text.rlike("\\A[+-]?[0-9]+(\\.[0-9]+)?\\z"), text.try_cast("decimal(38,18)"))
+    valid = records.classify_tax_lines(lines).where(F.col("reason").isNull())
+    recs = drop_copies(valid.select("path", "line_no", "state", "zipcode", "n1", amount.alias("amount")))
+    known = F.col("amount").isNotNull()
+    sums = recs.groupBy("state", "zipcode").agg(
+        F.coalesce(F.sum(F.when(known, F.col("n1"))), F.lit(0)).alias("returns"),
+        F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("amount"),
+        F.count_if(~known).alias("skipped"),
+    )
+    mean = F.when(F.col("returns") != 0, F.col("amount") / F.col("returns"))
+    return sums.select("state", "zipcode", "returns", "amount", mean.alias("mean_amount"), "skipped")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # Distinct tax lines split into fields, for DuckDB over the same tables.
@@ -166,3 +187,17 @@ SELECT state, bracket, CAST(sum(n1) AS BIGINT) AS total,
        coalesce(sum(TRY_CAST(n1_text AS DOUBLE)), 0.0) - CAST(sum(n1) AS DOUBLE) AS loss
 FROM rec GROUP BY state, bracket
 """
+
+ZIPCODE_AMOUNTS_SQL = TAX_SQL_PRELUDE + """,
+amounts AS (
+  SELECT f[2] AS state, f[3] AS zipcode, n1,
+         CASE WHEN regexp_full_match(f[7], '[+-]?[0-9]+([.][0-9]+)?') THEN CAST(f[7] AS DECIMAL(38, 18)) END AS amount
+  FROM td WHERE NOT is_header AND n1 IS NOT NULL
+),
+sums AS (
+  SELECT state, zipcode, CAST(coalesce(sum(n1) FILTER (WHERE amount IS NOT NULL), 0) AS BIGINT) AS returns,
+         CAST(coalesce(sum(amount), 0) AS DOUBLE) AS amount, count(*) FILTER (WHERE amount IS NULL) AS skipped
+  FROM amounts GROUP BY state, zipcode
+)
+SELECT state, zipcode, returns, amount, CASE WHEN returns <> 0 THEN amount / returns END AS mean_amount, skipped FROM sums
+"""

@@ -20,11 +20,12 @@ row, so it is kept only when at least one record exists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textledger.functions.fields import truncating_div
 from textledger.operators import aggregates, ranking, records
+from textledger.operators.joins import spread_join
 from textledger.sources.tables import drop_copies
 
 # Label of the per-record mean output line.
@@ -160,6 +161,47 @@ def district_code_variants(lines: DataFrame) -> DataFrame:
     return with_base.join(shared.select("base"), "base").select("base", "district", "records", "voters")
 
 
+def district_quartiles(recs: DataFrame) -> DataFrame:
+    """``(district, q1, q3)``: the smallest values that a quarter and three quarters of the records don't exceed.
+
+    Equal values are counted first. A district's values are then added up in
+    order by spans of 65,536 neighbouring numbers, and within each span, so no
+    task orders all values of a large district.
+    """
+    values = recs.groupBy("district", F.shiftright("voters", 16).alias("span"), "voters").agg(F.count(F.lit(1)).alias("n"))
+    spans = values.groupBy("district", "span").agg(F.sum("n").alias("in_span"))
+    whole = Window.partitionBy("district")
+    placed = spans.select(
+        "district",
+        "span",
+        (F.sum("in_span").over(whole.orderBy("span")) - F.col("in_span")).alias("below"),
+        F.sum("in_span").over(whole).alias("records"),
+    )
+    up_to = F.col("below") + F.sum("n").over(Window.partitionBy("district", "span").orderBy("voters"))
+    reached = values.join(placed, ["district", "span"]).withColumn("up_to", up_to)
+    return reached.groupBy("district").agg(
+        F.min(F.when(4 * F.col("up_to") >= F.col("records"), F.col("voters"))).alias("q1"),
+        F.min(F.when(4 * F.col("up_to") >= 3 * F.col("records"), F.col("voters"))).alias("q3"),
+    )
+
+
+def suspect_voter_counts(lines: DataFrame) -> DataFrame:
+    """``(path, line_no, district, voters, q1, q3, reason)``: records with an implausible count for their district.
+
+    ``reason`` is ``negative``, or ``low`` or ``high`` for counts more than
+    three times the distance between the quartiles outside of them.
+    """
+    recs = valid_votes(lines)
+    judged = spread_join(recs, district_quartiles(recs), "district", "line_no")
+    # The limits may lie beyond 64 bits.
+    voters, q1, q3 = (F.col(c).cast("decimal(20,0)") for c in ("voters", "q1", "q3"))
+    reason = (
+        F.when(voters < 0, "negative").when(voters < q1 - 3 * (q3 - q1), "low").when(voters > q3 + 3 * (q3 - q1), "high")
+    )
+    found = judged.select("path", "line_no", "district", "voters", "q1", "q3", reason.alias("reason"))
+    return found.where(F.col("reason").isNotNull())
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # Distinct voter lines split into fields, for DuckDB over the same tables.
@@ -256,3 +298,17 @@ codes AS (
 SELECT base, district, records, voters FROM codes
 WHERE base IN (SELECT base FROM codes GROUP BY base HAVING count(*) > 1)
 """
+
+SUSPECT_VOTER_COUNTS_SQL = VOTER_SQL_PRELUDE + """,
+limits AS (
+  SELECT district, CAST(quantile_disc(voters, 0.25) AS HUGEINT) AS q1, CAST(quantile_disc(voters, 0.75) AS HUGEINT) AS q3
+  FROM rec GROUP BY district
+),
+judged AS (
+  SELECT path, line_no, district, voters, CAST(q1 AS BIGINT) AS q1, CAST(q3 AS BIGINT) AS q3,
+         CASE WHEN voters < 0 THEN 'negative' WHEN voters < q1 - 3 * (q3 - q1) THEN 'low'
+              WHEN voters > q3 + 3 * (q3 - q1) THEN 'high' END AS reason
+  FROM rec JOIN limits USING (district)
+)
+SELECT * FROM judged WHERE reason IS NOT NULL
+"""

@@ -12,7 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textledger import jobs
 from textledger.operators.records import header_casualties
-from textledger.plans import approximate, audits, corpus, deliveries, incremental, rendering, tax, voters
+from textledger.plans import (
+    approximate,
+    audits,
+    corpus,
+    deliveries,
+    distinctive_words,
+    incremental,
+    loading,
+    precincts,
+    publishing,
+    rendering,
+    tax,
+    topics,
+    voters,
+)
 from textledger.session import scratch_path
 from textledger.sources.tables import distinct_lines, read_lines, read_table
 from textledger.streaming import running
@@ -417,3 +431,58 @@ def copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copied_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.copied_file_groups(_text(spark, data_dir), _manifest(spark, data_dir))
+
+
+# ---------------------------------------------------------------- distinctive words and topics
+
+
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinctive_words.file_keywords(_text(spark, data_dir))
+
+
+def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinctive_words.trending_words(_text(spark, data_dir), _manifest(spark, data_dir))
+
+
+def file_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topics.file_topics(_text(spark, data_dir))
+
+
+# ---------------------------------------------------------------- record reviews
+
+
+def suspect_voter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return voters.suspect_voter_counts(_voters(spark, data_dir))
+
+
+def zipcode_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tax.zipcode_amounts(_tax(spark, data_dir))
+
+
+# ---------------------------------------------------------------- intake and publication
+
+
+def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all delivered files into tables under the checkpoint folder and return the delivery log."""
+    loader = loading.DeliveryLoader(spark, scratch_path(spark, "loaded-deliveries"))
+    lines = {
+        loading.CORPUS: _text(spark, data_dir),
+        loading.VOTERS: _voters(spark, data_dir),
+        loading.TAX: _tax(spark, data_dir),
+    }
+    loader.run(lines, _manifest(spark, data_dir))
+    return loader.log()
+
+
+def precinct_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the precinct history under the checkpoint folder and return it."""
+    root = scratch_path(spark, "precinct-history")
+    return precincts.precinct_history(spark, _voters(spark, data_dir), _manifest(spark, data_dir), root)
+
+
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ten text reports under the checkpoint folder and return their control figures."""
+    folder = scratch_path(spark, "published-reports")
+    return publishing.publish_reports(
+        spark, _text(spark, data_dir), _voters(spark, data_dir), _tax(spark, data_dir), folder
+    )

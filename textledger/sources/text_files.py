@@ -16,6 +16,10 @@ refuse an existing output folder before anything is written.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,14 +63,39 @@ def read_ordered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_text_folder(spark, folder)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system (local, HDFS, object store)."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` exists on its file system."""
+    hadoop_path, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+@contextmanager
+def move_together(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new hidden folder whose subfolders move into ``folder`` when the block ends without an error.
+
+    If one can't move, those already moved go back to the hidden folder.
+    """
+    staging = f"{folder}/.staging-{uuid.uuid4().hex}"
+    yield staging
+    source, fs = _hadoop_path(spark, staging)
+    moves = [(s.getPath(), _hadoop_path(spark, f"{folder}/{s.getPath().getName()}")[0]) for s in fs.listStatus(source)]
+    moved = []
+    for here, there in moves:
+        # Moving onto an existing folder would put this one inside it.
+        if fs.exists(there) or not fs.rename(here, there):
+            for old, new in moved:
+                fs.rename(new, old)
+            raise FileExistsError(f"could not publish {there}")
+        moved.append((here, there))
+    fs.delete(source, False)
+
+
 def refuse_existing(spark: SparkSession, *paths: str) -> None:
     """Raise before any work when an output location already exists."""
     for path in paths:
