@@ -56,6 +56,7 @@ def test_top_words_limit_per_file_before_shuffle(spark):
         "word_frequency",
         "district_voter_totals",
         "state_bracket_totals",
+        "suspect_voter_counts",
     ],
 )
 def test_reports_read_the_text_once(spark, name):

@@ -16,6 +16,8 @@ _SALT = "__salt"
 
 def spread_join(large: DataFrame, small: DataFrame, key: str, spread_by: str, how: str = "inner", salts: int = 32) -> DataFrame:
     """Join on ``key`` (``how``: inner or left), spreading equal keys of ``large`` by its column ``spread_by``."""
-    dealt = large.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+    # A salt that can't be null keeps the join from adding a filter to this use of the large side alone.
+    salt = F.coalesce(F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"), F.lit(0))
+    dealt = large.withColumn(_SALT, salt)
     repeated = small.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return dealt.join(repeated, [key, _SALT], how).drop(_SALT)

@@ -168,7 +168,9 @@ def district_quartiles(recs: DataFrame) -> DataFrame:
     order by spans of 65,536 neighbouring numbers, and within each span, so no
     task orders all values of a large district.
     """
-    values = recs.groupBy("district", F.shiftright("voters", 16).alias("span"), "voters").agg(F.count(F.lit(1)).alias("n"))
+    # A span that can't be null keeps the join on it from adding a filter to one reading of the records.
+    span = F.coalesce(F.shiftright("voters", 16), F.lit(0)).alias("span")
+    values = recs.groupBy("district", span, "voters").agg(F.count(F.lit(1)).alias("n"))
     spans = values.groupBy("district", "span").agg(F.sum("n").alias("in_span"))
     whole = Window.partitionBy("district")
     placed = spans.select(
@@ -191,7 +193,8 @@ def suspect_voter_counts(lines: DataFrame) -> DataFrame:
     ``reason`` is ``negative``, or ``low`` or ``high`` for counts more than
     three times the distance between the quartiles outside of them.
     """
-    recs = valid_votes(lines)
+    # Valid records have a district. Saying so here gives every branch the same filter, so the lines are read once.
+    recs = valid_votes(lines).where(F.col("district").isNotNull())
     judged = spread_join(recs, district_quartiles(recs), "district", "line_no")
     # The limits may lie beyond 64 bits.
     voters, q1, q3 = (F.col(c).cast("decimal(20,0)") for c in ("voters", "q1", "q3"))
