@@ -8,21 +8,27 @@ order into a persistent table keyed by word, holding ``cnt`` and
 
 Progress is the commit log of that table: a run resumes after the highest
 committed batch, so a stop at any point neither skips nor double-counts input.
-Several pending batches can be merged in one step; since counts add up and
-``last_batch`` is a maximum, that equals merging them one at a time, while
-costing one distributed job per step instead of one per batch.
+A run reads the text once: it stores the counts of all pending batches, batch by
+batch, and merges them from there. Several batches can be merged in one step;
+since counts add up and ``last_batch`` is a maximum, that equals merging them one
+at a time. A second table records every merged batch with its number of files.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textledger.operators import words as word_ops
+from textledger.operators.joins import spread_join
 from textledger.sources.tables import distinct_lines
 from textledger.streaming.keyed_table import KeyedTable
 
 COUNTS_SCHEMA = "word string, cnt bigint, last_batch bigint"
+PENDING_SCHEMA = "batch_id bigint, word string, cnt bigint"
+MERGED_SCHEMA = "merged_batch bigint, n_files bigint"
 
 
 def first_batches(manifest: DataFrame) -> DataFrame:
@@ -31,12 +37,13 @@ def first_batches(manifest: DataFrame) -> DataFrame:
     return corpus.groupBy("path").agg(F.min_by("batch_id", F.struct("landed_at", "batch_id")).alias("batch_id"))
 
 
-def batch_word_counts(lines: DataFrame, batches: DataFrame) -> DataFrame:
-    """``(word, cnt, last_batch)`` contributed by the files of ``batches`` (path, batch_id)."""
-    counted = distinct_lines(lines.join(batches.select("path"), "path", "left_semi"))
+def batch_word_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``(batch_id, word, cnt)`` for every batch of ``files`` (path, batch_id)."""
+    counted = distinct_lines(lines.join(files.select("path"), "path", "left_semi"))
     per_file = word_ops.word_counts(word_ops.normalised_words(counted), keys=("path", "word"))
-    dated = per_file.join(batches, "path")
-    return dated.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.max("batch_id").alias("last_batch"))
+    # One large file may hold most of the distinct words.
+    dated = spread_join(per_file, files, "path", spread_by="word")
+    return dated.groupBy("batch_id", "word").agg(F.sum("cnt").alias("cnt"))
 
 
 class IncrementalWordCounts:
@@ -44,9 +51,11 @@ class IncrementalWordCounts:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = KeyedTable(spark, root, ["word"])
+        self.root = root.rstrip("/")
+        self.table = KeyedTable(spark, self.root, ["word"])
+        self._merged = KeyedTable(spark, self.root + "/merged", ["merged_batch"])
 
-    def pending_batches(self, manifest: DataFrame, through: int | None = None) -> DataFrame:
+    def pending_files(self, manifest: DataFrame, through: int | None = None) -> DataFrame:
         """``(path, batch_id)`` of files whose batch is not merged yet (up to ``through``)."""
         done = self.table.last_committed()
         pending = first_batches(manifest)
@@ -56,47 +65,59 @@ class IncrementalWordCounts:
             pending = pending.filter(F.col("batch_id") <= F.lit(through))
         return pending
 
-    def step(self, lines: DataFrame, manifest: DataFrame, through: int | None = None) -> int | None:
-        """Merge every pending batch up to ``through``; returns the batch id recorded, or None."""
-        pending = self.pending_batches(manifest, through)
-        last = pending.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return None
-        delta = batch_word_counts(lines, pending)
-        if self.table.last_committed() is None:
-            merged = delta
-        else:
-            current = self.table.read(COUNTS_SCHEMA)
-            old = current.select("word", F.col("cnt").alias("_old_cnt"), F.col("last_batch").alias("_old_last"))
-            joined = delta.join(old, "word", "left")
-            merged = joined.select(
-                "word",
-                (F.col("cnt") + F.coalesce("_old_cnt", F.lit(0))).alias("cnt"),
-                F.greatest("last_batch", "_old_last").alias("last_batch"),
-            )
-        self.table.upsert(int(last), merged)
-        return int(last)
-
     def run(
-        self, lines: DataFrame, manifest: DataFrame, step_batches: int | None = None, compact_every: int = 10
+        self,
+        lines: DataFrame,
+        manifest: DataFrame,
+        step_batches: int | None = None,
+        compact_every: int = 10,
+        through: int | None = None,
     ) -> None:
-        """Merge all pending batches, ``step_batches`` batch ids per step (all at once if None).
+        """Merge all pending batches (up to ``through``), ``step_batches`` batch ids per step (all at once if None).
 
         Every ``compact_every`` steps the table is compacted into a snapshot.
         """
-        steps = 0
-        while True:
-            through = None
+        files = self.pending_files(manifest, through)
+        if files.isEmpty():
+            return
+        folder = f"{self.root}/pending/r{uuid.uuid4().hex}"
+        batch_word_counts(lines, files).write.parquet(f"{folder}/counts")
+        n_files = files.groupBy(F.col("batch_id").alias("merged_batch")).agg(F.count(F.lit(1)).alias("n_files"))
+        n_files.write.parquet(f"{folder}/batches")
+        counts = self.spark.read.schema(PENDING_SCHEMA).parquet(f"{folder}/counts")
+        batches = self.spark.read.schema(MERGED_SCHEMA).parquet(f"{folder}/batches")
+
+        steps, first = 0, batches.agg(F.min("merged_batch")).first()[0]
+        while first is not None:
+            within = F.col("merged_batch") >= first
             if step_batches is not None:
-                start = self.pending_batches(manifest).agg(F.min("batch_id")).first()[0]
-                if start is None:
-                    return
-                through = int(start) + step_batches - 1
-            if self.step(lines, manifest, through) is None:
-                return
+                within = within & (F.col("merged_batch") < first + step_batches)
+            step = batches.filter(within)
+            last = step.agg(F.max("merged_batch")).first()[0]
+            self._merge(counts.filter(F.col("batch_id").between(first, last)), step, last)
             steps += 1
             if steps % compact_every == 0:
                 self.table.compact()
+            first = batches.filter(F.col("merged_batch") > last).agg(F.min("merged_batch")).first()[0]
+
+    def _merge(self, counts: DataFrame, batches: DataFrame, last: int) -> None:
+        delta = counts.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.max("batch_id").alias("last_batch"))
+        if self.table.last_committed() is not None:
+            old = self.result().select("word", F.col("cnt").alias("_old_cnt"), F.col("last_batch").alias("_old_last"))
+            delta = delta.join(old, "word", "left").select(
+                "word",
+                (F.col("cnt") + F.coalesce("_old_cnt", F.lit(0))).alias("cnt"),
+                F.greatest("last_batch", "_old_last").alias("last_batch"),
+            )
+        # Recorded first: after a stop in between, the batches are merged and recorded again.
+        recorded = self._merged.last_committed()
+        self._merged.upsert(0 if recorded is None else recorded + 1, batches)
+        self.table.upsert(last, delta)
+
+    def merged_batches(self) -> DataFrame:
+        """``(merged_batch, n_files)`` for every batch in the table."""
+        last = self.table.last_committed()
+        return self._merged.read(MERGED_SCHEMA).filter(F.col("merged_batch") <= F.lit(last))
 
     def result(self) -> DataFrame:
         """``(word, cnt, last_batch)`` after the merged batches."""
