@@ -121,18 +121,28 @@ def test_transducer_equals_the_library():
     assert [transducer.decode(i) for i in ids] == library.decode(library.encode(texts))
 
 
-def test_unigram_models_take_the_likeliest_pieces(scratch):
+@pytest.mark.parametrize(
+    ("kind", "pieces"),
+    [
+        # Unigram: "ab" + "c" is likelier than "a" + "bc".
+        (1, {"▁": -2, "a": -3, "b": -4, "c": -3, "ab": -4, "bc": -5}),
+        # BPE: no merges lead to "abca", as neither "abc" nor "bca" is a piece.
+        (2, {"bc": -1, "abca": -2, "▁": -3, "a": -4, "b": -5, "c": -6}),
+    ],
+)
+def test_small_vocabularies_equal_the_library(scratch, kind, pieces):
     model = ModelProto()
-    model.trainer_spec.model_type = 1
+    model.trainer_spec.model_type = kind
     model.normalizer_spec.remove_extra_whitespaces = False
-    # A hand-made vocabulary: "ab" + "c" is likelier than "a" + "bc".
-    for piece, score, kind in [("<unk>", 0, 2), ("▁", -2, 1), ("a", -3, 1), ("b", -4, 1), ("c", -3, 1), ("ab", -4, 1), ("bc", -5, 1)]:
-        model.pieces.add(piece=piece, score=score, type=kind)
-    path = os.path.join(scratch, "unigram.model")
+    model.normalizer_spec.add_dummy_prefix = False
+    model.pieces.add(piece="<unk>", score=0, type=2)
+    for piece, score in pieces.items():
+        model.pieces.add(piece=piece, score=score, type=1)
+    path = os.path.join(scratch, "small.model")
     with open(path, "wb") as file:
         file.write(model.SerializeToString())
     library, transducer = sentencepiece.SentencePieceProcessor(model_file=path), PieceTransducer(path)
-    texts = ["abc", "abcabc", "bcb a", "xa", "", "cab x"]
+    texts = ["abc", "abcabc", "bcb a", "xa", "", "cab x", "xabca"]
     assert [np.frombuffer(i, "<u4").tolist() for i in transducer.encode(texts)] == library.encode(texts)
 
 

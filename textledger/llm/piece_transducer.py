@@ -154,13 +154,13 @@ class PieceTransducer:
         return [self._bytes[b] for b in character.encode()] if self._bytes else [self._unknown]
 
     def _may_follow(self, before: int, piece: int) -> bool:
-        """Whether two pieces stay apart when their joined text is merged."""
-        if not self._is_bpe or before < 0:
+        """Whether two pieces stay apart when their joined text is merged; for a first piece, whether merging finds it."""
+        if not self._is_bpe:
             return True
         fits = self._fits.get((before, piece))
         if fits is None:
-            a, b = self._text[before], self._text[piece]
-            fits = self._fits[before, piece] = self._merge(a + b) == [a, b]
+            pieces = [self._text[p] for p in (before, piece) if p >= 0]
+            fits = self._fits[before, piece] = self._merge("".join(pieces)) == pieces
         return fits
 
     def _merge(self, text: str) -> list[str]:
