@@ -1,20 +1,26 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts become TF-IDF vectors over the terms that tell the two labels apart best:
-words, and the first letters of longer words, which stand for their other forms.
-A text is compared by exact cosine with a bounded set of labelled examples in an
-inverted index. The index keeps, for each term and block of examples, the
-largest weight. These maxima bound what any example of a block can score, so
-blocks that can't reach the best ones found so far are never opened, and no
-neighbour is missed. The neighbours vote, nearer ones with more weight, and the
-share of votes becomes a probability by a logistic fit on the examples
+Texts become TF-IDF vectors over all their terms: words, and the first letters of
+longer words, which stand for their other forms. Document frequencies come from
+the whole corpus. Each term's weight is multiplied by the strength of its
+association with a label among the examples (the root of chi-square), so rare
+telling words count and common ones that fit either label hardly do. A term of
+no example has no evidence and no weight.
+
+A text is compared by exact cosine with the labelled examples in an inverted
+index. Terms of many examples lie in a matrix and are multiplied for several
+texts at once. For the others, the index keeps the largest weight of each term
+in each block of examples. These maxima bound what any example of a block can
+score, so blocks that can't reach the best ones found so far are never opened,
+and no neighbour is missed. The neighbours vote, nearer ones with more weight,
+and the share of votes becomes a probability by a logistic fit on the examples
 themselves, each scored without itself.
 
-Bounds: ``MAX_EXAMPLES`` texts of either label, chosen by a hash of their key,
-and ``MAX_TERMS`` terms. Index and term statistics are therefore small whatever
-the size of the corpus; every text is scored, over its whole length.
+There are at most ``MAX_EXAMPLES`` examples of either label, chosen by a hash of
+their key, so the index has the size of their texts whatever the size of the
+corpus; every text is scored, over its whole length.
 
-Null and empty texts, and texts without any of the terms, get the probability
+Null and empty texts, and texts without a term of the examples, get the probability
 that fits no votes. Labels that are null or have no text are ignored. Without
 examples of both labels every score is the share of positive examples, or 0
 without any example. Rows come back one for one, whatever their keys.
@@ -37,13 +43,13 @@ from textledger.llm.batches import small_steps, texts_of
 from textledger.llm.storage import stored
 
 MAX_EXAMPLES = 2_000
-MAX_TERMS = 1_024
-#: Terms with less evidence of a difference between the labels (chi-square, one degree of freedom) are left out.
-MIN_CHI_SQUARE = 30.0
-MIN_TEXTS = 5
 STEM = 4
 NEIGHBOURS = 15
 BLOCK = 64
+#: Terms found in at least one of so many examples lie in the matrix.
+COMMON = 16
+#: Texts whose common terms are multiplied at once.
+TEXTS_AT_ONCE = 64
 THRESHOLD = 0.7
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -56,82 +62,115 @@ def terms_of(token: str) -> list[str]:
     return words + [w[:STEM] + "*" for w in words if len(w) > STEM]
 
 
+def _ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first``, as many as its size, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - sizes), sizes)
+
+
 @dataclass
 class ExampleIndex:
     """Block-max inverted index over unit vectors of labelled examples, with the fitted votes."""
 
     terms: dict[str, int]
-    idf: np.ndarray
+    term_weights: np.ndarray
     keys: np.ndarray
     labels: np.ndarray
-    first: np.ndarray  # of each term and block, its place in the postings
+    row: np.ndarray  # of each term in the matrix, or -1
+    matrix: np.ndarray  # weights of common terms by example
+    first: np.ndarray  # of each other term, its place in the entries
+    block: np.ndarray  # entries: the blocks with the term, their largest weight and their place in the postings
+    block_max: np.ndarray
+    posting: np.ndarray
     example: np.ndarray
     weight: np.ndarray
-    block_max: np.ndarray
     base_rate: float
     slope: float = 1.0
     shift: float = 0.0
     known: dict[str, tuple[int, ...]] = field(default_factory=dict)
 
     @classmethod
-    def build(cls, terms: list[str], idf: np.ndarray, keys: list, labels: list, vectors: list, base_rate: float) -> ExampleIndex:
+    def build(
+        cls, terms: list[str], term_weights: np.ndarray, keys: list, labels: list, vectors: list, base_rate: float
+    ) -> ExampleIndex:
         """``vectors`` has the (term numbers, weights) of each example."""
-        blocks = max(1, -(-len(keys) // BLOCK))
         example = np.repeat(np.arange(len(keys)), [len(t) for t, _ in vectors])
         term = np.concatenate([t for t, _ in vectors] or [[]]).astype(np.int64)
         weight = np.concatenate([w for _, w in vectors] or [[]]).astype(np.float64)
-        place = term * blocks + example // BLOCK
-        order = np.argsort(place, kind="stable")
-        first = np.searchsorted(place[order], np.arange(len(terms) * blocks + 1))
-        block_max = np.zeros(len(terms) * blocks)
-        np.maximum.at(block_max, place, weight)
+        common = np.flatnonzero(np.bincount(term, minlength=len(terms)) * COMMON >= max(1, len(keys)))
+        row = np.full(len(terms), -1, np.int32)
+        row[common] = np.arange(len(common))
+        matrix = np.zeros((len(common), len(keys)))
+        inside = row[term] >= 0
+        matrix[row[term[inside]], example[inside]] = weight[inside]
+
+        order = np.flatnonzero(~inside)
+        order = order[np.argsort(term[order], kind="stable")]
+        term, example, weight = term[order], example[order], weight[order]
+        blocks = max(1, -(-len(keys) // BLOCK))
+        entries, posting = np.unique(term * blocks + example // BLOCK, return_index=True)
         index = cls(
-            dict(zip(terms, range(len(terms)), strict=True)), idf, np.array(keys, np.int64), np.array(labels, np.float64),
-            first, example[order], weight[order], block_max.reshape(len(terms), blocks), base_rate,
+            dict(zip(terms, range(len(terms)), strict=True)), term_weights, np.array(keys, np.int64), np.array(labels, np.float64),
+            row, matrix, np.searchsorted(entries, np.arange(len(terms) + 1) * blocks), entries % blocks,
+            np.maximum.reduceat(weight, posting) if len(posting) else np.zeros(0), np.append(posting, len(term)),
+            example.astype(np.int32), weight, base_rate,
         )
         index._calibrate(vectors)
         return index
 
     def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and weights of a text's unit vector."""
-        counts: Counter[int] = Counter()
-        if len(self.known) > _KEPT_WORDS:
-            self.known.clear()
+        counts: dict[int, int] = {}
         for token, n in Counter(text.lower().split()).items():
-            found = self.known.get(token)
-            if found is None:
-                found = self.known[token] = tuple(self.terms[t] for t in terms_of(token) if t in self.terms)
-            for term in found:
-                counts[term] += n
-        return unit_vector(counts, self.idf)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+            for term in known_terms(token, self.terms, self.known):
+                counts[term] = counts.get(term, 0) + n
+        return unit_vector(counts, self.term_weights)
+
+    def nearest_of_each(self, vectors: list, without_itself: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for every vector; ``without_itself`` if they are the examples."""
+        for start in range(0, len(vectors), TEXTS_AT_ONCE):
+            some = vectors[start : start + TEXTS_AT_ONCE]
+            weights = np.zeros((len(some), len(self.matrix)))
+            for i, (terms, by) in enumerate(some):
+                rows = self.row[terms]
+                weights[i, rows[rows >= 0]] = by[rows >= 0]
+            for i, scores in enumerate(weights @ self.matrix):
+                yield self._nearest(*some[i], scores, start + i if without_itself else -1)
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Examples with the highest positive cosines, ties by their order, and these cosines."""
-        if not len(terms):
-            return np.zeros(0, np.int64), np.zeros(0)
-        bounds = weights @ self.block_max[terms]
+        return next(self.nearest_of_each([(terms, weights)]))
+
+    def _nearest(self, terms: np.ndarray, weights: np.ndarray, scores: np.ndarray, without: int) -> tuple[np.ndarray, np.ndarray]:
+        """``scores`` has each example's share of the cosine from common terms."""
+        others = self.row[terms] < 0
+        first = self.first[terms[others]]
+        sizes = self.first[terms[others] + 1] - first
+        entries, by = _ranges(first, sizes), np.repeat(weights[others], sizes)
+        block = self.block[entries]
+        if without >= 0:
+            scores[without] = 0
+        bounds = np.maximum.reduceat(scores, np.arange(0, len(scores), BLOCK))
+        bounds += np.bincount(block, by * self.block_max[entries], minlength=len(bounds))
         order = np.argsort(-bounds, kind="stable")
-        scores = np.zeros(len(self.keys))
-        least, at, step = 0.0, 0, 2
+        least, at, step = 0.0, 0, 8
         while at < len(order) and bounds[order[at]] > 0 and bounds[order[at]] >= least - 1e-9:
-            opened = order[at : at + step]
-            self._score(terms, weights, opened[bounds[opened] >= least - 1e-9], scores)
+            opened = np.zeros(len(bounds), bool)
+            opened[order[at : at + step]] = True
+            inside = opened[block]
+            start = self.posting[entries[inside]]
+            sizes = self.posting[entries[inside] + 1] - start
+            postings = _ranges(start, sizes)
+            scores += np.bincount(self.example[postings], np.repeat(by[inside], sizes) * self.weight[postings], minlength=len(scores))
             if without >= 0:
                 scores[without] = 0
             least = np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS] if len(scores) > NEIGHBOURS else 0.0
             at, step = at + step, step * 2
-        best = np.flatnonzero(scores >= max(least, 1e-12))
-        best = best[np.argsort(-scores[best], kind="stable")][:NEIGHBOURS]
-        return best, np.minimum(scores[best], 1.0)
-
-    def _score(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray, scores: np.ndarray) -> None:
-        """Add the exact cosines of all examples in ``blocks``."""
-        place = (terms[:, None] * self.block_max.shape[1] + blocks).ravel()
-        start, sizes = self.first[place], self.first[place + 1] - self.first[place]
-        ends = np.cumsum(sizes)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - sizes), sizes)
-        by = np.repeat(np.repeat(weights, len(blocks)), sizes)
-        scores += np.bincount(self.example[at], by * self.weight[at], minlength=len(scores))
+        best = np.flatnonzero(scores >= max(least - 1e-9, 1e-12))
+        # Sums of the same weights in another order differ in the last digits; rounded, they are ties.
+        cosines = scores[best].round(9)
+        order = np.argsort(-cosines, kind="stable")[:NEIGHBOURS]
+        return best[order], np.minimum(cosines[order], 1.0)
 
     def votes(self, near: np.ndarray, cosines: np.ndarray) -> float:
         """Log-odds of the neighbours' votes; the base rate counts as one vote at a right angle."""
@@ -145,7 +184,7 @@ class ExampleIndex:
 
     def _calibrate(self, vectors: list) -> None:
         """Logistic fit of labels to votes, weighted to the corpus's share of positive labels."""
-        x = np.array([self.votes(*self.nearest(*v, without=i)) for i, v in enumerate(vectors)])
+        x = np.array([self.votes(*near) for near in self.nearest_of_each(vectors, without_itself=True)])
         positive = self.labels.sum()
         weight = np.where(self.labels == 1, self.base_rate / positive, (1 - self.base_rate) / (len(x) - positive)) * len(x)
         # Targets short of 0 and 1 and a small penalty keep the fit finite when votes separate the labels.
@@ -162,13 +201,49 @@ class ExampleIndex:
         self.slope, self.shift = max(float(fit[0]), 1e-3), float(fit[1])
 
 
-def unit_vector(counts: dict[int, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Term numbers in order, and log-scaled counts times idf, scaled to length one."""
-    terms = np.array(sorted(counts), dtype=np.int64)
-    weights = (1 + np.log(np.array([counts[t] for t in terms.tolist()], dtype=np.float64))) * idf[terms]
+def known_terms(token: str, numbers: dict[str, int], known: dict[str, tuple[int, ...]]) -> tuple[int, ...]:
+    """The numbers of a token's terms, remembered in ``known``."""
+    found = known.get(token)
+    if found is None:
+        if len(known) > _KEPT_WORDS:
+            known.clear()
+        found = known[token] = tuple(numbers[t] for t in terms_of(token) if t in numbers)
+    return found
+
+
+def unit_vector(counts: dict[int, int], term_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Term numbers in order, and log-scaled counts times the terms' weights, scaled to length one."""
+    terms = np.fromiter(counts.keys(), np.int64, len(counts))
+    order = np.argsort(terms)
+    terms = terms[order]
+    weights = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts))[order])) * term_weights[terms]
     return terms, weights / (np.linalg.norm(weights) or 1.0)
 
 
+def document_frequencies(documents: DataFrame, terms: list[str], *, text: str) -> tuple[int, np.ndarray]:
+    """The number of all documents, and of those with each term."""
+    shared = documents.sparkSession.sparkContext.broadcast(dict(zip(terms, range(len(terms)), strict=True)))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, known = shared.value, {}
+        # The last place counts the documents.
+        found = np.zeros(len(numbers) + 1, np.int64)
+        for batch in small_steps(batches, "text"):
+            for t in texts_of(batch):
+                inside = {len(numbers)}
+                for token in set(t.lower().split()):
+                    inside.update(known_terms(token, numbers, known))
+                found[np.fromiter(inside, np.int64, len(inside))] += 1
+        term = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(found[term])], ["term", "n"])
+
+    counts = documents.select(F.col(text).alias("text")).mapInArrow(count, "term long, n long")
+    total = counts.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    frequencies = np.zeros(len(terms) + 1, np.int64)
+    frequencies[total["term"].to_numpy()] = total["n"].to_numpy()
+    return int(frequencies[-1]), frequencies[:-1]
+
+
 def learn(documents: DataFrame, labels: DataFrame, *, key: str, text: str, label: str) -> ExampleIndex | float:
     """The index of labelled examples, or the constant score where one label is missing."""
     marks = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
@@ -189,33 +264,27 @@ def learn(documents: DataFrame, labels: DataFrame, *, key: str, text: str, label
         count_terms, "key long, label int, counts map<string, long>"
     )
     examples = stored(examples, "example-terms")
-    found = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
-    if len(found) < 2:
-        return rate if found else 0.0
-
-    n, positive = float(sum(found.values())), float(found[1])
-    by_term = (
-        examples.select("label", F.explode("counts").alias("term", "n"))
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).cast("double").alias("df"), F.sum("label").cast("double").alias("df_1"))
-        .where((F.col("df") >= MIN_TEXTS) & (F.col("df") < n))
-    )
-    apart = F.col("df_1") * n - F.col("df") * positive
-    chi_square = n * apart * apart / (F.col("df") * (n - F.col("df")) * positive * (n - positive))
-    terms = (
-        by_term.withColumn("chi_square", chi_square)
-        .where(F.col("chi_square") >= MIN_CHI_SQUARE)
-        .orderBy(F.desc("chi_square"), "term")
-        .limit(MAX_TERMS)
-        .collect()
-    )
-    numbers = {r["term"]: i for i, r in enumerate(terms)}
-    idf = np.array([math.log((1 + n) / (1 + r["df"])) + 1 for r in terms])
-    # Only the chosen terms of the examples reach the driver.
-    kept = F.map_filter("counts", lambda term, _: term.isin(*numbers) if numbers else F.lit(False))
-    rows = examples.select("key", "label", kept.alias("counts")).orderBy("label", "key").collect()
-    vectors = [unit_vector({numbers[t]: c for t, c in r["counts"].items()}, idf) for r in rows]
-    return ExampleIndex.build(list(numbers), idf, [r["key"] or 0 for r in rows], [r["label"] for r in rows], vectors, rate)
+    rows = examples.orderBy("label", "key").toArrow().combine_chunks()
+    marked = rows["label"].to_numpy()
+    n, positive = len(marked), int(marked.sum())
+    if positive in (0, n):
+        return rate if n else 0.0
+
+    counts = rows["counts"].chunk(0)
+    named = counts.keys.dictionary_encode()
+    terms, numbers, times = named.dictionary.to_pylist(), named.indices.to_numpy(), counts.items.to_numpy()
+    ends = counts.offsets.to_numpy()
+    df = np.bincount(numbers, minlength=len(terms)).astype(np.float64)
+    df_1 = np.bincount(numbers, np.repeat(marked, np.diff(ends)), minlength=len(terms))
+    # A term of every example tells nothing.
+    chi_square = n * (df_1 * n - df * positive) ** 2 / (np.maximum(df * (n - df), 1) * positive * (n - positive))
+    size, frequencies = document_frequencies(documents, terms, text=text)
+    term_weights = (np.log((1 + size) / (1 + frequencies)) + 1) * np.sqrt(chi_square)
+    vectors = [
+        unit_vector(dict(zip(numbers[a:b].tolist(), times[a:b].tolist(), strict=True)), term_weights)
+        for a, b in zip(ends, ends[1:], strict=False)
+    ]
+    return ExampleIndex.build(terms, term_weights, [k or 0 for k in rows["key"].to_pylist()], marked.tolist(), vectors, rate)
 
 
 def score_texts(documents: DataFrame, model: ExampleIndex | float, *, key: str, text: str) -> DataFrame:
@@ -224,7 +293,7 @@ def score_texts(documents: DataFrame, model: ExampleIndex | float, *, key: str,
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_steps(batches, "text"):
-            results = [_score_one(shared.value, t) for t in texts_of(batch)]
+            results = _score_all(shared.value, texts_of(batch))
             columns = [batch.column("key"), pa.array([s for s, _ in results], pa.float64()), pa.array([e for _, e in results], _EVIDENCE)]
             yield pa.RecordBatch.from_arrays(columns, ["key", "score", "evidence"])
 
@@ -238,7 +307,7 @@ def drop_toxic(documents: DataFrame, model: ExampleIndex | float, *, text: str,
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_steps(batches, text):
-            yield batch.filter(pa.array([_score_one(shared.value, t)[0] < threshold for t in texts_of(batch, text)], pa.bool_()))
+            yield batch.filter(pa.array([s < threshold for s, _ in _score_all(shared.value, texts_of(batch, text))], pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)
 
@@ -247,11 +316,13 @@ EVIDENCE = "evidence array<struct<key: long, cosine: double, label: int>>"
 _EVIDENCE = pa.list_(pa.struct([("key", pa.int64()), ("cosine", pa.float64()), ("label", pa.int32())]))
 
 
-def _score_one(model: ExampleIndex | float, text: str) -> tuple[float, list[dict]]:
+def _score_all(model: ExampleIndex | float, texts: list[str]) -> list[tuple[float, list[dict]]]:
     if isinstance(model, float):
-        return model, []
-    near, cosines = model.nearest(*model.vector(text))
-    evidence = [
-        {"key": int(model.keys[i]), "cosine": float(c), "label": int(model.labels[i])} for i, c in zip(near[:3], cosines, strict=False)
-    ]
-    return model.score(model.votes(near, cosines)), evidence
+        return [(model, []) for _ in texts]
+    results = []
+    for near, cosines in model.nearest_of_each([model.vector(t) for t in texts]):
+        evidence = [
+            {"key": int(model.keys[i]), "cosine": float(c), "label": int(model.labels[i])} for i, c in zip(near[:3], cosines, strict=False)
+        ]
+        results.append((model.score(model.votes(near, cosines)), evidence))
+    return results
