@@ -3,9 +3,12 @@
 Known forms are assignments to password-like names, access key ids and long
 hexadecimal strings. Beyond these, a tokenizer tells random strings from words:
 its vocabulary covers language with long tokens, so a run of letters, digits and
-signs that takes a token for every two characters or fewer is random. Digests of
-the common lengths, UUIDs and plain numbers or names are not secrets by
-themselves and are left out of this test.
+signs that takes a token for every two characters or fewer is random. Readable
+text joined to a random string, as in a path or before ``=``, would hide it. So
+known forms are cut out of a run first, and where the rest isn't random as a
+whole, its stretches between words and numbers are tested. Digests of the common
+lengths, UUIDs and plain numbers or names are not secrets by themselves and are
+left out of this test.
 
 A null text is an empty one and has no secrets. Only the key and the text are
 read; rows come back one for one, so null or repeated keys do no harm.
@@ -41,10 +44,14 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RANDOM},}}")
 # Hexadecimal digests (MD5 to SHA-512), UUIDs.
-_KNOWN = re.compile(
+_IDS = (
     r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
-    r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12})\Z"
+    r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12})"
 )
+_KNOWN = re.compile(rf"{_IDS}\Z")
+_PIECE = re.compile(rf"(?P<id>(?<![A-Za-z0-9]){_IDS}(?![A-Za-z0-9]))|[A-Za-z0-9]+")
+#: Shorter pieces of random strings can be as token-efficient as words; they count as words only if all letters.
+_MIXED_WORD = 8
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SPANS = "spans array<struct<kind: string, start: int, end: int, value_start: int>>"
@@ -72,13 +79,51 @@ def find_spans(text: str, ranks: str) -> list[Span]:
     found = [Span(ASSIGN, *m.span(), m.start(2)) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [Span(ACCESS, *m.span(), m.start()) for m in _ACCESS.finditer(text)]
     found += [Span(HEX, *m.span(), m.start()) for m in _HEX.finditer(text)]
-    known = list(found)
+    known = sorted((s.start, s.end) for s in found)
     for m in _RUN.finditer(text):
-        if all(m.end() <= s.start or s.end <= m.start() for s in known) and _is_random(m[0], ranks):
-            found.append(Span(RANDOM, *m.span(), m.start()))
+        for start, end in _outside(known, *m.span()):
+            found += [Span(RANDOM, start + a, start + b, start + a) for a, b in _random_parts(text[start:end], ranks)]
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
+def _outside(spans: list[tuple[int, int]], start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The parts from ``start`` to ``end`` that no span (in order) covers."""
+    for first, last in spans:
+        if last > start and first < end:
+            if first > start:
+                yield start, first
+            start = last
+    if start < end:
+        yield start, end
+
+
+def _random_parts(run: str, ranks: str) -> list[tuple[int, int]]:
+    """Where a run is random: all of it, or else stretches between its words, numbers and known ids."""
+    if len(run) < MIN_RANDOM or not re.search("[0-9]", run):
+        return []
+    if _is_random(run, ranks):
+        return [(0, len(run))]
+    stretches, is_open = [], False
+    for piece in _PIECE.finditer(run):
+        if piece["id"] or _is_plain(piece[0], ranks):
+            is_open = False
+        else:
+            start = stretches.pop()[0] if is_open else piece.start()
+            stretches.append((start, piece.end()))
+            is_open = True
+    return [(a, b) for a, b in stretches if b - a >= MIN_RANDOM and _is_random(run[a:b], ranks)]
+
+
+def _is_plain(piece: str, ranks: str) -> bool:
+    """Whether a piece without signs is a number or made of words."""
+    if piece.isdigit():
+        return True
+    if not piece.isalpha() and len(piece) < _MIXED_WORD:
+        return False
+    tokens = len(_encoding(ranks).encode_ordinary(piece))
+    return tokens == 1 or len(piece) > MAX_CHARS_PER_TOKEN * tokens
+
+
 def _is_random(run: str, ranks: str) -> bool:
     if _KNOWN.match(run) or run.isalpha() or not re.search("[0-9]", run) or not re.search("[A-Za-z]", run):
         return False
