@@ -66,5 +66,12 @@ def test_topics_separate_files_about_different_subjects(spark):
         assert {words for path, (_, words) in main.items() if path[0] == str(s)} == {frozenset(subjects[s].split())}
 
 
-def test_a_corpus_without_shared_words_has_no_topics(spark):
-    assert topics.file_topics(_lines(spark, "alone")).count() == 0
+def test_every_file_with_words_has_topics(spark):
+    # "rare" shares no word with another file; "the" is in all the others.
+    rows = [(f"f{n}", 0, f"the fish{n % 3}") for n in range(6)] + [("rare", 0, "alone"), ("blank", 0, " ")]
+    mixes = topics.file_topics(spark.createDataFrame(rows, LINES), topics=2, iterations=2).collect()
+    total = {}
+    for row in mixes:
+        total[row.path] = total.get(row.path, 0) + row.weight
+    assert total.keys() == {"rare", *(f"f{n}" for n in range(6))} and all(abs(t - 1) < 1e-9 for t in total.values())
+    assert topics.file_topics(_lines(spark, " ")).count() == 0
