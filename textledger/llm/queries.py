@@ -18,6 +18,7 @@ from textledger.llm import (
     packing,
     piece_transducer,
     quality,
+    resampling,
     secret_scan,
     simhash,
     token_counts,
@@ -211,3 +212,20 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus(spark, data_dir, "documents")
     encoded = piece_transducer.encode_texts(documents, tokenizer_file("piece_bpe_32k.model"), key="doc_id", text="text")
     return encoded.drop("ids").withColumnRenamed("key", "doc_id")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, preferring those that read like the benchmark texts.
+
+    Returns doc_id, n_features, weight, score and rank (null for documents not drawn).
+    """
+    drawn = resampling.resample(
+        read_corpus(spark, data_dir, "documents"),
+        read_corpus(spark, data_dir, "benchmark"),
+        key="doc_id",
+        text="text",
+        target_text="text",
+        percent=10,
+        seed=2024,
+    )
+    return drawn.withColumnRenamed("key", "doc_id")
