@@ -35,6 +35,7 @@ _PARTS = {
 }
 # Byte-level models write bytes that don't print as the characters from U+0100 on.
 _BYTE_SIGNS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+_SPACE_SIGN = chr(_BYTE_SIGNS[ord(" ")])
 
 # A space between white space and white space (or the end) belongs to a longer run.
 _WITHIN_RUN = re.compile(r"\s (?:\s|\Z)")
@@ -82,7 +83,8 @@ class TextEncoder:
         config = json.loads(content)
         self._rule = space_rule(config)
         self._lead = " " if self._rule == KEEPS_SPACES else ""
-        self._specials = [t["content"] for t in config.get("added_tokens") or []]
+        specials = [re.escape(t["content"]) for t in config.get("added_tokens") or []]
+        self._special = re.compile("|".join(specials) or r"(?!)")
         self._id_bytes = [i.to_bytes(4, "little") for i in range(self._library.get_vocab_size())]
         self._model = self._library.model
         self._pieces, self._parts = PieceMemo(self._encode_piece, most=400_000), PieceMemo(self.merge, most=250_000)
@@ -98,13 +100,20 @@ class TextEncoder:
 
     def split(self, piece: str) -> list[str] | None:
         """The stretches of a piece that are merged on their own, or None if only the library can tell."""
-        if self._rule == UNKNOWN or not _LATIN.fullmatch(piece) or any(s in piece for s in self._specials):
+        if self._rule == UNKNOWN or self._special.search(piece):
+            return None
+        if piece.isascii() and piece.isalpha():
+            return [piece.lower() if self._rule == DROPS_SPACES else self._lead + piece]
+        if not _LATIN.fullmatch(piece):
             return None
         return _PARTS[self._rule].findall(piece.lower() if self._rule == DROPS_SPACES else self._lead + piece)
 
     def merge(self, part: str) -> bytes:
         """Ids of a stretch from ``split``, by the library's model alone."""
-        signs = part if part.isascii() and part.isalnum() else part.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        if part.isascii() and part.lstrip(" ").isalnum():
+            signs = part.replace(" ", _SPACE_SIGN)
+        else:
+            signs = part.encode().decode("latin-1").translate(_BYTE_SIGNS)
         known = self._id_bytes
         return b"".join([known[t.id] for t in self._model.tokenize(signs)])
 

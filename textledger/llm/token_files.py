@@ -39,6 +39,7 @@ BLOCK_IDS = 1_000_000
 #: Blocks that a task reads on average.
 TASK_BLOCKS = 8
 _NO_KEY = np.iinfo(np.int64).min
+_ENCODED = "key long, n long, ids binary, counts binary"
 _BLOCKS = "file int, block int, offset long, bytes long, n_docs long, n_ids long"
 
 
@@ -49,20 +50,26 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, *, key:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = text_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        total = np.zeros(0, dtype=np.int64)
         for batch in small_steps(batches, "text"):
             ids = [i + end for i in encoder.encode(texts_of(batch))]
+            total = _added(total, np.bincount(np.frombuffer(b"".join(ids), "<u4")))
             packed = [_pack(i) for i in ids]
+            sizes = pa.array([len(i) // 4 for i in ids], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(packed, pa.binary())],
-                ["key", "n", "ids"],
+                [batch.column("key"), sizes, pa.array(packed, pa.binary()), pa.nulls(len(ids), pa.binary())], _names(_ENCODED)
             )
+        # A task's last row holds no document but how often each id occurred.
+        last = [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([total.tobytes()])]
+        yield pa.RecordBatch.from_arrays(last, _names(_ENCODED))
 
     documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(
-        encode, "key long, n long, ids binary"
+        encode, _ENCODED
     ).write.option("compression", "none").parquet(encoded)
-    ids = spark.read.parquet(encoded)
+    rows = spark.read.schema(_ENCODED).parquet(encoded)
+    ids = rows.where("counts IS NULL").drop("counts")
 
-    counts = _id_counts(ids)
+    counts = _id_counts(rows.where("counts IS NOT NULL").select("counts"))
     lengths = code_lengths(counts, min(MAX_BITS, max(16, int(len(counts)).bit_length() + 1)))
     write_file(f"{folder}/codebook.bin", [lengths.tobytes()])
 
@@ -130,26 +137,32 @@ def _read_block(book: Codebook, path: str, row: dict) -> pa.RecordBatch:
     )
 
 
-def _id_counts(ids: DataFrame) -> np.ndarray:
-    """How often each id occurs; the result is as long as the vocabulary."""
+def _id_counts(parts: DataFrame) -> np.ndarray:
+    """How often each id occurs, from the counts of all tasks; the result is as long as the vocabulary."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
-        for batch in small_steps(batches, "ids"):
-            runs = [_unpack(i, n) for i, n in zip(batch.column("ids").to_pylist(), batch.column("n").to_pylist(), strict=True)]
-            found = np.bincount(np.concatenate(runs), minlength=len(total))
-            found[: len(total)] += total
-            total = found
+        for batch in batches:
+            for part in batch.column("counts").to_pylist():
+                total = _added(total, np.frombuffer(part, np.int64))
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["id", "n"])
 
-    rows = ids.select("ids", "n").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n")).collect()
+    rows = parts.mapInArrow(add, "id long, n long").groupBy("id").agg(F.sum("n")).collect()
     counts = np.zeros(max((r[0] for r in rows), default=0) + 1, dtype=np.int64)
     for at, n in rows:
         counts[at] = n
     return counts
 
 
+def _added(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The sum of two counts of different lengths."""
+    a, b = sorted((a, b), key=len)
+    total = b.astype(np.int64)
+    total[: len(a)] += a
+    return total
+
+
 def _whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Keys, sizes and ids of runs of documents with about ``BLOCK_IDS`` ids."""
     keys, runs, held = [], [], 0
