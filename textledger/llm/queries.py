@@ -128,9 +128,9 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def group_near_duplicates(documents: DataFrame) -> DataFrame:
+def group_near_duplicates(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """``simhash.near_duplicates`` with the corpus parameters: three-word shingles, two bits."""
-    return simhash.near_duplicates(documents, key="doc_id", text="text", shingle=3, radius=2)
+    return simhash.near_duplicates(documents, key=key, text="text", shingle=3, radius=2)
 
 
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ whole, its stretches between words and numbers are tested. Digests of the common
 lengths, UUIDs and plain numbers or names are not secrets by themselves and are
 left out of this test.
 
-A null text is an empty one and has no secrets. Only the key and the text are
+A null text is an empty one and has no secrets; a long one is scanned whole. Only the key and the text are
 read; rows come back one for one, so null or repeated keys do no harm.
 """
 
@@ -52,6 +52,8 @@ _KNOWN = re.compile(rf"{_IDS}\Z")
 _PIECE = re.compile(rf"(?P<id>(?<![A-Za-z0-9]){_IDS}(?![A-Za-z0-9]))|[A-Za-z0-9]+")
 #: Shorter pieces of random strings can be as token-efficient as words; they count as words only if all letters.
 _MIXED_WORD = 8
+#: A letter and a digit, or enough letters in a row: single letters between signs are a list.
+_MAY_BE_RANDOM = re.compile(rf"[A-Za-z](?=.*[0-9])|[0-9](?=.*[A-Za-z])|[A-Za-z]{{{_MIXED_WORD}}}")
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SPANS = "spans array<struct<kind: string, start: int, end: int, value_start: int>>"
@@ -99,7 +101,7 @@ def _outside(spans: list[tuple[int, int]], start: int, end: int) -> Iterator[tup
 
 def _random_parts(run: str, ranks: str) -> list[tuple[int, int]]:
     """Where a run is random: all of it, or else stretches between its words, numbers and known ids."""
-    if len(run) < MIN_RANDOM or not re.search("[0-9]", run):
+    if len(run) < MIN_RANDOM:
         return []
     if _is_random(run, ranks):
         return [(0, len(run))]
@@ -125,7 +127,7 @@ def _is_plain(piece: str, ranks: str) -> bool:
 
 
 def _is_random(run: str, ranks: str) -> bool:
-    if _KNOWN.match(run) or run.isalpha() or not re.search("[0-9]", run) or not re.search("[A-Za-z]", run):
+    if _KNOWN.match(run) or not _MAY_BE_RANDOM.search(run):
         return False
     return len(run) <= MAX_CHARS_PER_TOKEN * len(_encoding(ranks).encode_ordinary(run))
 

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyarrow import fs as pafs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,9 +55,15 @@ def byte_ranges(spark: SparkSession, pattern: str, range_bytes: int) -> DataFram
     """``(path, size, start, stop)`` for every range of every file that matches ``pattern``.
 
     Only file names and sizes are read. Ranges are spread over as many tasks as
-    there are ranges, a number that adaptive execution leaves alone.
+    there are ranges, a number that adaptive execution leaves alone. No matching file gives no ranges.
     """
-    files = spark.read.format("binaryFile").load(pattern).where("length > 0").select("path", "length")
+    try:
+        found = spark.read.format("binaryFile").load(pattern)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "path string, size long, start long, stop long")
+    files = found.where("length > 0").select("path", "length")
     ranges = files.select(
         "path",
         F.col("length").alias("size"),

@@ -15,7 +15,7 @@ its own archives.
 
 Nulls: a null payload is an empty one, a null id or address is left out of the
 record and comes back null. A record with a null id is a response. Rows that
-repeat an id and a payload are all responses. No rows give no archive and an
+repeat an id and a payload are all responses. A payload is held in memory whole. No rows give no archive and an
 empty result.
 """
 
@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from textledger.llm.batches import small_steps
 from textledger.llm.storage import byte_ranges, filesystem, write_file
+from textledger.operators.joins import spread_join
 
 _MAGIC = b"\x1f\x8b\x08"
 _READ = 1 << 20
@@ -73,7 +74,8 @@ def write_archives(
         .where("n > 1")
         .drop("n")
     )
-    planned = rows.join(shared, "digest", "left").select(
+    # Copies of a very common payload are dealt over several tasks and so over several archives.
+    planned = spread_join(rows, shared, "digest", spread_by="record_id", how="left").select(
         F.col("record_id").cast("string"),
         F.col("target_uri").cast("string"),
         "payload",
