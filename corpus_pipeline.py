@@ -27,10 +27,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    groups = queries.group_near_duplicates(docs)
-    repeats = groups.where("key != component").select(F.col("key").alias("doc_id"))
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """One document of every group of near duplicates, also where ids are missing or repeated."""
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    # Written once, so that a row has the same number wherever it is read.
+    numbered = stored(numbered, "numbered-documents")
+    groups = queries.group_near_duplicates(numbered.select("row", "document.text"), key="row")
+    repeats = groups.where("key != component").select(F.col("key").alias("row"))
+    return numbered.join(repeats, "row", "left_anti").select("document.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
