@@ -73,11 +73,16 @@ def test_copies_of_a_common_payload_fill_several_archives(spark, scratch):
     rows = spark.range(4000).selectExpr("id", "'u' AS url", "if(id % 2 = 0, 'same', string(id)) AS body")
     folder = os.path.join(scratch, "archives")
     args = {"record_id": F.col("id"), "target_uri": F.col("url"), "payload": F.encode("body", "UTF-8")}
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Small tables would be broadcast, and small partitions merged into one.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         queries.warc.write_archives(rows.repartition(4), folder, **args)
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for name, value in before.items():
+            spark.conf.set(name, value)
     files = [os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".warc.gz")]
     revisits = [queries.warc.read_archives(spark, f).where("record_type = 'revisit'").count() for f in files]
     assert sum(revisits) == 1999 and max(revisits) < 1500
