@@ -30,6 +30,9 @@ DEFAULT_CHUNK_LINES = 4096
 # a file of 3e11 lines.
 CHUNKS_PER_GROUP = 4096
 
+# Words per block where runs of words are compared across line breaks.
+BLOCK_WORDS = 1024
+
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
@@ -86,6 +89,14 @@ def dense_line_index(chunked: DataFrame, name: str = "idx", chunks_per_group: in
     in_chunk = Window.partitionBy("path", "chunk").orderBy("line_no")
     local = chunked.withColumn("_local", F.row_number().over(in_chunk) - 1)
     sizes = chunked.groupBy("path", "chunk").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = _chunk_offsets(sizes, chunks_per_group)
+    return local.join(offsets, ["path", "chunk"]).select(
+        "path", "line_no", (F.col("_offset") + F.col("_local")).alias(name), "line"
+    )
+
+
+def _chunk_offsets(sizes: DataFrame, chunks_per_group: int) -> DataFrame:
+    """``(path, chunk, _offset)``: the sum of ``_rows`` over the file's earlier chunks."""
     grouped = sizes.withColumn("_group", _chunk_group(chunks_per_group))
     in_group = Window.partitionBy("path", "_group").orderBy("chunk")
     chunk_offsets = grouped.withColumn("_in_group", F.sum("_rows").over(in_group) - F.col("_rows"))
@@ -94,12 +105,35 @@ def dense_line_index(chunked: DataFrame, name: str = "idx", chunks_per_group: in
     group_offsets = group_sizes.select(
         "path", "_group", (F.sum("_group_rows").over(by_group) - F.col("_group_rows")).alias("_before_group")
     )
-    offsets = chunk_offsets.join(group_offsets, ["path", "_group"]).select(
+    return chunk_offsets.join(group_offsets, ["path", "_group"]).select(
         "path", "chunk", (F.col("_before_group") + F.col("_in_group")).alias("_offset")
     )
-    return local.join(offsets, ["path", "chunk"]).select(
-        "path", "line_no", (F.col("_offset") + F.col("_local")).alias(name), "line"
-    )
+
+
+def word_blocks(lines: DataFrame, overlap: int, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``(path, block, words)``: each file's words in order, cut into blocks of ``block_words``.
+
+    A block also holds the ``overlap`` words that follow it, so that every run of up to ``overlap + 1`` words lies
+    whole in the block of its first word. A word's place in its file is its block's number times ``block_words`` plus
+    its place in the block. No block outgrows ``block_words + overlap`` words, however long a line or a file is.
+    """
+    worded = chunked_line_words(lines)
+    earlier = Window.partitionBy("path", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    local = worded.withColumn("_before", F.coalesce(F.sum("n_words").over(earlier), F.lit(0)))
+    sizes = worded.groupBy("path", "chunk").agg(F.sum("n_words").alias("_rows"))
+    placed = local.join(_chunk_offsets(sizes, CHUNKS_PER_GROUP), ["path", "chunk"]).where("n_words > 0")
+    first = F.col("_offset") + F.col("_before")
+    placed = placed.select("path", F.col("words.word").alias("words"), first.alias("_first"), (first + F.col("n_words")).alias("_end"))
+    size = F.lit(block_words).cast("long")
+    div = lambda position: F.call_function("div", position, size)
+    blocks = F.sequence(div(F.greatest(F.col("_first") - overlap, F.lit(0))), div(F.col("_end") - 1))
+    dealt = placed.select("*", F.explode(blocks).alias("block"))
+    start = F.greatest("_first", F.col("block") * size)
+    stop = F.least("_end", (F.col("block") + 1) * size + overlap)
+    part = F.slice("words", (start - F.col("_first") + 1).cast("int"), (stop - start).cast("int"))
+    parts = dealt.where(stop > start).select("path", "block", F.struct(start.alias("at"), part.alias("words")).alias("_part"))
+    joined = parts.groupBy("path", "block").agg(F.sort_array(F.collect_list("_part")).alias("_parts"))
+    return joined.select("path", "block", F.flatten("_parts.words").alias("words"))
 
 
 def _window_links(line_words_df: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textledger.session import scratch_path
+
 LINE_COLUMNS = ("path", "line_no", "line")
 
 
@@ -42,3 +44,13 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def drop_copies(rows: DataFrame) -> DataFrame:
     """Distinct rows of a table keyed by ``(path, line_no)``, deduplicated after one shuffle on that key."""
     return rows.repartition("path", "line_no").distinct()
+
+
+def kept_table(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, written once to the shared checkpoint folder and read from there.
+
+    For results that several later steps use: a lost executor costs no recomputation, and the planner knows the size.
+    """
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
