@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
-from textledger.plans import distinctive_words, tax, topics, voters
+from textledger.plans import deliveries, distinctive_words, precincts, tax, topics, voters
 
 LINES = "path string, line_no bigint, line string"
 
@@ -20,6 +21,49 @@ def test_amounts_of_any_other_form_are_skipped(spark):
     assert found == {"AL": ("00501", 8, 5.0, 0.625, 6), "AK": ("9", 0, 7.0, None, 0)}
 
 
+def test_amounts_of_any_length_add_up_exactly(spark):
+    amounts = {
+        "a": ["123456789012345678901", "-123456789012345678900"],
+        "b": ["99999999999999999999.5"] * 2,
+        "c": ["0." + "0" * 30 + "1", "-0." + "0" * 30 + "4", "+2", "-2"],
+        "d": ["-0.5", "-00012.25"],
+        "e": ["9" * 400],
+        "f": ["0.1"] * 10 + ["1e3"],
+        "g": ["x"],
+        "h": ["0", "-0.0"],
+    }
+    rows = [f"1,AL,{code},1,1,0,{amount}" for code, values in amounts.items() for amount in values]
+    found = {r.zipcode: (r.amount, r.returns, r.skipped) for r in tax.zipcode_amounts(_lines(spark, *rows)).collect()}
+    wanted = {"a": 1.0, "b": 2e20 - 1, "c": -3e-31, "d": -12.75, "e": float("inf"), "f": 1.0, "g": 0.0, "h": 0.0}
+    assert {code: f[0] for code, f in found.items()} == wanted
+    assert (found["f"][1:], found["g"][1:]) == ((10, 1), (0, 1))
+
+
+def test_history_takes_in_files_whenever_they_landed(spark, scratch):
+    days = [dt.datetime(2026, 1, day) for day in range(1, 5)]
+    files = {"a": (days[0], "7,P,C,1"), "d": (days[3], "7,P,C,1"), "b": (days[3], "7,P,C,9"), "c": (days[1], "7,P,C,2")}
+    lines = spark.createDataFrame([(path, 1, line) for path, (_, line) in files.items()], LINES)
+    history = precincts.PrecinctHistory(spark, scratch)
+    announced, found = [], []
+    for path, (landed, _) in files.items():
+        announced.append((path, landed, "voters"))
+        manifest = spark.createDataFrame(announced, "path string, landed_at timestamp, dataset string")
+        assert history.take_in(lines, manifest) and not history.take_in(lines, manifest)
+        found.append(sorted((r.valid_from.day, r.voters, r.valid_to and r.valid_to.day) for r in history.read().collect()))
+    # "b" landed with "d" but comes first by path; "c" parts two equal states.
+    assert found == [[(1, 1, None)], [(1, 1, None)], [(1, 1, None)], [(1, 1, 2), (2, 2, 4), (4, 1, None)]]
+
+
+def test_bursts_end_after_a_pause_of_over_six_hours(spark):
+    start, hours = dt.datetime(2026, 1, 1, 22), dt.timedelta(hours=6)
+    moment = dt.timedelta(microseconds=1)
+    rows = [("s", start, "f", 1), ("s", start + hours, "f", None), ("s", start + 2 * hours + moment, "g", None), ("t", start, "f", 5)]
+    table = spark.createDataFrame([(*r, "corpus") for r in rows], "sender string, landed_at timestamp, path string, size_bytes long, dataset string")
+    found = sorted(tuple(r) for r in deliveries.delivery_bursts(table).collect())
+    late = start + 2 * hours + moment
+    assert found == [("s", start, start + hours, 2, 1, 1), ("s", late, late, 1, 1, None), ("t", start, start, 1, 1, 5)]
+
+
 def test_counts_are_suspect_beyond_three_quartile_distances(spark):
     counts = [100] * 3 + [200] * 3 + [500, 501, -1, 2**63 - 1, -(2**63)]
     rows = [f"7,P,C,{n}" for n in counts] + ["8,P,C,-5", "9,P,C,1"]

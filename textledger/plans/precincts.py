@@ -5,10 +5,9 @@ valid line of the files first delivered at that time (greatest path, then line
 number). A state equal to the one before adds nothing; any other starts a new
 version and ends the one before.
 
-Files are taken in by landing time. A later run reads only files that landed
-after the last one taken in, and compares them with the open versions of the
-precincts they name. A file that is announced only after later ones were taken
-in is therefore left out; start a new history to include it.
+A later run reads only files that no run has taken in, whenever they landed, and
+rebuilds the versions of the precincts they name. For this, the table also keeps
+the states that start no version: a state that lands late may part two equal ones.
 """
 
 from __future__ import annotations
@@ -19,12 +18,14 @@ from pyspark.sql import functions as F
 from textledger.operators import records
 from textledger.operators.joins import spread_join
 from textledger.plans import voters
+from textledger.sources.tables import kept_table
 from textledger.streaming.keyed_table import KeyedTable
 
 PRECINCT = ["county", "precinct"]
 HISTORY_COLUMNS = [*PRECINCT, "district", "voters", "valid_from", "valid_to"]
-HISTORY_SCHEMA = (
-    "county string, precinct string, valid_from timestamp, district string, voters bigint, valid_to timestamp"
+STATE_SCHEMA = (
+    "county string, precinct string, valid_from timestamp, district string, voters bigint, path string, line_no bigint, "
+    "valid_to timestamp, starts_version boolean"
 )
 
 
@@ -34,49 +35,55 @@ def first_landings(manifest: DataFrame) -> DataFrame:
 
 
 def precinct_states(lines: DataFrame, landings: DataFrame) -> DataFrame:
-    """``(county, precinct, valid_from, district, voters)``: one state per precinct and landing time.
-
-    Copies of a line agree, so the maximum needs no deduplication first.
-    """
+    """``(county, precinct, valid_from, district, voters, path, line_no)``: every valid line with its file's landing time."""
     dated = spread_join(records.voter_records(lines), landings, "path", "line_no")
-    last = F.max_by(F.struct("district", "voters"), F.struct("path", "line_no")).alias("state")
-    states = dated.groupBy(*PRECINCT, F.col("landed_at").alias("valid_from")).agg(last)
-    return states.select(*PRECINCT, "valid_from", "state.district", "state.voters")
+    return dated.select(*PRECINCT, F.col("landed_at").alias("valid_from"), "district", "voters", "path", "line_no")
 
 
 def versions(states: DataFrame) -> DataFrame:
-    """States that differ from the precinct's state before, each with the time when the next one starts."""
+    """One state per precinct and landing time, whether it starts a version, and when the next version starts.
+
+    Copies of a line agree, so the maximum needs no deduplication first.
+    """
+    last = F.max_by(F.struct("district", "voters", "path", "line_no"), F.struct("path", "line_no")).alias("state")
+    single = states.groupBy(*PRECINCT, "valid_from").agg(last).select(*PRECINCT, "valid_from", "state.*")
     in_order = Window.partitionBy(*PRECINCT).orderBy("valid_from")
     state = F.struct("district", "voters")
-    changed = states.withColumn("_before", F.lag(state).over(in_order)).where(~state.eqNullSafe(F.col("_before")))
-    return changed.withColumn("valid_to", F.lead("valid_from").over(in_order)).select(*HISTORY_COLUMNS)
+    starts = ~state.eqNullSafe(F.lag(state).over(in_order))
+    flagged = single.withColumn("starts_version", starts)
+    later = in_order.rowsBetween(1, Window.unboundedFollowing)
+    return flagged.withColumn("valid_to", F.min(F.when(F.col("starts_version"), F.col("valid_from"))).over(later))
 
 
 class PrecinctHistory:
-    """The history table under ``root``; each run takes in the files that landed since the last."""
+    """The history table under ``root``; each run takes in the files that none has taken in before."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, root, [*PRECINCT, "valid_from"])
+        self.states = KeyedTable(spark, root + "/states", [*PRECINCT, "valid_from"])
+        self.files = KeyedTable(spark, root + "/files", ["path"])
 
     def take_in(self, lines: DataFrame, manifest: DataFrame) -> bool:
-        """Add all files that landed after the last run; False if there are none."""
-        landings = first_landings(manifest)
-        done = self.table.last_committed()
-        if done is not None:
-            landings = landings.where(F.unix_micros("landed_at") > done)
-        newest = landings.agg(F.max(F.unix_micros("landed_at"))).first()[0]
-        if newest is None:
+        """Add all new files that are announced and have lines; False if there are none.
+
+        A run that stops before it has listed its files is repeated by the next one, with the same result.
+        """
+        arrived = first_landings(manifest).join(lines.select("path").distinct(), "path", "left_semi")
+        new = kept_table(arrived.join(self.files.read("path string, landed_at timestamp"), "path", "left_anti"), "new-files")
+        if new.isEmpty():
             return False
-        states = precinct_states(lines, landings)
-        if done is not None:
-            known = self.table.read(HISTORY_SCHEMA).where("valid_to IS NULL")
+        states = precinct_states(lines, new)
+        if self.states.last_committed() is not None:
+            known = self.states.read(STATE_SCHEMA)
             named = known.join(states.select(*PRECINCT).distinct(), PRECINCT, "left_semi")
-            states = states.unionByName(named.drop("valid_to"))
-        return self.table.upsert(newest, versions(states))
+            states = states.unionByName(named.select(*states.columns))
+        for table, rows in ((self.states, versions(states)), (self.files, new)):
+            last = table.last_committed()
+            table.upsert(0 if last is None else last + 1, rows)
+        return True
 
     def read(self) -> DataFrame:
         """``(county, precinct, district, voters, valid_from, valid_to)``; the current version has no ``valid_to``."""
-        return self.table.read(HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
+        return self.states.read(STATE_SCHEMA).where("starts_version").select(*HISTORY_COLUMNS)
 
 
 def precinct_history(spark: SparkSession, lines: DataFrame, manifest: DataFrame, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ order, as the written output lines sort, so ``AL,10`` precedes ``AL,2``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textledger.functions.fields import composite_key, field, split_fields
@@ -105,27 +105,82 @@ def n1_truncation_loss(lines: DataFrame) -> DataFrame:
     return sums.withColumn("loss", F.col("exact_total") - F.col("total").cast("double"))
 
 
+#: Digits of an amount that are added together; the sums of many billion such groups fit 64 bits.
+_GROUP_DIGITS = 8
+_GROUP = 10**_GROUP_DIGITS
+
+
 def zipcode_amounts(lines: DataFrame) -> DataFrame:
     """``(state, zipcode, returns, amount, mean_amount, skipped)``: returns and amounts per ZIP code.
 
-    Amounts are plain decimal text in field 6, summed exactly to 18 decimal
-    places. Records whose amount is missing, of another form or of more than 20
-    digits before the point count in ``skipped`` alone.
+    Amounts are plain decimal text in field 6 with any number of digits, summed exactly. Records whose amount is
+    missing or of another form count in ``skipped`` alone.
     """
     text = field(split_fields(F.col("line")), 6)
-    amount = F.when(text.rlike("\\A[+-]?[0-9]+(\\.[0-9]+)?\\z"), text.try_cast("decimal(38,18)"))
+    amount = F.when(text.rlike("\\A[+-]?[0-9]+(\\.[0-9]+)?\\z"), text)
     valid = records.classify_tax_lines(lines).where(F.col("reason").isNull())
     recs = drop_copies(valid.select("path", "line_no", "state", "zipcode", "n1", amount.alias("amount")))
-    known = F.col("amount").isNotNull()
-    sums = recs.groupBy("state", "zipcode").agg(
-        F.coalesce(F.sum(F.when(known, F.col("n1"))), F.lit(0)).alias("returns"),
-        F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("amount"),
-        F.count_if(~known).alias("skipped"),
+    # Digit groups are summed by their place value and put together at the end.
+    parts = recs.select("state", "zipcode", "n1", F.posexplode_outer(_digit_groups(F.col("amount"))).alias("i", "part"))
+    sums = parts.groupBy("state", "zipcode", "part.place").agg(
+        F.sum("part.value").alias("value"),
+        F.sum(F.when(F.col("i") == 0, F.col("n1"))).alias("returns"),
+        F.count_if(F.col("i").isNull()).alias("skipped"),
+    )
+    sums = sums.groupBy("state", "zipcode").agg(
+        F.coalesce(F.sum("returns"), F.lit(0)).alias("returns"),
+        _joined_groups(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "value")))).alias("amount"),
+        F.sum("skipped").alias("skipped"),
     )
     mean = F.when(F.col("returns") != 0, F.col("amount") / F.col("returns"))
     return sums.select("state", "zipcode", "returns", "amount", mean.alias("mean_amount"), "skipped")
 
 
+def _digit_groups(amount: Column) -> Column:
+    """An amount's digits as ``(place, value)``: it is the sum of all ``value * _GROUP ** place``."""
+    whole = F.regexp_extract(amount, "[0-9]+", 0)
+    fraction = F.regexp_extract(amount, "\\.([0-9]+)", 1)
+    groups = lambda digits: F.ceil(F.length(digits) / _GROUP_DIGITS).cast("int")
+    digits = F.concat(
+        F.lpad(whole, groups(whole) * _GROUP_DIGITS, "0"), F.rpad(fraction, groups(fraction) * _GROUP_DIGITS, "0")
+    )
+    sign = F.when(F.startswith(amount, F.lit("-")), F.lit(-1)).otherwise(F.lit(1)).cast("long")
+
+    def group(i: Column) -> Column:
+        value = F.substring(digits, i * _GROUP_DIGITS + 1, F.lit(_GROUP_DIGITS)).cast("long")
+        return F.struct((groups(whole) - 1 - i).alias("place"), (sign * value).alias("value"))
+
+    return F.transform(F.sequence(F.lit(0), groups(whole) + groups(fraction) - 1), group)
+
+
+def _joined_groups(sums: Column) -> Column:
+    """The number that sums of digit groups stand for, exact until it becomes a double; 0 without any."""
+    places = F.transform(sums, lambda s: s["place"])
+    of_place = F.map_from_entries(sums)
+    # Two more places take what is carried over.
+    values = F.transform(
+        F.sequence(F.array_min(places), F.array_max(places) + 2), lambda p: F.coalesce(F.try_element_at(of_place, p), F.lit(0).cast("long"))
+    )
+
+    def written(values: Column) -> Column:
+        start = F.struct(F.lit(0).cast("long").alias("carry"), F.lit("").alias("digits"))
+
+        def add(done: Column, value: Column) -> Column:
+            total = done["carry"] + value
+            digit = F.pmod(total, F.lit(_GROUP))
+            return F.struct(
+                F.floor((total - digit) / _GROUP).cast("long").alias("carry"),
+                F.concat(F.lpad(digit.cast("string"), _GROUP_DIGITS, "0"), done["digits"]).alias("digits"),
+            )
+
+        return F.aggregate(values, start, add)
+
+    negated = F.transform(values, lambda v: -v)
+    digits = F.when(written(values)["carry"] < 0, F.concat(F.lit("-"), written(negated)["digits"])).otherwise(written(values)["digits"])
+    exponent = (F.array_min(places) * _GROUP_DIGITS).cast("string")
+    return F.when(F.size(sums) > 0, F.concat(digits, F.lit("e"), exponent).cast("double")).otherwise(0.0)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # Distinct tax lines split into fields, for DuckDB over the same tables.

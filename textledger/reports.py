@@ -20,16 +20,18 @@ from textledger.plans import (
     distinctive_words,
     incremental,
     loading,
+    passages,
     precincts,
     publishing,
     rendering,
+    spelling,
     tax,
     topics,
     voters,
 )
 from textledger.session import scratch_path
 from textledger.sources.tables import distinct_lines, read_lines, read_table
-from textledger.streaming import running
+from textledger.streaming import running, silence
 from textledger.streaming.keyed_table import KeyedTable
 from textledger.streaming.pairs import StreamingPairCounts
 
@@ -37,12 +39,17 @@ TEXT_LINES = "text_lines"
 VOTER_LINES = "voter_lines"
 TAX_LINES = "tax_lines"
 SOURCE_FILES = "source_files"
+ESSAY_LINES = "essay_lines"
 
 
 def _text(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, data_dir, TEXT_LINES)
 
 
+def _essays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_lines(spark, data_dir, ESSAY_LINES)
+
+
 def _voters(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, data_dir, VOTER_LINES)
 
@@ -406,6 +413,15 @@ def streaming_late_delivery_alerts(spark: SparkSession, data_dir: str) -> DataFr
     return spark.read.schema(ALERT_SCHEMA).parquet(root + "/alerts")
 
 
+def streaming_silent_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "streaming-silent-senders")
+    senders = KeyedTable(spark, root + "/senders", ["sender"])
+    alerts = KeyedTable(spark, root + "/alerts", ["sender", "last_landed"])
+    manifest = running.stream_files(spark, data_dir, running.MANIFEST_SCHEMA, f"{SOURCE_FILES}.parquet")
+    silence.start_silence_alerts(manifest, senders, alerts, root + "/checkpoint").awaitTermination()
+    return alerts.read(silence.ALERT_SCHEMA)
+
+
 ALERT_SCHEMA = "delivery_id bigint, dataset string, path string, delay_hours double"
 WINDOW_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, word string, cnt bigint"
 
@@ -433,9 +449,21 @@ def copied_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.copied_file_groups(_text(spark, data_dir), _manifest(spark, data_dir))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return passages.repeated_passages(_essays(spark, data_dir))
+
+
+def delivery_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.delivery_bursts(_manifest(spark, data_dir))
+
+
 # ---------------------------------------------------------------- distinctive words and topics
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spelling.spelling_variants(_text(spark, data_dir))
+
+
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinctive_words.file_keywords(_text(spark, data_dir))
 
