@@ -21,9 +21,13 @@ class PieceMemo(dict):
         result = self[piece] = self._work_out(piece)
         return result
 
-    def results(self, pieces: Iterable[str]) -> Iterator:
-        """The results of a text's pieces, in order."""
+    def make_room(self) -> None:
+        """Start anew if the table is full."""
         if len(self) > self._most:
             self.clear()
             self.update(self._start)
+
+    def results(self, pieces: Iterable[str]) -> Iterator:
+        """The results of a text's pieces, in order."""
+        self.make_room()
         return map(self.__getitem__, pieces)

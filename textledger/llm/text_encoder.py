@@ -38,7 +38,7 @@ _BYTE_SIGNS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 1
 _SPACE_SIGN = chr(_BYTE_SIGNS[ord(" ")])
 
 # A space between white space and white space (or the end) belongs to a longer run.
-_WITHIN_RUN = re.compile(r"\s (?:\s|\Z)")
+_WITHIN_RUN = re.compile(r" (?=\s|\Z)(?<=\s )")
 
 
 def space_rule(config: dict) -> str:
@@ -87,7 +87,7 @@ class TextEncoder:
         self._special = re.compile("|".join(specials) or r"(?!)")
         self._id_bytes = [i.to_bytes(4, "little") for i in range(self._library.get_vocab_size())]
         self._model = self._library.model
-        self._pieces, self._parts = PieceMemo(self._encode_piece, most=400_000), PieceMemo(self.merge, most=250_000)
+        self._pieces, self._parts = PieceMemo(self._encode_piece, most=550_000), PieceMemo(self.merge, most=100_000)
         # A text's first piece has no space before it.
         self._heads = PieceMemo(lambda piece: self.whole([piece])[0], most=50_000)
 
@@ -118,13 +118,24 @@ class TextEncoder:
         return b"".join([known[t.id] for t in self._model.tokenize(signs)])
 
     def _encode_piece(self, piece: str) -> bytes:
-        parts = self.split(piece)
-        return self.whole([self._lead + piece])[0] if parts is None else b"".join(self._parts.results(parts))
+        parts, lead = self.split(piece), self._lead
+        if parts is None:
+            return self.whole([lead + piece])[0]
+        if len(parts) == 1:
+            return self.merge(parts[0])
+        ids = []
+        for part in parts:
+            word = part[len(lead) :]
+            # A word before a comma is the same as the word alone, which the table of pieces holds.
+            is_piece = part.startswith(lead) and word.isascii() and word.isalpha()
+            ids.append(self._pieces[word] if is_piece else self._parts[part])
+        return b"".join(ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text; the same as ``whole``, but each distinct piece is merged once."""
         if self._rule == UNKNOWN:
             return self.whole(texts)
+        self._parts.make_room()
         if self._rule == DROPS_SPACES:
             return [b"".join(self._pieces.results(t.split(" "))) for t in texts]
         return [self.whole([t])[0] if _WITHIN_RUN.search(t) else self._after_head(*t.split(" ")) for t in texts]
