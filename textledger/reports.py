@@ -21,12 +21,14 @@ from textledger.plans import (
     incremental,
     loading,
     passages,
+    phrases,
     precincts,
     publishing,
     rendering,
     spelling,
     tax,
     topics,
+    vocabulary,
     voters,
 )
 from textledger.session import scratch_path
@@ -453,6 +455,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.repeated_passages(_essays(spark, data_dir))
 
 
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return phrases.frequent_phrases(_essays(spark, data_dir))
+
+
 def delivery_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_bursts(_manifest(spark, data_dir))
 
@@ -460,6 +466,12 @@ def delivery_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- distinctive words and topics
 
 
+def vocabulary_between_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store daily vocabulary sketches under the checkpoint folder and compare all months with them."""
+    path = scratch_path(spark, "vocabulary-sketches")
+    return vocabulary.vocabulary_between_months(spark, _text(spark, data_dir), _manifest(spark, data_dir), path)
+
+
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.spelling_variants(_text(spark, data_dir))
 
