@@ -12,9 +12,10 @@ index. Terms of many examples lie in a matrix and are multiplied for several
 texts at once. For the others, the index keeps the largest weight of each term
 in each block of examples. These maxima bound what any example of a block can
 score, so blocks that can't reach the best ones found so far are never opened,
-and no neighbour is missed. The neighbours vote, nearer ones with more weight,
-and the share of votes becomes a probability by a logistic fit on the examples
-themselves, each scored without itself.
+and no neighbour is missed. The neighbours vote, nearer ones with more weight and
+those at a right angle with none, and the share of votes becomes a probability by
+a logistic fit on the examples themselves. No row votes on itself: examples with
+its key are left out of its neighbours, in the fit and in every score.
 
 There are at most ``MAX_EXAMPLES`` examples of either label, chosen by a hash of
 their key, so the index has the size of their texts whatever the size of the
@@ -40,6 +41,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textledger.llm.batches import small_steps, texts_of
+from textledger.llm.memo import PieceMemo
 from textledger.llm.storage import stored
 
 MAX_EXAMPLES = 2_000
@@ -87,7 +89,8 @@ class ExampleIndex:
     base_rate: float
     slope: float = 1.0
     shift: float = 0.0
-    known: dict[str, tuple[int, ...]] = field(default_factory=dict)
+    known: PieceMemo | None = None
+    places: dict[int, list[int]] = field(default_factory=dict)  # of the examples with a key
 
     @classmethod
     def build(
@@ -115,19 +118,25 @@ class ExampleIndex:
             np.maximum.reduceat(weight, posting) if len(posting) else np.zeros(0), np.append(posting, len(term)),
             example.astype(np.int32), weight, base_rate,
         )
+        for place, key in enumerate(keys):
+            index.places.setdefault(key, []).append(place)
         index._calibrate(vectors)
         return index
 
     def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and weights of a text's unit vector."""
+        if self.known is None:
+            self.known = known_terms(self.terms)
         counts: dict[int, int] = {}
-        for token, n in Counter(text.lower().split()).items():
-            for term in known_terms(token, self.terms, self.known):
+        tokens = Counter(text.lower().split())
+        for terms, n in zip(self.known.results(tokens), tokens.values(), strict=True):
+            for term in terms:
                 counts[term] = counts.get(term, 0) + n
         return unit_vector(counts, self.term_weights)
 
-    def nearest_of_each(self, vectors: list, without_itself: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """``nearest`` for every vector; ``without_itself`` if they are the examples."""
+    def nearest_of_each(self, vectors: list, keys: Iterable[int | None] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for every vector, leaving out the examples with its key."""
+        own = [self.places.get(k, []) for k in keys] if keys is not None else [[]] * len(vectors)
         for start in range(0, len(vectors), TEXTS_AT_ONCE):
             some = vectors[start : start + TEXTS_AT_ONCE]
             weights = np.zeros((len(some), len(self.matrix)))
@@ -135,21 +144,20 @@ class ExampleIndex:
                 rows = self.row[terms]
                 weights[i, rows[rows >= 0]] = by[rows >= 0]
             for i, scores in enumerate(weights @ self.matrix):
-                yield self._nearest(*some[i], scores, start + i if without_itself else -1)
+                yield self._nearest(*some[i], scores, own[start + i])
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Examples with the highest positive cosines, ties by their order, and these cosines."""
         return next(self.nearest_of_each([(terms, weights)]))
 
-    def _nearest(self, terms: np.ndarray, weights: np.ndarray, scores: np.ndarray, without: int) -> tuple[np.ndarray, np.ndarray]:
+    def _nearest(self, terms: np.ndarray, weights: np.ndarray, scores: np.ndarray, without: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """``scores`` has each example's share of the cosine from common terms."""
         others = self.row[terms] < 0
         first = self.first[terms[others]]
         sizes = self.first[terms[others] + 1] - first
         entries, by = _ranges(first, sizes), np.repeat(weights[others], sizes)
         block = self.block[entries]
-        if without >= 0:
-            scores[without] = 0
+        scores[without] = 0
         bounds = np.maximum.reduceat(scores, np.arange(0, len(scores), BLOCK))
         bounds += np.bincount(block, by * self.block_max[entries], minlength=len(bounds))
         order = np.argsort(-bounds, kind="stable")
@@ -162,8 +170,7 @@ class ExampleIndex:
             sizes = self.posting[entries[inside] + 1] - start
             postings = _ranges(start, sizes)
             scores += np.bincount(self.example[postings], np.repeat(by[inside], sizes) * self.weight[postings], minlength=len(scores))
-            if without >= 0:
-                scores[without] = 0
+            scores[without] = 0
             least = np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS] if len(scores) > NEIGHBOURS else 0.0
             at, step = at + step, step * 2
         best = np.flatnonzero(scores >= max(least - 1e-9, 1e-12))
@@ -173,8 +180,8 @@ class ExampleIndex:
         return best[order], np.minimum(cosines[order], 1.0)
 
     def votes(self, near: np.ndarray, cosines: np.ndarray) -> float:
-        """Log-odds of the neighbours' votes; the base rate counts as one vote at a right angle."""
-        weight = 1 / (1.05 - cosines)
+        """Log-odds of the neighbours' votes; the base rate counts as one vote, like that of a neighbour at a cosine of about a half."""
+        weight = cosines / (1.05 - cosines)
         share = (weight @ self.labels[near] + self.base_rate) / (weight.sum() + 1)
         return math.log(share / (1 - share))
 
@@ -184,7 +191,7 @@ class ExampleIndex:
 
     def _calibrate(self, vectors: list) -> None:
         """Logistic fit of labels to votes, weighted to the corpus's share of positive labels."""
-        x = np.array([self.votes(*near) for near in self.nearest_of_each(vectors, without_itself=True)])
+        x = np.array([self.votes(*near) for near in self.nearest_of_each(vectors, self.keys.tolist())])
         positive = self.labels.sum()
         weight = np.where(self.labels == 1, self.base_rate / positive, (1 - self.base_rate) / (len(x) - positive)) * len(x)
         # Targets short of 0 and 1 and a small penalty keep the fit finite when votes separate the labels.
@@ -201,14 +208,9 @@ class ExampleIndex:
         self.slope, self.shift = max(float(fit[0]), 1e-3), float(fit[1])
 
 
-def known_terms(token: str, numbers: dict[str, int], known: dict[str, tuple[int, ...]]) -> tuple[int, ...]:
-    """The numbers of a token's terms, remembered in ``known``."""
-    found = known.get(token)
-    if found is None:
-        if len(known) > _KEPT_WORDS:
-            known.clear()
-        found = known[token] = tuple(numbers[t] for t in terms_of(token) if t in numbers)
-    return found
+def known_terms(numbers: dict[str, int]) -> PieceMemo:
+    """A table from tokens to the numbers of their terms."""
+    return PieceMemo(lambda token: tuple(numbers[t] for t in terms_of(token) if t in numbers), most=_KEPT_WORDS)
 
 
 def unit_vector(counts: dict[int, int], term_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -225,14 +227,13 @@ def document_frequencies(documents: DataFrame, terms: list[str], *, text: str) -
     shared = documents.sparkSession.sparkContext.broadcast(dict(zip(terms, range(len(terms)), strict=True)))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, known = shared.value, {}
+        numbers = shared.value
+        known = known_terms(numbers)
         # The last place counts the documents.
         found = np.zeros(len(numbers) + 1, np.int64)
         for batch in small_steps(batches, "text"):
             for t in texts_of(batch):
-                inside = {len(numbers)}
-                for token in set(t.lower().split()):
-                    inside.update(known_terms(token, numbers, known))
+                inside = {len(numbers)}.union(*known.results(set(t.lower().split())))
                 found[np.fromiter(inside, np.int64, len(inside))] += 1
         term = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(found[term])], ["term", "n"])
@@ -293,7 +294,7 @@ def score_texts(documents: DataFrame, model: ExampleIndex | float, *, key: str,
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_steps(batches, "text"):
-            results = _score_all(shared.value, texts_of(batch))
+            results = _score_all(shared.value, texts_of(batch), batch.column("key").to_pylist())
             columns = [batch.column("key"), pa.array([s for s, _ in results], pa.float64()), pa.array([e for _, e in results], _EVIDENCE)]
             yield pa.RecordBatch.from_arrays(columns, ["key", "score", "evidence"])
 
@@ -301,13 +302,14 @@ def score_texts(documents: DataFrame, model: ExampleIndex | float, *, key: str,
     return rows.mapInArrow(score, f"key long, score double, {EVIDENCE}")
 
 
-def drop_toxic(documents: DataFrame, model: ExampleIndex | float, *, text: str, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(documents: DataFrame, model: ExampleIndex | float, *, key: str, text: str, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_steps(batches, text):
-            yield batch.filter(pa.array([s < threshold for s, _ in _score_all(shared.value, texts_of(batch, text))], pa.bool_()))
+            scores = _score_all(shared.value, texts_of(batch, text), batch.column(key).to_pylist())
+            yield batch.filter(pa.array([s < threshold for s, _ in scores], pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)
 
@@ -316,11 +318,11 @@ EVIDENCE = "evidence array<struct<key: long, cosine: double, label: int>>"
 _EVIDENCE = pa.list_(pa.struct([("key", pa.int64()), ("cosine", pa.float64()), ("label", pa.int32())]))
 
 
-def _score_all(model: ExampleIndex | float, texts: list[str]) -> list[tuple[float, list[dict]]]:
+def _score_all(model: ExampleIndex | float, texts: list[str], keys: list[int | None]) -> list[tuple[float, list[dict]]]:
     if isinstance(model, float):
         return [(model, []) for _ in texts]
     results = []
-    for near, cosines in model.nearest_of_each([model.vector(t) for t in texts]):
+    for near, cosines in model.nearest_of_each([model.vector(t) for t in texts], keys):
         evidence = [
             {"key": int(model.keys[i]), "cosine": float(c), "label": int(model.labels[i])} for i, c in zip(near[:3], cosines, strict=False)
         ]
