@@ -23,7 +23,7 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't score as toxic; the model learns from the labelled documents of the corpus."""
-    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir), text="text")
+    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir), key="doc_id", text="text")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
