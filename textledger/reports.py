@@ -15,6 +15,7 @@ from textledger.operators.records import header_casualties
 from textledger.plans import (
     approximate,
     audits,
+    centrality,
     corpus,
     deliveries,
     distinctive_words,
@@ -476,6 +477,10 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.spelling_variants(_text(spark, data_dir))
 
 
+def central_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return centrality.central_words(_text(spark, data_dir))
+
+
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinctive_words.file_keywords(_text(spark, data_dir))
 
