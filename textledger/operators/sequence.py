@@ -110,6 +110,16 @@ def _chunk_offsets(sizes: DataFrame, chunks_per_group: int) -> DataFrame:
     )
 
 
+def placed_line_words(lines: DataFrame) -> DataFrame:
+    """``(path, line_no, words, n_words, first)`` per line with words; ``first`` is its first word's place in the file, from 0."""
+    worded = chunked_line_words(lines)
+    earlier = Window.partitionBy("path", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    local = worded.withColumn("_before", F.coalesce(F.sum("n_words").over(earlier), F.lit(0)))
+    sizes = worded.groupBy("path", "chunk").agg(F.sum("n_words").alias("_rows"))
+    placed = local.join(_chunk_offsets(sizes, CHUNKS_PER_GROUP), ["path", "chunk"]).where("n_words > 0")
+    return placed.select("path", "line_no", "words", "n_words", (F.col("_offset") + F.col("_before")).alias("first"))
+
+
 def word_blocks(lines: DataFrame, overlap: int, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``(path, block, words)``: each file's words in order, cut into blocks of ``block_words``.
 
@@ -117,12 +127,8 @@ def word_blocks(lines: DataFrame, overlap: int, block_words: int = BLOCK_WORDS)
     whole in the block of its first word. A word's place in its file is its block's number times ``block_words`` plus
     its place in the block. No block outgrows ``block_words + overlap`` words, however long a line or a file is.
     """
-    worded = chunked_line_words(lines)
-    earlier = Window.partitionBy("path", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    local = worded.withColumn("_before", F.coalesce(F.sum("n_words").over(earlier), F.lit(0)))
-    sizes = worded.groupBy("path", "chunk").agg(F.sum("n_words").alias("_rows"))
-    placed = local.join(_chunk_offsets(sizes, CHUNKS_PER_GROUP), ["path", "chunk"]).where("n_words > 0")
-    first = F.col("_offset") + F.col("_before")
+    placed = placed_line_words(lines)
+    first = F.col("first")
     placed = placed.select("path", F.col("words.word").alias("words"), first.alias("_first"), (first + F.col("n_words")).alias("_end"))
     size = F.lit(block_words).cast("long")
     div = lambda position: F.call_function("div", position, size)

@@ -22,6 +22,7 @@ from textledger.plans import (
     incremental,
     loading,
     passages,
+    phrase_index,
     phrases,
     precincts,
     publishing,
@@ -44,6 +45,9 @@ TAX_LINES = "tax_lines"
 SOURCE_FILES = "source_files"
 ESSAY_LINES = "essay_lines"
 
+#: Common and rare phrases, with capitals, marks and a repeated word.
+SAMPLE_PHRASES = ("of the", "It was not", "she, and he", "from this", "the the", "smørbrød")
+
 
 def _text(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, data_dir, TEXT_LINES)
@@ -481,6 +485,13 @@ def central_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return centrality.central_words(_text(spark, data_dir))
 
 
+def phrase_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the corpus under the checkpoint folder and find all places of the sample phrases with the index."""
+    index = phrase_index.PhraseIndex(spark, scratch_path(spark, "phrase-index"))
+    index.take_in(_text(spark, data_dir))
+    return index.find(SAMPLE_PHRASES)
+
+
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinctive_words.file_keywords(_text(spark, data_dir))
 
