@@ -104,3 +104,14 @@ def test_spread_join_deals_a_hot_key_over_tasks(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_spread_join_never_broadcasts_repeated_rows(spark):
+    from textledger.operators.joins import spread_join
+
+    # Small enough to be broadcast before its rows are repeated for every group.
+    small = spark.createDataFrame([("a", 1), ("b", 2)], "path string, day int")
+    large = spark.createDataFrame([("a", "x"), ("a", "y"), ("c", "z")], "path string, word string")
+    joined = spread_join(large, small, "path", "word", "left")
+    assert sorted(joined.collect(), key=str) == [("a", "x", 1), ("a", "y", 1), ("c", "z", None)]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()

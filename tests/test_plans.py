@@ -69,3 +69,14 @@ def test_reports_read_the_text_once(spark, name):
     assert "isFinalPlan=true" in plan
     final = plan.split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 1
+
+
+REPEATED_ROWS = {
+    "word_frequency_by_landing_day": reports.word_frequency_by_landing_day,
+}
+
+
+@pytest.mark.parametrize("name", REPEATED_ROWS)
+def test_file_lists_are_not_broadcast_in_copies(spark, name):
+    # A list of files grows with the corpus, and these joins repeat each of its rows for several tasks.
+    assert "BroadcastHashJoin" not in _plan(REPEATED_ROWS[name](spark, data_dir("sf0.001")))
