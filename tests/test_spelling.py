@@ -64,3 +64,11 @@ def test_variants_of_the_corpus_equal_brute_force(spark, scale):
     lines = read_lines(spark, data_dir(scale), "text_lines")
     expected = brute_force({r.word: r.cnt for r in corpus.word_counts(lines).collect()})
     assert expected and sorted(map(tuple, spelling.spelling_variants(lines).collect())) == sorted(expected)
+
+
+def test_letter_keys_are_not_broadcast(spark):
+    # A frequent word has many keys, so its table is far larger than Spark expects from the words.
+    rare = spark.createDataFrame([("beleive", 1, 7)], "word string, cnt bigint, length int")
+    frequent = spark.createDataFrame([("believe", 90, 7)], "likely string, likely_cnt bigint, likely_length int")
+    met = spelling._met(rare, frequent, spelling._remainders, spelling._remainders)
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()

@@ -58,8 +58,8 @@ def _met(rare: DataFrame, frequent: DataFrame, rare_keys: Keys, frequent_keys: K
     """Pairs of a rare and a frequent word with a key in common."""
     rare = rare.select("*", F.explode(rare_keys(F.col("word"), F.col("length"))).alias("key"))
     frequent = frequent.select("*", F.explode(frequent_keys(F.col("likely"), F.col("likely_length"))).alias("key"))
-    # A key that many rare words share, like a common syllable, is dealt over several tasks.
-    return spread_join(rare, frequent, "key", "word").drop("key")
+    # A key that many rare words share is dealt over a few tasks. A frequent word has up to hundreds of keys, each repeated for every task.
+    return spread_join(rare, frequent, "key", "word", salts=2).drop("key")
 
 
 def _remainders(word: Column, length: Column) -> Column:
