@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from conftest import data_dir
 from textledger import reports
+from textledger.plans import incremental
 
 BATCH_REPORTS = [
     name
@@ -80,3 +82,16 @@ REPEATED_ROWS = {
 def test_file_lists_are_not_broadcast_in_copies(spark, name):
     # A list of files grows with the corpus, and these joins repeat each of its rows for several tasks.
     assert "BroadcastHashJoin" not in _plan(REPEATED_ROWS[name](spark, data_dir("sf0.001")))
+
+
+COPIED_FILE_LISTS = {
+    "word counts of batches": lambda text, manifest: incremental.batch_word_counts(text, incremental.first_batches(manifest)),
+}
+
+
+@pytest.mark.parametrize("name", COPIED_FILE_LISTS)
+def test_joins_that_repeat_rows_are_merge_joins(spark, name):
+    d = data_dir("sf0.001")
+    plan = _plan(COPIED_FILE_LISTS[name](reports._text(spark, d), reports._manifest(spark, d)))
+    joins = re.findall(r"\) (\w+Join)\b[^\n]*\nLeft keys[^\n]*__salt", plan)
+    assert joins and set(joins) == {"SortMergeJoin"}
