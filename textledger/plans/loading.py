@@ -62,6 +62,11 @@ def sorted_lines(dataset: str, lines: DataFrame) -> DataFrame:
     return _with_kind(records.classify_tax_lines(lines, records.KEPT), records.is_tax_header(fields))
 
 
+def lines_of_files(dataset: str, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The typed rows of the listed files, each line once."""
+    return drop_copies(sorted_lines(dataset, spread_join(lines, files, "path", "line_no")))
+
+
 class DeliveryLoader:
     """Clean tables and the delivery log under ``root``."""
 
@@ -108,7 +113,7 @@ class DeliveryLoader:
     def _load(self, dataset: str, lines: DataFrame, first: DataFrame, load: str) -> DataFrame:
         """Write the lines of new files and count them per file from what was written."""
         new_files = first.where(F.col("dataset") == dataset).select("path")
-        rows = drop_copies(sorted_lines(dataset, spread_join(lines, new_files, "path", "line_no")))
+        rows = lines_of_files(dataset, lines, new_files)
         rows.write.partitionBy("kind").parquet(f"{self.root}/{dataset}/load={load}")
         written = self._stored(dataset).where(F.col("load") == load)
         return written.groupBy(F.lit(dataset).alias("dataset"), "path").agg(
