@@ -10,7 +10,7 @@ import pytest
 
 from conftest import data_dir
 from textledger import reports
-from textledger.plans import incremental, loading
+from textledger.plans import corpus, incremental, loading
 
 BATCH_REPORTS = [
     name
@@ -87,6 +87,7 @@ def test_file_lists_are_not_broadcast_in_copies(spark, name):
 COPIED_FILE_LISTS = {
     "word counts of batches": lambda text, manifest: incremental.batch_word_counts(text, incremental.first_batches(manifest)),
     "lines of new deliveries": lambda text, manifest: loading.lines_of_files("corpus", text, manifest.select("path").distinct()),
+    "new words by landing day": corpus.new_words_by_landing_day,
 }
 
 
