@@ -26,6 +26,13 @@ BUCKETS = 64
 WRITERS = 4
 
 
+def words_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``(word, path, at, line_no, tok)`` for every word of the listed files."""
+    placed = sequence.placed_line_words(spread_join(lines, files.select("path"), "path", "line_no"))
+    words = placed.select("path", "line_no", "first", F.posexplode("words").alias("i", "entry"))
+    return words.select("entry.word", "path", (F.col("first") + F.col("i")).alias("at"), "line_no", "entry.tok")
+
+
 class PhraseIndex:
     """The index under ``root``. A file is taken in whole, once, and known by its path from then on."""
 
@@ -44,9 +51,7 @@ class PhraseIndex:
         new = kept_table(paths.join(known, "path", "left_anti").withColumn("indexed", F.lit(True)), "new-files")
         if new.isEmpty():
             return False
-        placed = sequence.placed_line_words(spread_join(lines, new.select("path"), "path", "line_no"))
-        words = placed.select("path", "line_no", "first", F.posexplode("words").alias("i", "entry"))
-        postings = words.select("entry.word", "path", (F.col("first") + F.col("i")).alias("at"), "line_no", "entry.tok")
+        postings = words_of_files(lines, new)
         dealt = postings.repartition(self.postings.bucket("word"), F.pmod(F.xxhash64("path", "line_no"), F.lit(WRITERS)))
         for table, rows in ((self.postings, dealt), (self.files, new)):
             last = table.last_committed()
