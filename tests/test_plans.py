@@ -10,7 +10,7 @@ import pytest
 
 from conftest import data_dir
 from textledger import reports
-from textledger.plans import corpus, incremental, loading, phrase_index
+from textledger.plans import corpus, distinctive_words, incremental, loading, phrase_index
 
 BATCH_REPORTS = [
     name
@@ -89,6 +89,7 @@ COPIED_FILE_LISTS = {
     "lines of new deliveries": lambda text, manifest: loading.lines_of_files("corpus", text, manifest.select("path").distinct()),
     "new words by landing day": corpus.new_words_by_landing_day,
     "places of words": lambda text, manifest: phrase_index.words_of_files(text, manifest.select("path").distinct()),
+    "trending words": distinctive_words.trending_words,
 }
 
 
