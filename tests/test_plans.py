@@ -10,7 +10,7 @@ import pytest
 
 from conftest import data_dir
 from textledger import reports
-from textledger.plans import corpus, distinctive_words, incremental, loading, phrase_index
+from textledger.plans import corpus, distinctive_words, incremental, loading, phrase_index, vocabulary
 
 BATCH_REPORTS = [
     name
@@ -90,6 +90,7 @@ COPIED_FILE_LISTS = {
     "new words by landing day": corpus.new_words_by_landing_day,
     "places of words": lambda text, manifest: phrase_index.words_of_files(text, manifest.select("path").distinct()),
     "trending words": distinctive_words.trending_words,
+    "daily vocabularies": vocabulary.daily_sketches,
 }
 
 

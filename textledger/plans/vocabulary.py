@@ -19,11 +19,16 @@ from textledger.operators.words import normalised_words
 SKETCH_BITS = 16
 
 
-def write_daily_sketches(lines: DataFrame, manifest: DataFrame, path: str) -> None:
-    """Store ``(day, words)``: a sketch of the words of all files that first landed on each day."""
+def daily_sketches(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """``(day, words)``: a sketch of the words of all files that first landed on each day."""
     words = normalised_words(distinct_lines(lines)).select("path", "word").distinct()
     dated = spread_join(words, corpus.corpus_landing_days(manifest), "path", "word").where("day IS NOT NULL")
-    dated.groupBy("day").agg(F.theta_sketch_agg("word", SKETCH_BITS).alias("words")).write.parquet(path)
+    return dated.groupBy("day").agg(F.theta_sketch_agg("word", SKETCH_BITS).alias("words"))
+
+
+def write_daily_sketches(lines: DataFrame, manifest: DataFrame, path: str) -> None:
+    """Store the daily sketches at ``path``."""
+    daily_sketches(lines, manifest).write.parquet(path)
 
 
 class VocabularySketches:
