@@ -91,6 +91,7 @@ COPIED_FILE_LISTS = {
     "places of words": lambda text, manifest: phrase_index.words_of_files(text, manifest.select("path").distinct()),
     "trending words": distinctive_words.trending_words,
     "daily vocabularies": vocabulary.daily_sketches,
+    "word pairs by landing day": corpus.word_pair_frequency_by_landing_day,
 }
 
 
