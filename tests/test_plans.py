@@ -84,6 +84,19 @@ def test_file_lists_are_not_broadcast_in_copies(spark, name):
     assert "BroadcastHashJoin" not in _plan(REPEATED_ROWS[name](spark, data_dir("sf0.001")))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "word_document_frequency",
+    ],
+)
+def test_tasks_that_cut_text_into_words_are_not_merged(spark, name):
+    # Spark would merge the partitions of a corpus as small as this one.
+    df = getattr(reports, name)(spark, data_dir("sf0.001"))
+    shuffles = re.findall(r"hashpartitioning\(path#\d+, (?:line_no|chunk)#.*", df._jdf.queryExecution().executedPlan().toString())
+    assert any("REPARTITION_BY_NUM" in shuffle for shuffle in shuffles)
+
+
 COPIED_FILE_LISTS = {
     "word counts of batches": lambda text, manifest: incremental.batch_word_counts(text, incremental.first_batches(manifest)),
     "lines of new deliveries": lambda text, manifest: loading.lines_of_files("corpus", text, manifest.select("path").distinct()),
