@@ -90,6 +90,7 @@ def test_file_lists_are_not_broadcast_in_copies(spark, name):
         "word_document_frequency",
         "word_pair_frequency_per_file",
         "top_words_per_file",
+        "file_statistics",
     ],
 )
 def test_tasks_that_cut_text_into_words_are_not_merged(spark, name):
