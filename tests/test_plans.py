@@ -91,6 +91,7 @@ def test_file_lists_are_not_broadcast_in_copies(spark, name):
         "word_pair_frequency_per_file",
         "top_words_per_file",
         "file_statistics",
+        "corpus_statistics",
     ],
 )
 def test_tasks_that_cut_text_into_words_are_not_merged(spark, name):
