@@ -93,6 +93,7 @@ def test_file_lists_are_not_broadcast_in_copies(spark, name):
         "file_statistics",
         "corpus_statistics",
         "word_pair_frequency",
+        "word_pair_frequency_all_lines",
     ],
 )
 def test_tasks_that_cut_text_into_words_are_not_merged(spark, name):
