@@ -94,6 +94,7 @@ def test_file_lists_are_not_broadcast_in_copies(spark, name):
         "corpus_statistics",
         "word_pair_frequency",
         "word_pair_frequency_all_lines",
+        "word_pair_tab_text",
     ],
 )
 def test_tasks_that_cut_text_into_words_are_not_merged(spark, name):
