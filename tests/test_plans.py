@@ -95,6 +95,7 @@ def test_file_lists_are_not_broadcast_in_copies(spark, name):
         "word_pair_frequency",
         "word_pair_frequency_all_lines",
         "word_pair_tab_text",
+        "word_pair_tuple_text",
     ],
 )
 def test_tasks_that_cut_text_into_words_are_not_merged(spark, name):
