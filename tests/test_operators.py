@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from textledger.functions.fields import composite_key, select_measure, split_fields, truncate_measure
+from textledger.functions import words
 from textledger.functions.words import strip_prefixes, strip_suffixes
 from textledger.operators import aggregates, ranking, records
+from textledger.operators import words as word_ops
 
 
 def test_truncated_mean_rounds_toward_zero_and_skips_empty(spark):
@@ -115,3 +119,21 @@ def test_spread_join_never_broadcasts_repeated_rows(spark):
     joined = spread_join(large, small, "path", "word", "left")
     assert sorted(joined.collect(), key=str) == [("a", "x", 1), ("a", "y", 1), ("c", "z", None)]
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_are_normalised_like_their_tokens(spark):
+    # Made-up lines of endings, marks and letters in every order.
+    parts = [*words.WORD_ENDINGS, *words.LEADING_MARKS, "a", "S", "\u03a3", "\u0130", "\t", "\n", " ", " ", " "]
+    chosen = random.Random(5)
+    lines = [("".join(chosen.choices(parts, k=chosen.randrange(12))),) for _ in range(3000)]
+    one_by_one = F.transform(words.split_tokens(F.col("line")), words.normalise)
+    differing = spark.createDataFrame(lines, "line string").where(words.normalised_tokens(F.col("line")) != one_by_one)
+    assert differing.count() == 0
+
+
+def test_lines_are_cut_into_words_without_work_per_token(spark):
+    # A function applied to each token of a list isn't compiled, and each call of a regular expression copies its text.
+    lines = spark.createDataFrame([("a", 0, "Walking, (slowly) 'home'")], "path string, line_no long, line string")
+    found = word_ops.normalised_words(lines)
+    assert [tuple(r) for r in found.collect()] == [("a", 0, 0, "walking"), ("a", 0, 1, "slowly"), ("a", 0, 2, "home")]
+    assert "lambdafunction" not in found._jdf.queryExecution().executedPlan().toString()
