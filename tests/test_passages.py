@@ -82,3 +82,26 @@ def test_passages_of_essays_equal_brute_force(spark, scale):
     got = [tuple(r) for r in passages.repeated_passages(lines).collect()]
     expected = brute_force(file_words(lines), 20)
     assert len(expected) > 10 and sorted(got) == sorted(expected)
+
+
+def test_a_notice_of_many_files_is_united_once(spark, monkeypatch):
+    draw = random.Random(8)
+    plain = lambda n: [f"w{draw.randrange(9000)}" for _ in range(n)]
+    # Made-up files in pairs: both hold a passage of their own right before a notice, which some files end early.
+    notice = plain(30)
+    files = {}
+    for n in range(60):
+        passage = plain(22)
+        files |= {f"{n:02} {side}": plain(3) + passage + notice[: 30 - n % 3] + plain(2) for side in "ab"}
+    lines = spark.createDataFrame([(path, 0, " ".join(words)) for path, words in files.items()], LINES)
+    kept = {}
+
+    def keep(rows, name, kept_table=passages.kept_table):
+        kept[name] = kept_table(rows, name)
+        return kept[name]
+
+    monkeypatch.setattr(passages, "kept_table", keep)
+    assert {tuple(r) for r in passages.repeated_passages(lines).collect()} == brute_force(files, 20)
+    # 60 passages run into the notice, but its files are listed for the few ways it ends only.
+    assert kept["union-cores"].count() == 60
+    assert kept["core-files"].count() <= 3 * len(files)

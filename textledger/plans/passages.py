@@ -23,6 +23,8 @@ from textledger.sources.tables import kept_table
 SHORTEST_PASSAGE = 20
 #: Words in the runs that marks are drawn from.
 MARK_WORDS = 10
+#: From so many files on, a set of files is united with others once, not for every passage.
+COMMON_FILES = 32
 
 
 def _hash(*values: Column) -> Column:
@@ -30,6 +32,13 @@ def _hash(*values: Column) -> Column:
     return F.struct(F.xxhash64(*values).alias("h1"), F.xxhash64(F.lit(1), *values).alias("h2"))
 
 
+def _set_of(column: str) -> Column:
+    """The number of the group's values, which must differ, and 128 bits that stand for them in any order."""
+    return F.struct(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(column)).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), column)).alias("y")
+    )
+
+
 def _marks(words: Column, length: int) -> Column:
     """The mark of the stretch that begins at each word."""
     runs = F.transform(
@@ -61,9 +70,7 @@ def repeated_passages(lines: DataFrame, length: int = SHORTEST_PASSAGE) -> DataF
     runs = kept_table(_runs(found, length), "passages")
     sets = runs.select("path", "start", F.explode("sets").alias("files")).distinct()
     # Runs with the same sets have the same files: those are counted once.
-    same = sets.groupBy("path", "start").agg(
-        F.struct(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("files")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "files")).alias("y")).alias("union")
-    )
+    same = sets.groupBy("path", "start").agg(_set_of("files").alias("union"))
     same = kept_table(same, "passage-unions")
     counted = _union_sizes(sets, same, holders, shared)
     whole = runs.groupBy("path", "start").agg(F.max("end").alias("end"), F.min("other").alias("other_path"))
@@ -117,12 +124,27 @@ def _runs(found: DataFrame, length: int) -> DataFrame:
 
 
 def _union_sizes(sets: DataFrame, same: DataFrame, holders: DataFrame, shared: DataFrame) -> DataFrame:
-    """``(union, n_files)``: the number of different files in all sets of a union."""
+    """``(union, n_files)``: the number of different files in all sets of a union.
+
+    The files of a common notice are in the unions of most files that hold it. So the common sets of a union are united
+    apart, once for all unions with the same ones, and each union only adds the files of its other sets.
+    """
     of_union = kept_table(sets.join(same, ["path", "start"]).select("union", "files").distinct(), "union-sets")
     single = of_union.where("union.n = 1").select("union", F.col("files.n").alias("n_files"))
     several = of_union.where("union.n > 1")
     # Any stretch of a set tells its files.
     told_by = shared.groupBy("files").agg(F.min("stretch").alias("stretch")).join(several.select("files").distinct(), "files")
-    members = spread_join(holders, told_by, "stretch", "path").select("files", "path")
-    united = spread_join(members, several, "files", "path").select("union", "path").distinct()
-    return single.unionByName(united.groupBy("union").agg(F.count(F.lit(1)).alias("n_files")))
+    members = kept_table(spread_join(holders, told_by, "stretch", "path").select("files", "path"), "set-files")
+
+    common = several.where(F.col("files.n") >= COMMON_FILES)
+    cores = kept_table(common.groupBy("union").agg(_set_of("files").alias("core")), "union-cores")
+    core_sets = common.join(cores, "union").select("core", "files").distinct()
+    in_core = kept_table(spread_join(members, core_sets, "files", "path").select("core", "path").distinct(), "core-files")
+    core_sizes = in_core.groupBy("core").agg(F.count(F.lit(1)).alias("n_core"))
+
+    others = several.where(F.col("files.n") < COMMON_FILES).join(members, "files").select("union", "path").distinct()
+    added = others.join(cores, "union", "left").join(in_core, ["core", "path"], "left_anti")
+    added = added.groupBy("union").agg(F.count(F.lit(1)).alias("n_added"))
+    sizes = several.select("union").distinct().join(cores, "union", "left").join(core_sizes, "core", "left").join(added, "union", "left")
+    united = sizes.select("union", (F.coalesce("n_core", F.lit(0)) + F.coalesce("n_added", F.lit(0))).alias("n_files"))
+    return single.unionByName(united)
