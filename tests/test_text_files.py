@@ -77,6 +77,17 @@ def test_text_file_round_trip_keeps_every_line(spark, small_splits):
     assert got == sorted(expected)
 
 
+def test_round_trip_writes_one_plain_file_per_path(spark, scratch):
+    # Made-up lines: an empty path, a copy, a blank line and lines out of order.
+    rows = [("b", 7, "two"), ("b", 3, "öne"), ("b", 3, "öne"), ("", 0, ""), ("c", 0, "x")]
+    folder = os.path.join(scratch, "rt")
+    got = jobs.text_file_round_trip(spark, spark.createDataFrame(rows, "path string, line_no long, line string"), folder)
+    assert sorted(map(tuple, got.collect())) == [("", 0, ""), ("b", 0, "öne"), ("b", 1, "two"), ("c", 0, "x")]
+    # Nothing but the texts: no checksum, marker or folder for each.
+    files = [os.path.join(at, name) for at, _, names in os.walk(folder) if not at.endswith("_paths") for name in names]
+    assert sorted(open(file, encoding="utf-8").read() for file in files) == ["\n", "x\n", "öne\ntwo\n"]
+
+
 def test_round_trip_refuses_line_breaks(spark, scratch):
     # Made-up line holding a carriage return.
     df = spark.createDataFrame([("a.txt", 0, "fine"), ("a.txt", 1, "bro\rken")], "path string, line_no long, line string")
