@@ -52,6 +52,13 @@ def test_phrases_of_made_up_files_equal_brute_force(spark):
     assert phrases.frequent_phrases(lines.limit(0)).count() == 0
 
 
+def test_places_of_words_stay_where_they_are(spark):
+    # Only counts may move: there are as many places as words.
+    words = spark.createDataFrame([("f", 0, "a", "b")], "path string, at long, word string, next string")
+    plan = phrases._word_pairs(words, 1)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_phrases_of_essays_equal_brute_force(spark, scale):
     lines = read_lines(spark, data_dir(scale), "essay_lines")

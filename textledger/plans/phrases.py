@@ -1,7 +1,7 @@
 """Set phrases: sequences of words of any length that occur often.
 
 Every part of a frequent phrase is itself frequent. So phrases grow only where
-frequent ones stand: two phrases of ``n`` words that overlap or touch make one of up
+frequent ones stand, from pairs of frequent words on: two phrases of ``n`` words that overlap or touch make one of up
 to ``2 n``. Each round doubles the length and works on the places that are left, which
 soon are few. A phrase is known by a hash until its words are looked up in the end.
 """
@@ -19,6 +19,8 @@ from textledger.sources.tables import kept_table
 
 #: A phrase is frequent if it starts at so many places, and at one in so many words.
 LEAST_COUNT, WORDS_PER_PLACE = 5, 20_000
+#: Frequent phrases that every task may hold at once, of about 100 bytes each.
+MOST_IN_MEMORY = 100_000
 
 
 def _phrase(length: Column, *parts: Column) -> Column:
@@ -31,23 +33,17 @@ def frequent_phrases(lines: DataFrame) -> DataFrame:
 
     Phrases that always stand within the same longer one are left out.
     """
-    blocks = sequence.word_blocks(lines, overlap=0)
-    words = kept_table(
-        blocks.select("path", "block", F.posexplode("words").alias("i", "word")).select(
-            "path", (F.col("block") * sequence.BLOCK_WORDS + F.col("i")).alias("at"), "word"
-        ),
-        "words",
-    )
+    words = kept_table(_words_and_next(lines), "words")
     least = max(LEAST_COUNT, -(-words.count() // WORDS_PER_PLACE))
-    found = _frequent(words.select("path", "at", _phrase(F.lit(1), F.col("word")).alias("phrase")), least)
-    length, rounds = 1, []
+    found = _frequent(_word_pairs(words, least), least, 1)
+    length, rounds = 2, [found]
     while not found.isEmpty():
-        longer = _frequent(_grown(found, length), least)
+        longer = _frequent(_grown(found, length), least, length)
         rounds.append(longer)
         length *= 2
         found = longer.where(F.col("phrase.length") == length)
 
-    places = reduce(DataFrame.unionByName, rounds, found)
+    places = reduce(DataFrame.unionByName, rounds)
     phrases = places.groupBy("phrase").agg(
         F.first("cnt").alias("cnt"), F.count_distinct("path").alias("files"), F.min(F.struct("path", "at")).alias("place")
     )
@@ -56,10 +52,30 @@ def frequent_phrases(lines: DataFrame) -> DataFrame:
     return _spelled_out(whole, words)
 
 
-def _frequent(places: DataFrame, least: int) -> DataFrame:
-    """``(path, at, phrase, cnt)`` for the places of phrases that occur ``least`` times or more."""
+def _words_and_next(lines: DataFrame) -> DataFrame:
+    """``(path, at, word, next)``: every word with its place in the file and the word after it, null at the file's end."""
+    size = sequence.BLOCK_WORDS
+    both = F.arrays_zip(F.slice("words", 1, size).alias("word"), F.slice("words", 2, size).alias("next"))
+    placed = sequence.word_blocks(lines, overlap=1).select("path", "block", F.posexplode(both).alias("i", "both"))
+    # The word that only overlaps belongs to the next block.
+    return placed.where(F.col("i") < size).select("path", (F.col("block") * size + F.col("i")).alias("at"), "both.word", "both.next")
+
+
+def _word_pairs(words: DataFrame, least: int) -> DataFrame:
+    """``(path, at, phrase)`` for all phrases of two frequent words."""
+    # At most WORDS_PER_PLACE words are frequent, so they fit every task and the places needn't move.
+    common = kept_table(words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt")).where(F.col("cnt") >= least).select("word"), "common")
+    pairs = words.join(F.broadcast(common), "word").join(F.broadcast(common.withColumnRenamed("word", "next")), "next")
+    return pairs.select("path", "at", _phrase(F.lit(2), F.col("word"), F.col("next")).alias("phrase"))
+
+
+def _frequent(places: DataFrame, least: int, lengths: int) -> DataFrame:
+    """``(path, at, phrase, cnt)`` for the places of phrases that occur ``least`` times or more; they have ``lengths`` lengths."""
     counts = places.groupBy("phrase").agg(F.count(F.lit(1)).alias("cnt")).where(F.col("cnt") >= least)
-    return kept_table(spread_join(places, counts, "phrase", "at").select("path", "at", "phrase", "cnt"), "frequent")
+    # At most WORDS_PER_PLACE phrases of each length are frequent.
+    few = lengths * WORDS_PER_PLACE <= MOST_IN_MEMORY
+    joined = places.join(F.broadcast(counts), "phrase") if few else spread_join(places, counts, "phrase", "at")
+    return kept_table(joined.select("path", "at", "phrase", "cnt"), "frequent")
 
 
 def _grown(found: DataFrame, length: int) -> DataFrame:
