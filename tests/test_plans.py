@@ -122,3 +122,16 @@ def test_joins_that_repeat_rows_are_merge_joins(spark, name):
     plan = _plan(COPIED_FILE_LISTS[name](reports._text(spark, d), reports._manifest(spark, d)))
     joins = re.findall(r"\) (\w+Join)\b[^\n]*\nLeft keys[^\n]*__salt", plan)
     assert joins and set(joins) == {"SortMergeJoin"}
+
+
+def test_pair_counts_shuffle_chunks_once(spark):
+    # The facts of chunks serve two branches; worked out for each, the text is normalised once more.
+    df = corpus.pair_counts(reports._text(spark, data_dir("sf0.001")))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange.*REPARTITION_BY_COL", final)
+
+
+def test_association_counts_pairs_and_words_once(spark):
+    plan = _plan(reports.word_pair_association(spark, data_dir("sf0.001")))
+    assert "text_lines" not in plan

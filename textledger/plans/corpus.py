@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from textledger.operators import ranking, sequence, words as word_ops
 from textledger.operators.joins import spread_join
-from textledger.sources.tables import distinct_lines
+from textledger.sources.tables import distinct_lines, kept_table
 
 # ---------------------------------------------------------------- words
 
@@ -149,7 +149,7 @@ def pair_counts(
     lines: DataFrame, skip_leading: bool = True, chunk_lines: int = sequence.DEFAULT_CHUNK_LINES
 ) -> DataFrame:
     """``(pair, cnt)`` without ranking."""
-    occurrences = pair_occurrences(lines, skip_leading, chunk_lines)
+    occurrences = sequence.adjacent_pair_texts(lines, skip_leading, chunk_lines)
     return occurrences.groupBy("pair").agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -171,7 +171,7 @@ def word_pair_frequency_per_file(
     lines: DataFrame, chunk_lines: int = sequence.DEFAULT_CHUNK_LINES
 ) -> DataFrame:
     """``(path, pair, cnt)`` with leading one-word lines skipped."""
-    occurrences = pair_occurrences(lines, True, chunk_lines)
+    occurrences = sequence.adjacent_pair_texts(lines, True, chunk_lines)
     return occurrences.groupBy("path", "pair").agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -196,10 +196,11 @@ def word_pair_association(lines: DataFrame, chunk_lines: int = sequence.DEFAULT_
 
     ``pmi = ln((c / P) / ((n(a) / W) * (n(b) / W)))`` with pair count ``c``,
     total pair occurrences ``P``, word counts ``n`` and total words ``W``. The
-    totals are scalar subqueries, so no row of the big tables is replicated.
+    totals are scalar subqueries, so no row of the big tables is replicated. Both
+    counts are used several times and stored, so that the text is counted once.
     """
-    pairs = pair_counts(lines, True, chunk_lines)
-    counts = word_counts(lines)
+    pairs = kept_table(pair_counts(lines, True, chunk_lines), "pair-counts")
+    counts = kept_table(word_counts(lines), "word-counts")
     total_words = counts.select(F.sum("cnt")).scalar()
     total_pairs = pairs.select(F.sum("cnt")).scalar()
     split = pairs.select(
