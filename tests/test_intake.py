@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from textledger.plans import precincts, publishing
+from textledger.plans import corpus, precincts, publishing
 from textledger.plans.loading import CORPUS, TAX, VOTERS, DeliveryLoader
 
 LINES = "path string, line_no bigint, line string"
@@ -112,6 +112,14 @@ def test_published_files_match_their_control_figures(spark, scratch, small_table
     assert _report_text(folder + "/state_bracket_tab_text") == b""
 
 
+def test_long_reports_are_written_in_order(spark, scratch, small_tables):
+    text = spark.createDataFrame(_file("a.txt", *(f"w{n % 97} w{n % 89} w{n % 7}" for n in range(600))), LINES)
+    publishing.publish_reports(spark, text, *small_tables[1:], scratch + "/reports")
+    for name, ranked in (("word_frequency_tab_text", corpus.word_frequency), ("word_pair_tab_text", corpus.word_pair_frequency)):
+        counts = sorted(ranked(text).collect(), key=lambda row: row.pos)
+        assert _report_text(f"{scratch}/reports/{name}").decode() == "".join(f"{cnt}\t{key}\n" for key, cnt, _ in counts)
+
+
 def test_nothing_is_published_if_one_report_exists(spark, scratch, small_tables):
     folder = scratch + "/reports"
     os.makedirs(folder + "/word_pair_tab_text")

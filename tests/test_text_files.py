@@ -66,6 +66,21 @@ def test_ordered_single_file_and_refusal(spark, scratch):
         write_ordered_lines(spark, df, out)
 
 
+def test_ranked_rows_are_written_in_order_without_a_shuffle(spark, scratch):
+    rows = spark.range(20000).selectExpr("id * 7919 % 20011 AS k").repartition(13)
+    ranked = with_position(rows, [F.col("k").desc()]).checkpoint()
+    out = os.path.join(scratch, "out")
+    spark.sparkContext.setJobGroup(out, "write ranked rows")
+    write_ordered_lines(spark, ranked.selectExpr("pos", "concat(pos, ' ', k) AS line"), out, single_file=False, already_ordered=True)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(None, None)
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(out)] == [1]
+    parts, lines = _read_parts(out)
+    assert len(parts) > 1
+    keys = sorted((n * 7919 % 20011 for n in range(20000)), reverse=True)
+    assert lines == [f"{pos} {k}" for pos, k in enumerate(keys)]
+
+
 def test_text_file_round_trip_keeps_every_line(spark, small_splits):
     base = data_dir("sf0.001")
     got = sorted(tuple(r) for r in reports.text_file_round_trip(spark, base).collect())

@@ -15,6 +15,10 @@ from textledger.plans import corpus, rendering, tax, voters
 from textledger.session import ensure_checkpoint_dir
 from textledger.sources.text_files import move_together, refuse_existing, write_ordered_lines
 
+#: Reports that grow with the text. Their checkpointed counts are in order, so they are written without sorting them again;
+#: the others are small, and sorting merges them into few files.
+RANKED_REPORTS = ("word_frequency_tab_text", "word_frequency_tuple_text", "word_pair_tab_text", "word_pair_tuple_text")
+
 
 def _single(line: DataFrame) -> DataFrame:
     return line.select(F.lit(0).alias("pos"), "line")
@@ -59,7 +63,8 @@ def publish_reports(
     reports = report_lines(text, voter_lines, tax_lines)
     with move_together(spark, folder) as staging:
         for name, lines in reports.items():
-            write_ordered_lines(spark, lines, f"{staging}/{name}", single_file=False)
+            ranked = name in RANKED_REPORTS
+            write_ordered_lines(spark, lines, f"{staging}/{name}", single_file=False, already_ordered=ranked)
     return reduce(DataFrame.unionByName, [control_figures(name, lines) for name, lines in reports.items()])
 
 
