@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -99,3 +100,10 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch):
     assert {i: r.n_links for i, r in got.items()} == {i: sum(i in link for link in links) for i in component}
     assert all(r.kept == (i == r.component) for i, r in got.items())
     assert embeddings.near_duplicates(table.limit(0), key="id", vector="v", label="label", threshold=0.98).count() == 0
+
+
+def test_unit_vectors_of_parts_of_an_arrow_column():
+    column = pa.array([[9.0, 9.0], [3.0, -4.0], [0.0, 1e300], [5e-324, 0.0]], pa.list_(pa.float64()))
+    expected = [[0.6, -0.8], [0.0, 1.0], [1.0, 0.0]]
+    for part in (column[1:], column.filter(pa.array([False, True, True, True])), pa.chunked_array([column[1:2], column[2:]])):
+        assert np.allclose(embeddings._unit(part), expected, rtol=1e-15)

op6_embeddings: read vectors without a Python object per component

Symptom: op6_embeddings spent more CPU in Python than in Spark itself.
Evidence: Comparing vectors took 31 of the 55 task seconds on 0.02 GB. In a single comparison of 1500 with 5000 vectors, turning the columns into Python lists took 0.62 s and multiplying them 0.13 s.
Fix: Take the numbers straight from the Arrow column as one array. The values are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 278 -> 261 s, shuffle 0.88 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 9553 -> 3257 s, shuffle 56.16 -> 56.17 GB, spill 3.09 -> 2.57 GB, read 3.60 -> 3.60 GB, longest task 115 -> 127 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 0.6 GB of input CPU 261 -> 222 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -24,6 +24,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,8 +89,9 @@ def fit_centroids(vectors: np.ndarray, cells: int, rounds: int = 12) -> np.ndarr
     return centroids
 
 
-def _unit(vectors: list) -> np.ndarray:
-    values = np.array(vectors, dtype=np.float64)
+def _unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A row of length 1 for each vector of an Arrow column of equally long ones, without a Python object per component."""
+    values = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
     # Scaling first keeps the squares of very large or small components in range.
     values = values / np.abs(values).max(axis=1, keepdims=True)
     return values / np.linalg.norm(values, axis=1, keepdims=True)
@@ -101,7 +103,7 @@ def _into_cells(distinct: DataFrame, threshold: float) -> DataFrame:
     centroids = np.zeros((0, 0))
     if usual:
         sample = distinct.where(F.size("vector") == usual["size"]).orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector")
-        vectors = _unit([r[0] for r in sample.collect()])
+        vectors = _unit(pa.array([r[0] for r in sample.collect()]))
         # Comparing grows with vectors per cell, assigning with cells: the square root balances them.
         centroids = fit_centroids(vectors, min(len(vectors) // 4 + 1, 1 + int(usual["count"] ** 0.5 / 8)))
     apart = np.linalg.norm(centroids[:, None] - centroids[None], axis=2)
@@ -112,7 +114,7 @@ def _into_cells(distinct: DataFrame, threshold: float) -> DataFrame:
             for size in set(batch.column("size").to_pylist()):
                 part = batch.filter(pa.array(batch.column("size").to_numpy() == size))
                 if size == centroids.shape[1]:
-                    near = _unit(part.column("vector").to_pylist()) @ centroids.T
+                    near = _unit(part.column("vector")) @ centroids.T
                     home = np.argmax(near, axis=1)
                     short = near[np.arange(len(near)), home][:, None] - near
                     earlier = np.arange(len(centroids)) <= home[:, None]
@@ -142,7 +144,7 @@ def _compare(shown: DataFrame, threshold: float) -> DataFrame:
         sides = [table.filter(pa.array(side)) for side in (is_left, ~is_left)]
         if not sides[0].num_rows or not sides[1].num_rows:
             return _LINKS_ARROW.empty_table()
-        a, b = (_unit(s["vector"].to_pylist()) for s in sides)
+        a, b = (_unit(s["vector"]) for s in sides)
         nodes, others = (s["node"].to_numpy() for s in sides)
         linked = (a @ b.T >= threshold) & (nodes[:, None] != others[None])
         # Residents meet each other from both sides, guests only here.
